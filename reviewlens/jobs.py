@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import core
+from reviewlens.plans import advanced, core, dashboards, explore
 from reviewlens.sources import tables as T
 
 AS_OF = "2024-12-31"
@@ -50,3 +50,93 @@ def store_stats_all_businesses(spark: SparkSession, folder: str) -> DataFrame:
 
 def business_category_rows(spark: SparkSession, folder: str) -> DataFrame:
     return core.business_category_rows(T.businesses(spark, folder))
+
+
+def trending_businesses(spark: SparkSession, folder: str, as_of: str = AS_OF, window_days: int = 90,
+                        top_n: int = 10) -> DataFrame:
+    return advanced.trending_businesses(T.reviews(spark, folder), T.businesses(spark, folder), as_of,
+                                        window_days, 30, top_n)
+
+
+def business_weekly_series(spark: SparkSession, folder: str) -> DataFrame:
+    return advanced.business_weekly_series(T.reviews(spark, folder))
+
+
+def category_city_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return advanced.category_city_matrix(T.businesses(spark, folder), T.reviews(spark, folder))
+
+
+def category_city_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return advanced.category_city_cells(T.businesses(spark, folder), T.reviews(spark, folder))
+
+
+def category_city_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return advanced.category_city_summary(T.businesses(spark, folder), T.reviews(spark, folder))
+
+
+def best_category_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    return advanced.best_category_per_city(T.businesses(spark, folder), T.reviews(spark, folder))
+
+
+def best_city_per_category(spark: SparkSession, folder: str) -> DataFrame:
+    return advanced.best_city_per_category(T.businesses(spark, folder), T.reviews(spark, folder))
+
+
+def user_engagement(spark: SparkSession, folder: str, as_of: str = AS_OF, lookback_days: int = 180) -> DataFrame:
+    return advanced.user_engagement(T.reviews(spark, folder), as_of, lookback_days)
+
+
+def review_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    return advanced.review_cadence(T.reviews(spark, folder))
+
+
+def user_patterns(spark: SparkSession, folder: str, min_reviews: int = 10, top_n: int = 10) -> DataFrame:
+    return advanced.user_patterns(T.reviews(spark, folder), min_reviews, top_n)
+
+
+def top_users(spark: SparkSession, folder: str, min_reviews: int = 50, top_n: int = 10) -> DataFrame:
+    return dashboards.top_users(T.reviews(spark, folder), T.reviewers(spark, folder), min_reviews, top_n)
+
+
+def category_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.category_trends(T.businesses(spark, folder), T.reviews(spark, folder))
+
+
+def hidden_gems(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.hidden_gems(T.businesses(spark, folder))
+
+
+def geographic_distribution(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    return dashboards.geographic_distribution(T.businesses(spark, folder), top_n)
+
+
+def seasonal_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.seasonal_trends(T.reviews(spark, folder), T.businesses(spark, folder))
+
+
+def dashboard_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.dashboard_terms(T.reviews(spark, folder), T.businesses(spark, folder))
+
+
+def distinct_reviewers_approx(spark: SparkSession, folder: str) -> DataFrame:
+    return dashboards.distinct_reviewers_approx(T.reviews(spark, folder), T.businesses(spark, folder))
+
+
+def popular_top_rated(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.popular_top_rated(T.businesses(spark, folder))
+
+
+def top_rated_categories(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.top_rated_categories(T.businesses(spark, folder))
+
+
+def reviews_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.reviews_per_year(T.reviews(spark, folder))
+
+
+def business_reviews_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    return explore.business_reviews_per_year(T.reviews(spark, folder), T.businesses(spark, folder))
+
+
+def bad_review_categories(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
+    return explore.bad_review_categories(T.reviews(spark, folder), T.businesses(spark, folder), n)
