@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import advanced, core, dashboards, explore
+from reviewlens.plans import advanced, core, dashboards, enrichment, explore
 from reviewlens.sources import tables as T
 
 AS_OF = "2024-12-31"
@@ -140,3 +140,19 @@ def business_reviews_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def bad_review_categories(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     return explore.bad_review_categories(T.reviews(spark, folder), T.businesses(spark, folder), n)
+
+
+def enrich_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment.enrich_reviews(T.reviews(spark, folder))
+
+
+def review_hashtags(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment.review_hashtags(T.reviews(spark, folder))
+
+
+def normalize_city_state(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment.normalize_city_state(T.businesses(spark, folder))
+
+
+def sql_review_functions(spark: SparkSession, folder: str) -> DataFrame:
+    return enrichment.sql_review_functions(spark, T.reviews(spark, folder))
