@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import advanced, core, dashboards, enrichment, explore
+from reviewlens.plans import quality
+from reviewlens.sources import api, export_csv, json_lines, messages
 from reviewlens.sources import tables as T
 
 AS_OF = "2024-12-31"
@@ -156,3 +158,36 @@ def normalize_city_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def sql_review_functions(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.sql_review_functions(spark, T.reviews(spark, folder))
+
+
+def tolerant_json_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return json_lines.tolerant_json_scan(T.read_table(spark, folder, "review_dump_lines"))
+
+
+def typed_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return export_csv.typed_csv_scan(T.read_table(spark, folder, "review_export"))
+
+
+def parse_export_dates(spark: SparkSession, folder: str) -> DataFrame:
+    return export_csv.parse_export_dates(T.read_table(spark, folder, "review_export"))
+
+
+def decode_review_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.decode_records(messages.read_messages(spark, T.table_path(folder, "review_messages")), "review")
+
+
+def ingest_api_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    return api.ingest_api_payloads(T.read_table(spark, folder, "api_payloads"))
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.null_profile(T.reviews(spark, folder))
+
+
+def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validate_tables(T.businesses(spark, folder), T.reviews(spark, folder),
+                                   T.reviewers(spark, folder, optional=True))
+
+
+def publish_table_messages(spark: SparkSession, folder: str) -> DataFrame:
+    return messages.encode_messages(T.reviews(spark, folder), "review")
