@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import advanced, core, dashboards, enrichment, explore
+from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, text_mining
 from reviewlens.plans import quality
 from reviewlens.sources import api, export_csv, json_lines, messages
+from reviewlens.session import dataset_tag, path_exists, work_path
 from reviewlens.sources import tables as T
 
 AS_OF = "2024-12-31"
@@ -191,3 +192,103 @@ def validate_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_table_messages(spark: SparkSession, folder: str) -> DataFrame:
     return messages.encode_messages(T.reviews(spark, folder), "review")
+
+
+def sample_reviews(spark: SparkSession, folder: str, rate: float = 0.4, seed: int = 42) -> DataFrame:
+    return corpus.sample_reviews(T.reviews(spark, folder), rate, seed)
+
+
+def dedup_review_text(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus.dedup_review_text(T.reviews(spark, folder))
+
+
+def stratified_split(spark: SparkSession, folder: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+    return corpus.stratified_split(T.reviews(spark, folder), test, seed)
+
+
+def random_split(spark: SparkSession, folder: str, test: float = 0.2, seed: int = 42) -> DataFrame:
+    return corpus.random_split(T.reviews(spark, folder), test, seed)
+
+
+def label_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return corpus.label_distribution(corpus.stratified_split(T.reviews(spark, folder)))
+
+
+def build_training_corpus(spark: SparkSession, folder: str, write: bool = True) -> DataFrame:
+    """Builds the corpus, writes train and test sets to the shared folder and returns the rows."""
+    built = corpus.build_training_corpus(T.reviews(spark, folder))
+    if not write:
+        return built
+    path = work_path(spark, "corpus", dataset_tag(folder))
+    corpus.write_corpus(built, path)
+    return spark.read.parquet(path).select("review_id", "review", "label", "split")
+
+
+def review_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.review_tokens(T.reviews(spark, folder))
+
+
+def review_term_tfidf(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.review_term_tfidf(T.reviews(spark, folder))
+
+
+def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.fit_vocabulary(T.reviews(spark, folder))
+
+
+def token_table(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.token_table(T.reviews(spark, folder), T.read_table(spark, folder, "token_dictionary"))
+
+
+def token_count_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.token_count_histogram(T.reviews(spark, folder))
+
+
+def entity_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.entity_frequency(token_table(spark, folder))
+
+
+def top_bad_review_terms(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.top_bad_review_terms(token_table(spark, folder))
+
+
+def valence_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.valence_sentiment(T.reviews(spark, folder), T.read_table(spark, folder, "valence_lexicon"))
+
+
+def _model_path(spark: SparkSession, folder: str, name: str) -> str:
+    return work_path(spark, "models", name, dataset_tag(folder))
+
+
+def train_three_class_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.train_three_class_model(T.reviews(spark, folder), _model_path(spark, folder, "three_class"))
+
+
+def train_binary_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.train_binary_model(T.reviews(spark, folder), _model_path(spark, folder, "binary"))
+
+
+def binary_model(spark: SparkSession, folder: str):
+    """The saved binary model of this input folder, trained first when none is saved yet."""
+    from pyspark.ml import PipelineModel
+
+    path = _model_path(spark, folder, "binary")
+    if not path_exists(spark, path):
+        train_binary_model(spark, folder).collect()
+    return PipelineModel.load(path)
+
+
+def score_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return models.score_reviews(binary_model(spark, folder), T.reviews(spark, folder))
+
+
+def lexicon_score_auc(spark: SparkSession, folder: str) -> DataFrame:
+    return models.lexicon_score_auc(T.reviews(spark, folder))
+
+
+def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return models.confusion_matrix(T.reviews(spark, folder))
+
+
+def classification_report(spark: SparkSession, folder: str) -> DataFrame:
+    return models.classification_report(models.confusion_matrix(T.reviews(spark, folder)))

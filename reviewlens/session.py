@@ -64,3 +64,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def dataset_tag(folder: str) -> str:
     """Short stable tag of an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

@@ -5,19 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import schemas
+from reviewlens.session import path_exists
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def read_table(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame | None:
     """Read ``name`` under its fixed schema (when it has one).
 
@@ -25,7 +19,7 @@ def read_table(spark: SparkSession, folder: str, name: str, optional: bool = Fal
     table gives ``None``.
     """
     path = table_path(folder, name)
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if optional:
             return None
         raise FileNotFoundError(path)
