@@ -14,6 +14,9 @@ DICTIONARY_TOKEN = r"(?U)[\p{L}\p{Nd}_]+|\S"
 def model_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> DataFrame:
     """Lower-cased white-space tokens without Spark's English stop words (the models' input)."""
     words = Tokenizer(inputCol=text, outputCol=f"_{out}_words").transform(df)
+    # An empty text splits into one empty token; like any trailing empty token it is dropped.
+    words = words.withColumn(f"_{out}_words", F.when(F.col(text) == "", F.array().cast("array<string>"))
+                             .otherwise(F.col(f"_{out}_words")))
     kept = StopWordsRemover(inputCol=f"_{out}_words", outputCol=out).transform(words)
     return kept.drop(f"_{out}_words")
 
