@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, text_mining
+from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, report, text_mining
 from reviewlens.plans import quality
 from reviewlens.sources import api, export_csv, json_lines, messages
 from reviewlens.session import dataset_tag, path_exists, work_path
+from reviewlens.sinks import search
 from reviewlens.sources import tables as T
 
 AS_OF = "2024-12-31"
@@ -292,3 +293,34 @@ def confusion_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return models.classification_report(models.confusion_matrix(T.reviews(spark, folder)))
+
+
+def batch_report(spark: SparkSession, folder: str, formats: tuple[str, ...] = ("parquet",)) -> DataFrame:
+    """Whole batch job: read the three tables, run the ten analyses, write and count every result."""
+    inputs = {"businesses": T.businesses(spark, folder), "reviews": T.reviews(spark, folder),
+              "reviewers": T.reviewers(spark, folder, optional=True)}
+    return report.batch_report(spark, inputs, work_path(spark, "batch_report", dataset_tag(folder)), formats)
+
+
+def clean_and_conform_export(spark: SparkSession, folder: str) -> DataFrame:
+    rows, _profile = report.clean_and_conform_export(
+        T.read_table(spark, folder, "review_export"), work_path(spark, "conformed_export", dataset_tag(folder)))
+    return rows
+
+
+def export_search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts the monthly, category and top-selling documents into the offline index folder
+    under the shared folder and returns the index contents (newest document per id)."""
+    root = work_path(spark, "search_index", dataset_tag(folder)).replace("file:", "")
+    stamp = search.export_stamp()
+    reviews, businesses = T.reviews(spark, folder), T.businesses(spark, folder)
+    report.export_search_documents(reviews, businesses, lambda: search.FolderTransport(root, stamp))
+    parts = [search.read_folder_index(spark, root, index) for index in report.search_documents(reviews, businesses)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def bulk_index_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return report.bulk_index_lines(T.businesses(spark, folder), T.reviews(spark, folder))

@@ -19,10 +19,20 @@ CONFORMED = (("review_id", "review_id"), ("reviewer_id", "user_id"), ("business_
              ("business_categories", "categories"), ("reviewer_name", "user_name"))
 
 
-def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with quoted multi-line text, all columns as text (no inference)."""
+def read_csv_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Header CSV under a fixed schema, as written by the CSV sink.
+
+    Quoted multi-line text is kept, surrounding spaces are kept, a quoted
+    empty field is the empty string and an unquoted empty field is null.
+    """
     return (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-            .schema(schemas.REVIEW_EXPORT).csv(path))
+            .option("nullValue", "\u0001").option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).schema(schema).csv(path))
+
+
+def read_export_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The review export from header CSV, all columns as text (no inference)."""
+    return read_csv_table(spark, path, schemas.REVIEW_EXPORT)
 
 
 def parse_any_date(c: str | Column) -> tuple[Column, Column]:
