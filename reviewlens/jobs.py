@@ -324,3 +324,9 @@ def export_search_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def bulk_index_lines(spark: SparkSession, folder: str) -> DataFrame:
     return report.bulk_index_lines(T.businesses(spark, folder), T.reviews(spark, folder))
+
+
+def late_review_events(spark: SparkSession, folder: str) -> DataFrame:
+    from reviewlens.streaming.events import late_review_events as late
+
+    return late(messages.read_messages(spark, T.table_path(folder, "review_messages")))
