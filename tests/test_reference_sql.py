@@ -1,14 +1,16 @@
 """Each analysis that ships a SQL statement must return the same rows as that statement."""
 
 import pytest
-from conftest import assert_same_rows, duckdb_rows
+from conftest import assert_same_rows, data_folder, duckdb_rows
 
 import reviewlens.jobs as jobs
 from reviewlens.plans import reference_sql, reference_sql_names
 
 
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, folder, name):
+def test_job_matches_reference_sql(spark, sf, name):
+    folder = data_folder(sf)
     df = getattr(jobs, name)(spark, folder)
     rows = [tuple(r) for r in df.collect()]
     expected = duckdb_rows(reference_sql(name), folder)
