@@ -130,3 +130,17 @@ def csv_report_to_index(export: DataFrame, businesses: DataFrame, reviewers: Dat
         transport_factory().create_index(index, search.mapping_for(result.schema))
         rows.append((index, search.send_bulk(search.bulk_lines(docs), index, transport_factory, chunk_docs)))
     return export.sparkSession.createDataFrame(rows, "index string, documents long")
+
+
+def csv_report_job(spark: SparkSession, export_path: str, businesses_path: str, reviewers_path: str | None,
+                   index_root: str, chunk_docs: int = 500) -> DataFrame:
+    """Whole CSV job: read the exported header-CSV tables under fixed schemas, then
+    :func:`csv_report_to_index` into the offline index folder ``index_root``."""
+    from reviewlens import schemas
+
+    export = export_csv.read_csv_table(spark, export_path, schemas.REVIEW_EXPORT)
+    businesses = export_csv.read_csv_table(spark, businesses_path, schemas.BUSINESS)
+    reviewers = export_csv.read_csv_table(spark, reviewers_path, schemas.USER) if reviewers_path else None
+    stamp = search.export_stamp()
+    return csv_report_to_index(export, businesses, reviewers, lambda: search.FolderTransport(index_root, stamp),
+                               chunk_docs)
