@@ -330,3 +330,25 @@ def late_review_events(spark: SparkSession, folder: str) -> DataFrame:
     from reviewlens.streaming.events import late_review_events as late
 
     return late(messages.read_messages(spark, T.table_path(folder, "review_messages")))
+
+
+def dump_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Good, blank and malformed line counts of the raw JSON-lines dump."""
+    return json_lines.line_report(T.read_table(spark, folder, "review_dump_lines"))
+
+
+def skipped_api_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """API responses that yield no document, counted by reason."""
+    return api.skipped_payloads(T.read_table(spark, folder, "api_payloads"))
+
+
+def corpus_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows left and removed at each training-corpus step."""
+    return corpus.corpus_steps(T.reviews(spark, folder))
+
+
+def export_null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Null counts per column of the review export before and after conforming it."""
+    _rows, profile = report.clean_and_conform_export(
+        T.read_table(spark, folder, "review_export"), work_path(spark, "conformed_export", dataset_tag(folder)))
+    return profile
