@@ -51,3 +51,40 @@ def review_stats(reviews: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def mean_stars(prefix: str = "") -> Column:
     return F.try_divide(F.col(prefix + "stars_sum"), F.col(prefix + "n_rated"))
+
+
+def salted_stats(reviews: DataFrame, key: str, id_col: str = "review_id", salts: int = 10) -> DataFrame:
+    """Per-key n, n_rated and stars_sum in two steps: per (key, salt), then per key.
+
+    Built-in aggregation already combines map-side; this form additionally
+    spreads a hot key over ``salts`` reducers in the first shuffle, for
+    aggregates that cannot combine map-side. The result equals the plain one.
+    """
+    salt = F.pmod(F.xxhash64(F.col(id_col)), F.lit(salts))
+    partial = reviews.groupBy(key, salt.alias("_salt")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("stars").alias("n_rated"), F.sum("stars").alias("stars_sum"))
+    return partial.groupBy(key).agg(F.sum("n").alias("n"), F.sum("n_rated").alias("n_rated"),
+                                    F.sum("stars_sum").alias("stars_sum"))
+
+
+def filter_members(df: DataFrame, **allowed: Sequence[str] | DataFrame) -> DataFrame:
+    """Rows whose columns take allowed values: a list becomes IN, a one-column table a semi-join."""
+    for col_name, values in allowed.items():
+        if isinstance(values, DataFrame):
+            df = df.join(values.select(F.col(values.columns[0]).alias(col_name)), col_name, "left_semi")
+        else:
+            df = df.where(F.col(col_name).isin(list(values)))
+    return df
+
+
+def head_rows(df: DataFrame, n: int = 100, key: str = "review_id") -> DataFrame:
+    """The first n rows by key: a reproducible trial slice of a table."""
+    return df.orderBy(key).limit(n)
+
+
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates; missing columns become null."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

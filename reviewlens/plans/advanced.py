@@ -271,3 +271,18 @@ def user_patterns(reviews: DataFrame, min_reviews: int = 10, top_n: int = 10) ->
         "first_review", "last_review",
         F.datediff(F.to_date("last_review"), F.to_date("first_review")).alias("days_active"),
         frequency_tier(F.col("total_reviews")).alias("review_frequency"))
+
+
+def parse_metric_cell(cell: F.Column) -> tuple[F.Column, F.Column]:
+    """(mean, count) from a 'mean (count)' cell; 'N/A' gives nulls."""
+    mean = F.regexp_extract(cell, r"^(-?[0-9.]+) \(", 1)
+    count = F.regexp_extract(cell, r"\(([0-9]+)\)$", 1)
+    return (F.when(mean != "", mean.cast("double")), F.when(count != "", count.cast("long")))
+
+
+def matrix_long(wide: DataFrame) -> DataFrame:
+    """Back from the wide matrix to (category, city, avg_stars, review_count); empty cells dropped."""
+    cities = [c for c in wide.columns if c != "category"]
+    long = wide.unpivot(["category"], cities, "city", "cell").where(F.col("cell") != "N/A")
+    mean, count = parse_metric_cell(F.col("cell"))
+    return long.select("category", "city", mean.alias("avg_stars"), count.alias("review_count"))

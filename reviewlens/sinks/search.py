@@ -39,7 +39,12 @@ def monthly_documents(monthly: DataFrame, index: str = "reviews_monthly") -> Dat
 
 
 def keyed_documents(df: DataFrame, index: str, key: str) -> DataFrame:
-    return documents(df, index, F.col(key))
+    """Documents keyed by a result column; rows with coordinates also get a geo-point ``location``."""
+    extra = None
+    if {"latitude", "longitude"} <= set(df.columns):
+        extra = {"location": F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+                                    F.struct(F.col("latitude").alias("lat"), F.col("longitude").alias("lon")))}
+    return documents(df, index, F.col(key), extra)
 
 
 def bulk_lines(docs: DataFrame) -> DataFrame:
@@ -174,3 +179,11 @@ class HttpBulkTransport:
 
     def send(self, index: str, payload: str) -> dict:
         return self._request("POST", f"/{index}/_bulk", payload)
+
+
+def connector_upsert(df: DataFrame, index: str, id_col: str, options: dict[str, str] | None = None,
+                     fmt: str = "org.elasticsearch.spark.sql") -> None:
+    """Upsert through a search connector's data source when its jar is on the classpath
+    (documents keyed by ``id_col``, so a rewrite replaces them)."""
+    (df.write.format(fmt).mode("append").option("es.resource", index).option("es.mapping.id", id_col)
+       .option("es.write.operation", "upsert").options(**(options or {})).save())

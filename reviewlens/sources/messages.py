@@ -56,3 +56,13 @@ def encode_messages(df: DataFrame, topic: str) -> DataFrame:
     """One JSON message per row for ``topic``: the row's columns, null columns omitted."""
     return df.select(F.lit(topic).alias("topic"),
                      F.encode(F.to_json(F.struct(*df.columns)), "UTF-8").alias("value"))
+
+
+def publish(encoded: DataFrame, servers: str | None = None, path: str | None = None) -> None:
+    """Send encoded (topic, value) rows to the message bus, or land them as Parquet files."""
+    if servers:
+        encoded.write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+    elif path:
+        encoded.write.mode("append").parquet(path)
+    else:
+        raise ValueError("give the bus servers or a landing path")

@@ -57,3 +57,11 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema=None) ->
         return log.select(*cols)
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), "_batch").alias("_row"))
     return newest.select("_row.*")
+
+
+def docstore_hook(fmt: str, options: dict[str, str]) -> BatchHook:
+    """A batch hook appending each micro-batch to a document store through its data source
+    (``fmt`` and ``options`` name the connector, e.g. a MongoDB collection)."""
+    def hook(batch: DataFrame, batch_id: int) -> None:
+        batch.write.format(fmt).mode("append").options(**options).save()
+    return hook
