@@ -299,7 +299,10 @@ def batch_report(spark: SparkSession, folder: str, formats: tuple[str, ...] = ("
     """Whole batch job: read the three tables, run the ten analyses, write and count every result."""
     inputs = {"businesses": T.businesses(spark, folder), "reviews": T.reviews(spark, folder),
               "reviewers": T.reviewers(spark, folder, optional=True)}
-    return report.batch_report(spark, inputs, work_path(spark, "batch_report", dataset_tag(folder)), formats)
+    tag = dataset_tag(folder)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return report.batch_report(spark, inputs, work_path(spark, "batch_report", tag), formats,
+                               reviews_table=f"reviewlens_reviews_{tag}", buckets=buckets)
 
 
 def clean_and_conform_export(spark: SparkSession, folder: str) -> DataFrame:

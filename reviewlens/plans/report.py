@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.operators.prepare import materialize_distinct_reviews
 from reviewlens.plans import advanced, core, quality
 from reviewlens.sinks import files, search
 from reviewlens.sources import export_csv
@@ -27,12 +28,15 @@ BATCH_ANALYSES: dict[str, Callable[[DataFrame, DataFrame, DataFrame | None], Dat
 
 
 def batch_report(spark: SparkSession, inputs: dict[str, DataFrame | None], out_dir: str,
-                 formats: tuple[str, ...] = ("parquet",), analyses: dict | None = None) -> DataFrame:
+                 formats: tuple[str, ...] = ("parquet",), analyses: dict | None = None,
+                 reviews_table: str | None = None, buckets: int = 200) -> DataFrame:
     """Run the analyses, write each result (overwriting) and report row counts.
 
     ``inputs`` holds businesses, reviews and optionally reviewers (None when
-    absent). Result counts are read back from the written Parquet, so they are
-    the rows actually written.
+    absent). With ``reviews_table``, reviews are de-duplicated once into a table
+    bucketed by review_id under ``out_dir`` and every analysis reads it. Result
+    counts are read back from the written Parquet, so they are the rows
+    actually written.
     """
     for fmt in formats:
         if fmt not in files.FORMATS:
@@ -40,6 +44,8 @@ def batch_report(spark: SparkSession, inputs: dict[str, DataFrame | None], out_d
     b, r, u = inputs["businesses"], inputs["reviews"], inputs.get("reviewers")
     counts = [(name, "input", df.count()) for name, df in (("businesses", b), ("reviews", r), ("reviewers", u))
               if df is not None]
+    if reviews_table is not None:
+        r = materialize_distinct_reviews(r, f"{out_dir}/_distinct_reviews", reviews_table, buckets)
     for name, fn in (analyses or BATCH_ANALYSES).items():
         result = fn(b, r, u)
         for fmt in formats:

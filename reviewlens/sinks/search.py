@@ -29,7 +29,7 @@ def documents(df: DataFrame, index: str, doc_id: Column, extra: dict[str, Column
     fields = [F.col(c) for c in df.columns] + [v.alias(k) for k, v in (extra or {}).items()]
     fields.append((stamp if stamp is not None else F.current_timestamp()).alias("timestamp"))
     return df.select(F.lit(index).alias("index"), doc_id.cast("string").alias("doc_id"),
-                     F.to_json(F.struct(*fields)).alias("doc"))
+                     F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("doc"))
 
 
 def monthly_documents(monthly: DataFrame, index: str = "reviews_monthly") -> DataFrame:
