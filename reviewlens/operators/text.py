@@ -6,6 +6,8 @@ from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators.relational import bounded_broadcast
+
 # Tokens of the dictionary view: a run of letters, digits and underscores, or
 # else any single character that is not white space.
 DICTIONARY_TOKEN = r"(?U)[\p{L}\p{Nd}_]+|\S"
@@ -32,16 +34,6 @@ def dictionary_tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(DICTIONARY_TOKEN), F.lit(0))
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Meant for reference tables (lexicons, dictionaries): the check reads at
-    most ``max_rows + 1`` rows, and beyond the bound the join falls back to a
-    shuffle join that adaptive execution may still turn into a broadcast.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def with_dictionary(tokens: DataFrame, dictionary: DataFrame, token: str = "token",
                     max_rows: int = 2_000_000) -> DataFrame:
     """Left-joins dictionary entries (lemma, ent_type, is_stop) on the lower-cased token."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import category_items, ratio, rounded
-from reviewlens.operators.relational import BIZ, business_categories
+from reviewlens.operators.relational import BIZ, bounded_broadcast, business_categories
 from reviewlens.streaming.events import deduplicated, once_per_review
 
 DAY = "1 day"
@@ -96,11 +96,17 @@ def monthly_state(events: DataFrame, redelivery: str = "1 day") -> DataFrame:
 
 
 def city_sentiment_state(events: DataFrame, businesses: DataFrame, reviewers: DataFrame,
-                         length: str = "10 minutes", delay: str = DAY) -> DataFrame:
-    """Per (10-minute window, city) counts by sentiment class; businesses and reviewers are static."""
-    cities = businesses.where(F.col("city").isNotNull()).select("business_id", "city")
-    known = (deduplicated(events, delay).join(cities, "business_id")
-             .join(reviewers.select("user_id"), "user_id", "left_semi"))
+                         length: str = "10 minutes", delay: str = DAY, broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Per (10-minute window, city) counts by sentiment class; businesses and reviewers are static.
+
+    Streaming plans are not re-optimised at run time, so the static sides are
+    broadcast only when a row count proves them small; otherwise the join
+    shuffles each micro-batch.
+    """
+    cities = bounded_broadcast(businesses.where(F.col("city").isNotNull()).select("business_id", "city"),
+                               broadcast_rows)
+    users = bounded_broadcast(reviewers.select("user_id"), broadcast_rows)
+    known = deduplicated(events, delay).join(cities, "business_id").join(users, "user_id", "left_semi")
     s = F.col("stars")
     return _windowed(known, length, "city", aggs=[
         F.count(F.lit(1)).alias("total_reviews"), F.sum("stars").alias("stars_sum"), F.count("stars").alias("n_rated"),

@@ -88,10 +88,9 @@ def test_tokens_tfidf_and_vocabulary_match_python(spark, folder):
     assert got == docs
     n = len(docs)
     dfreq = Counter(t for toks in docs.values() for t in set(toks) if t)
-    sample = sorted(docs)[:25]
-    tfidf = {(r.review_id, r.term): (r.tf, r.idf) for r in jobs.review_term_tfidf(spark, folder)
-             .where(F.col("review_id").isin(sample)).collect()}
-    for rid in sample:
+    tfidf = {(r.review_id, r.term): (r.tf, r.idf) for r in jobs.review_term_tfidf(spark, folder).collect()}
+    assert len(tfidf) == sum(len({t for t in toks if t}) for toks in docs.values())
+    for rid in docs:
         for term, tf in Counter(t for t in docs[rid] if t).items():
             got_tf, got_idf = tfidf[(rid, term)]
             assert got_tf == tf and abs(got_idf - math.log((n + 1) / (dfreq[term] + 1))) < 1e-9
@@ -103,10 +102,9 @@ def test_tokens_tfidf_and_vocabulary_match_python(spark, folder):
 
 def test_token_table_matches_python(spark, folder):
     pattern = re.compile(r"[^\W]+|\S")
-    one_star = [r for r in _reviews(folder) if r["stars"] == 1 and r["text"] is not None][:40]
-    ids = [r["review_id"] for r in one_star]
+    one_star = [r for r in _reviews(folder) if r["stars"] == 1 and r["text"] is not None]
     got = {}
-    for r in jobs.token_table(spark, folder).where(F.col("review_id").isin(ids)).collect():
+    for r in jobs.token_table(spark, folder).collect():
         got.setdefault(r.review_id, []).append((r.token_order, r.token))
     for r in one_star:
         expected = list(enumerate(pattern.findall(r["text"])))
