@@ -102,3 +102,52 @@ def test_streamed_late_window_is_dropped_by_watermark(spark, tmp_path):
     state = latest(spark, str(tmp_path / "log"), A.KEYS)
     got = {(r.window_start.day, r.n) for r in state.collect()}
     assert got == {(5, 2)}
+
+
+def _py_review_records(folder):
+    import pyarrow.parquet as pq
+
+    from test_sources import _objects
+
+    out = []
+    for m in pq.read_table(f"{folder}/review_messages.parquet").to_pylist():
+        if m["topic"] != "review":
+            continue
+        for _, obj in _objects(m["value"].decode("utf-8")):
+            out.append(obj)
+    return out
+
+
+def _py_time(s):
+    try:
+        return dt.datetime.strptime(s, "%Y-%m-%d %H:%M:%S") if isinstance(s, str) and len(s) == 19 else None
+    except ValueError:
+        return None
+
+
+def test_stream_top_selling_matches_python(spark, folder):
+    import pyarrow.parquet as pq
+    from collections import defaultdict
+
+    known = {b["business_id"] for b in pq.read_table(f"{folder}/businesses.parquet").to_pylist()}
+    seen, per = set(), defaultdict(list)
+    for obj in _py_review_records(folder):
+        rid, t = obj.get("review_id"), _py_time(obj.get("date"))
+        if t is None or rid in seen:
+            continue
+        seen.add(rid)
+        stars = obj.get("stars") if isinstance(obj.get("stars"), (int, float)) else None
+        per[(t.date(), obj.get("business_id"))].append(stars)
+    ranked = defaultdict(list)
+    for (day, bid), stars in per.items():
+        if bid in known:
+            rated = [s for s in stars if s is not None]
+            mean = sum(rated) / len(rated) if rated else None
+            ranked[day].append((-len(stars), -(mean if mean is not None else -1e9), bid, len(stars)))
+    expected = set()
+    for day, rows in ranked.items():
+        for i, r in enumerate(sorted(rows)[:10]):
+            expected.add((day, r[2], r[3], i + 1))
+    got = {(r.window_start.date(), r.business_id, r.review_count, r.rank)
+           for r in SJ.stream_top_selling(spark, folder).collect()}
+    assert got == expected
