@@ -151,3 +151,22 @@ def test_stream_top_selling_matches_python(spark, folder):
     got = {(r.window_start.date(), r.business_id, r.review_count, r.rank)
            for r in SJ.stream_top_selling(spark, folder).collect()}
     assert got == expected
+
+
+def test_stream_scoring_equals_batch_scoring(spark, folder, batch_messages):
+    from reviewlens import jobs
+    from reviewlens.plans.models import score_reviews
+
+    streamed = {r.review_id: r.prediction for r in SJ.score_review_stream(spark, folder).collect()}
+    records = M.decode_records(batch_messages, "review")
+    batch = {r.review_id: r.prediction for r in score_reviews(jobs.binary_model(spark, folder), records).collect()}
+    assert streamed == batch
+    stars = {r.review_id: r.stars for r in records.where("stars IS NOT NULL AND stars != 3").collect()}
+    agree = [(stars[k] >= 4) == (v == "Positive") for k, v in streamed.items() if k in stars]
+    assert sum(agree) >= 0.75 * len(agree)
+
+
+def test_fanout_runs_every_query(spark, folder):
+    rows = {r.query: r.input_rows for r in SJ.stream_analytics_fanout(spark, folder).collect()}
+    assert set(rows) == {"business_windows", "monthly_activity", "city_sentiment", "diverse_stores",
+                         "raw_review", "raw_business", "raw_user"}
