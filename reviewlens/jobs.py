@@ -355,3 +355,24 @@ def export_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     _rows, profile = report.clean_and_conform_export(
         T.read_table(spark, folder, "review_export"), work_path(spark, "conformed_export", dataset_tag(folder)))
     return profile
+
+
+def train_binary_model_if_new_data(spark: SparkSession, folder: str) -> DataFrame | None:
+    """Retrain the binary model only when the review input changed after the last training.
+
+    The newest modification time of the review files is stored beside the
+    model; a scheduler can call this daily and it trains only when new data
+    has landed. Returns the training report, or None when nothing changed.
+    """
+    from pyspark.sql import functions as F
+
+    path = _model_path(spark, folder, "binary")
+    marker = f"{path}_input_version"
+    newest = (spark.read.parquet(T.table_path(folder, "reviews"))
+              .select(F.max("_metadata.file_modification_time").cast("long").alias("v")).first().v)
+    if path_exists(spark, marker) and spark.read.parquet(marker).first().v >= newest:
+        return None
+    trained = train_binary_model(spark, folder)
+    rows = trained.collect()
+    spark.createDataFrame([(newest,)], "v long").write.mode("overwrite").parquet(marker)
+    return spark.createDataFrame(rows, trained.schema)

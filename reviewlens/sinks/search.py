@@ -47,10 +47,11 @@ def keyed_documents(df: DataFrame, index: str, key: str) -> DataFrame:
     return documents(df, index, F.col(key), extra)
 
 
-def bulk_lines(docs: DataFrame) -> DataFrame:
+def bulk_lines(docs: DataFrame, keep_index: bool = False) -> DataFrame:
     """(doc_id, action_line, source_line): one action line and one document line per row."""
     action = F.to_json(F.struct(F.struct(F.col("index").alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
-    return docs.select("doc_id", action.alias("action_line"), F.col("doc").alias("source_line"))
+    extra = ["index"] if keep_index else []
+    return docs.select("doc_id", action.alias("action_line"), F.col("doc").alias("source_line"), *extra)
 
 
 def mapping_for(schema: T.StructType, text_fields: Iterable[str] = ("text", "categories", "name")) -> dict:
@@ -102,37 +103,44 @@ class FolderTransport:
         return {"errors": False, "items": [{"index": {"status": 200}}] * n}
 
 
-def send_bulk(lines: DataFrame, index: str, transport_factory: Callable[[], object], chunk_docs: int = 500) -> int:
+def send_bulk(lines: DataFrame, index: str | None, transport_factory: Callable[[], object],
+              chunk_docs: int = 500) -> int:
     """Send (action_line, source_line) rows in chunks of ``chunk_docs`` per partition.
 
-    Empty partitions send nothing; any rejected item raises ``BulkRejected``
-    and fails the task (Spark retries it; ids make the retry harmless).
-    Returns the number of documents sent.
+    With ``index=None`` each row goes to the index named in its ``index``
+    column (chunks are kept per index). Empty partitions send nothing; any
+    rejected item raises ``BulkRejected`` and fails the task (Spark retries
+    it; ids make the retry harmless). Returns the number of documents sent.
     """
     sent = lines.sparkSession.sparkContext.accumulator(0)
 
     def ship(rows):
-        transport, chunk = None, []
+        transport, chunks = None, {}
 
-        def flush():
+        def flush(target):
             nonlocal transport
+            chunk = chunks.get(target)
             if not chunk:
                 return
             transport = transport or transport_factory()
-            response = transport.send(index, "".join(chunk))
+            response = transport.send(target, "".join(chunk))
             if response.get("errors") or any(
                     next(iter(item.values())).get("status", 200) >= 300 for item in response.get("items", [])):
-                raise BulkRejected(f"index {index} rejected documents")
+                raise BulkRejected(f"index {target} rejected documents")
             sent.add(len(chunk) // 2)
             chunk.clear()
 
         for row in rows:
+            target = index if index is not None else row["index"]
+            chunk = chunks.setdefault(target, [])
             chunk.extend([row.action_line + "\n", row.source_line + "\n"])
             if len(chunk) >= 2 * chunk_docs:
-                flush()
-        flush()
+                flush(target)
+        for target in list(chunks):
+            flush(target)
 
-    lines.select("action_line", "source_line").foreachPartition(ship)
+    cols = ["action_line", "source_line"] + (["index"] if index is None else [])
+    lines.select(*cols).foreachPartition(ship)
     return sent.value
 
 

@@ -86,3 +86,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return (raw.withColumn("pos", in_block).join(offsets, ["file_name", "block"])
                .select("file_name", (F.col("offset") + F.col("pos")).cast("long").alias("line_number"),
                        F.col("value").alias("line")))
+
+
+def load_json_tables(spark: SparkSession, business_path: str, review_path: str,
+                     user_path: str | None = None) -> dict[str, DataFrame | None]:
+    """The three tables from JSON lines under fixed schemas.
+
+    A missing business or review file raises; a missing user file gives None.
+    """
+    from reviewlens.session import path_exists
+
+    for required in (business_path, review_path):
+        if not path_exists(spark, required):
+            raise FileNotFoundError(required)
+    users = None
+    if user_path and path_exists(spark, user_path):
+        users = scan_json(spark, user_path, schemas.USER)
+    return {"businesses": scan_json(spark, business_path, schemas.BUSINESS),
+            "reviews": scan_json(spark, review_path, schemas.REVIEW), "reviewers": users}

@@ -73,3 +73,30 @@ def test_batch_report_counts(spark, folder):
     assert report["reviews"] == ("input", spark.read.parquet(f"{folder}/reviews.parquet").count())
     assert report["top_selling"] == ("result", jobs.top_selling(spark, folder).count())
     assert len(report) == 13
+
+
+def test_api_documents_routed_to_daily_indexes(spark, folder, tmp_path):
+    from reviewlens.sources import api
+
+    docs = jobs.ingest_api_payloads(spark, folder)
+    root = str(tmp_path)
+    assert api.route_to_daily_indexes(docs, lambda: search.FolderTransport(root, "1")) == docs.count()
+    for name in {r.index_name for r in docs.select("index_name").distinct().collect()}:
+        assert search.read_folder_index(spark, root, name).count() == docs.where(F.col("index_name") == name).count()
+
+
+def test_retrain_only_when_new_data(spark, folder):
+    jobs.train_binary_model_if_new_data(spark, folder)
+    assert jobs.train_binary_model_if_new_data(spark, folder) is None
+
+
+def test_json_tables_require_business_and_review(spark, tmp_path):
+    from reviewlens.sources.json_lines import load_json_tables
+
+    with pytest.raises(FileNotFoundError):
+        load_json_tables(spark, str(tmp_path / "business.json"), str(tmp_path / "review.json"))
+    (tmp_path / "business.json").write_text('{"business_id": "b1", "stars": 4.5}\n')
+    (tmp_path / "review.json").write_text('{"review_id": "r1", "business_id": "b1", "stars": 5.0}\n')
+    tables = load_json_tables(spark, str(tmp_path / "business.json"), str(tmp_path / "review.json"),
+                              str(tmp_path / "user.json"))
+    assert tables["reviewers"] is None and tables["reviews"].first().stars == 5.0
