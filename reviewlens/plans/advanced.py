@@ -207,23 +207,25 @@ def review_cadence(reviews: DataFrame, last_n: int = 5) -> DataFrame:
     """Per review: days since the user's previous review, position, frequency, recent mean.
 
     A user's reviews are ordered by (time, review_id). Work is split by (user,
-    day): per-day counts give each day's offset and gap (a window over the
-    user's distinct days), positions within a day come from a window over that
-    day only, and the mean over the last ``last_n`` reviews borrows at most
-    ``last_n - 1`` ratings carried over from the preceding days. No window
-    partition holds more than one user-day of reviews.
+    day): one window over each user-day gives positions, the day's count and
+    the in-day part of the recent mean; the day table built from the same rows
+    (already clustered by user and day) carries each day's count, its last
+    ``last_n - 1`` ratings and its offset and gap, via a window over the
+    user's distinct days. No window partition holds more than one user-day of
+    reviews, and the reviews are scanned and de-duplicated once.
     """
     carry_n = last_n - 1
     timed = timed_reviews(reviews, "user_id", "stars")
-    order = [F.col("review_ts"), F.col("review_id")]
-    in_day = Window.partitionBy("user_id", "review_date").orderBy(*order)
-    newest_first = Window.partitionBy("user_id", "review_date").orderBy(*[c.desc() for c in order])
-
-    tails = (timed.withColumn("back", F.row_number().over(newest_first)).where(F.col("back") <= carry_n)
-             .groupBy("user_id", "review_date")
-             .agg(F.array_sort(F.collect_list(F.struct("review_ts", "review_id", "stars"))).alias("tail")))
-    daily = timed.groupBy("user_id", "review_date").agg(F.count(F.lit(1)).alias("c")).join(
-        tails, ["user_id", "review_date"])
+    in_day = Window.partitionBy("user_id", "review_date").orderBy("review_ts", "review_id")
+    whole_day = Window.partitionBy("user_id", "review_date")
+    rows = (timed.withColumn("pos", F.row_number().over(in_day))
+                 .withColumn("day_count", F.count(F.lit(1)).over(whole_day))
+                 .withColumn("s_in", F.sum("stars").over(in_day.rowsBetween(-carry_n, 0)))
+                 .withColumn("k_in", F.count("stars").over(in_day.rowsBetween(-carry_n, 0))))
+    tail_item = F.when(F.col("pos") > F.col("day_count") - carry_n,
+                       F.struct("review_ts", "review_id", "stars"))
+    daily = rows.groupBy("user_id", "review_date").agg(
+        F.first("day_count").alias("c"), F.array_sort(F.collect_list(tail_item)).alias("tail"))
     w = series_window("user_id", "review_date")
     days = daily.select(
         "user_id", "review_date",
@@ -232,10 +234,7 @@ def review_cadence(reviews: DataFrame, last_n: int = 5) -> DataFrame:
         F.coalesce(F.sum("c").over(w.rowsBetween(UNBOUNDED, -1)), F.lit(0)).alias("before"),
         F.flatten(F.collect_list("tail").over(w.rowsBetween(-carry_n, -1))).alias("carry"))
 
-    rows = (timed.withColumn("pos", F.row_number().over(in_day))
-                 .withColumn("s_in", F.sum("stars").over(in_day.rowsBetween(-carry_n, 0)))
-                 .withColumn("k_in", F.count("stars").over(in_day.rowsBetween(-carry_n, 0)))
-                 .join(days, ["user_id", "review_date"]))
+    joined = rows.join(days, ["user_id", "review_date"])
     need = F.greatest(F.lit(last_n) - F.col("pos"), F.lit(0))
     carry_sorted = F.array_sort(F.col("carry"))
     take = F.slice(carry_sorted, F.greatest(F.size(carry_sorted) - need + 1, F.lit(1)), need)
@@ -245,7 +244,7 @@ def review_cadence(reviews: DataFrame, last_n: int = 5) -> DataFrame:
     stars_n = F.col("k_in") + F.size(borrowed)
     gap = F.when(F.col("pos") > 1, F.lit(0)).otherwise(F.datediff("review_date", "prev_day"))
     number = F.col("before") + F.col("pos")
-    return rows.select(
+    return joined.select(
         "review_id", "user_id", "review_date",
         gap.cast("int").alias("days_since_previous"),
         number.cast("long").alias("review_number"),
