@@ -72,3 +72,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def use_utc(spark: SparkSession) -> None:
+    """The service's text and typed timestamps are UTC; every job parses and buckets them on a
+    UTC session clock, whatever the caller's session default was."""
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

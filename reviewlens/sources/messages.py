@@ -49,6 +49,9 @@ def decode_records(messages: DataFrame, topic: str = "review", schema: T.StructT
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Landed messages (topic, partition, offset, timestamp, value) from Parquet."""
+    from reviewlens.session import use_utc
+
+    use_utc(spark)
     return spark.read.schema(schemas.MESSAGE).parquet(path)
 
 
