@@ -86,7 +86,9 @@ def top_keywords(text: str | Column = "text", k: int = 5,
     cost is n log n per review however the optimiser rearranges the plan.
     """
     run_type = "array<struct<cnt:int,first:int,w:string>>"
-    by_rank = lambda a, b: F.when(a["cnt"] != b["cnt"], b["cnt"] - a["cnt"]).otherwise(a["first"] - b["first"])
+
+    def by_rank(a, b):
+        return F.when(a["cnt"] != b["cnt"], b["cnt"] - a["cnt"]).otherwise(a["first"] - b["first"])
 
     def run_of(acc):
         return F.struct(acc["cnt"].alias("cnt"), acc["first"].alias("first"), acc["w"].alias("w"))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens.functions import review_text as R
 from reviewlens.functions.sql_functions import register_review_functions

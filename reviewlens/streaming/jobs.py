@@ -118,12 +118,25 @@ def score_review_stream(spark: SparkSession, folder: str) -> DataFrame:
                                          F.min_by("prediction", "arrival").alias("prediction"))
 
 
-def stream_analytics_fanout(spark: SparkSession, folder: str) -> DataFrame:
+def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | None = None,
+                            trigger: dict | None = None) -> DataFrame:
     """Start every streaming analysis and raw archive against Parquet and index sinks, run until
-    any stops, and report what each query wrote."""
+    any stops, and report what each query wrote.
+
+    ``folder`` holds the static tables (and, without ``servers``, the landed
+    messages). With ``servers`` the queries subscribe to the message bus; with
+    ``trigger`` (e.g. ``{"processingTime": "3 minutes"}``) they run continuously
+    instead of processing what is available and stopping.
+    """
     from reviewlens.streaming.archive import archive_topic
+    from reviewlens.streaming.source import kafka_messages
 
     source = messages_path(folder)
+
+    def feed() -> DataFrame:
+        """The message feed: a bus subscription, or the landed files."""
+        return kafka_messages(spark, servers) if servers else file_messages(spark, source)
+
     index_root = work_path(spark, "stream_index", dataset_tag(folder)).replace("file:", "")
     stamp = search.export_stamp()
     businesses, reviewers = T.businesses(spark, folder), T.reviewers(spark, folder)
@@ -135,23 +148,25 @@ def stream_analytics_fanout(spark: SparkSession, folder: str) -> DataFrame:
             search.send_bulk(lines, index, lambda: search.FolderTransport(index_root, f"{stamp}-{batch_id:08d}"))
         return hook
 
-    events = lambda: review_events(file_messages(spark, source))
+    def events() -> DataFrame:
+        return review_events(feed())
+
     plans = {
         "business_windows": (A.business_window_state(events()), "update", A.KEYS),
         "monthly_activity": (A.monthly_state(events()), "update", ["year", "month"]),
         "city_sentiment": (A.city_sentiment_state(events(), businesses, reviewers), "update", ["window_start", "city"]),
-        "diverse_stores": (A.diverse_stores_rows(decode_records(file_messages(spark, source), "business")),
+        "diverse_stores": (A.diverse_stores_rows(decode_records(feed(), "business")),
                            "append", ["business_id"]),
     }
     started = []
     for name, (stream, mode, keys) in plans.items():
         log, ckpt = _paths(spark, folder, f"fanout_{name}")
         started.append((name, log, start_changelog(stream, log, ckpt, f"fanout_{name}", mode,
-                                                   hooks=[index_hook(f"stream_{name}", keys)])))
+                                                   hooks=[index_hook(f"stream_{name}", keys)], trigger=trigger)))
     for topic in ("review", "business", "user"):
         base = work_path(spark, "archive", dataset_tag(folder), f"fanout_{topic}")
-        started.append((f"raw_{topic}", f"{base}/data", archive_topic(file_messages(spark, source), topic,
-                                                                     f"{base}/data", f"{base}/checkpoint")))
+        started.append((f"raw_{topic}", f"{base}/data", archive_topic(feed(), topic, f"{base}/data",
+                                                                     f"{base}/checkpoint", trigger)))
     active = [q for _, _, q in started]
     while any(q.isActive for q in active):
         spark.streams.awaitAnyTermination()

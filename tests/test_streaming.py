@@ -5,7 +5,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from reviewlens.sources import messages as M
 from reviewlens.sources import tables as T
