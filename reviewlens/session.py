@@ -13,9 +13,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings that every job relies on: UTC wall clock for all date parsing and
+# Settings that every job relies on: UTC wall clock for all date parsing,
 # adaptive execution (runtime broadcast choice, partition coalescing, skew
-# splitting).
+# splitting) and a disk-backed streaming state store.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Streaming state (windows, de-duplicated ids) on local disk in RocksDB, checkpointed to the
+    # shared folder, so large state does not live on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import category_items, ratio, rounded
 from reviewlens.operators.relational import BIZ, bounded_broadcast, business_categories
-from reviewlens.streaming.events import deduplicated, once_per_review
+from reviewlens.streaming.events import deduplicated
 
 DAY = "1 day"
 
@@ -87,10 +87,11 @@ def store_stats_final(state: DataFrame, businesses: DataFrame) -> DataFrame:
                          rounded(F.try_divide(F.col("stars_sum"), F.col("n_rated")), 2).alias("actual_avg_stars"))
 
 
-def monthly_state(events: DataFrame, redelivery: str = "1 day") -> DataFrame:
-    """Per (year, month) of event time; duplicates are removed within a window of arrival time,
-    so late events still count."""
-    once = once_per_review(events, "arrival", redelivery)
+def monthly_state(events: DataFrame) -> DataFrame:
+    """Per (year, month) of event time, each review_id counted once however late it or a copy of
+    it arrives. The de-duplication keeps every seen review_id in state (spread over the state
+    store's partitions), because copies can be redelivered weeks later."""
+    once = events.dropDuplicates(["review_id"])
     return once.groupBy(F.year("event_time").alias("year"), F.month("event_time").alias("month")).agg(
         F.count(F.lit(1)).alias("review_count"))
 

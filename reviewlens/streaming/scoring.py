@@ -6,12 +6,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.streaming.events import once_per_review
 
-
-def score_stream(model: PipelineModel, records: DataFrame, redelivery: str = "1 day") -> DataFrame:
-    """Each review_id scored once (copies redelivered within ``redelivery`` of arrival are dropped)."""
-    once = once_per_review(records.where(F.col("text").isNotNull()).select("review_id", "arrival", "text"),
-                           "arrival", redelivery)
+def score_stream(model: PipelineModel, records: DataFrame) -> DataFrame:
+    """Each review_id scored once: seen ids stay in state, so a copy redelivered weeks later is
+    not scored again (and a restart from the checkpoint does not rescore)."""
+    once = records.where(F.col("text").isNotNull()).select("review_id", "arrival", "text").dropDuplicates(["review_id"])
     return model.transform(once).select(
         "review_id", "arrival", F.when(F.col("prediction") == 1.0, "Positive").otherwise("Negative").alias("prediction"))
