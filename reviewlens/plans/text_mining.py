@@ -98,9 +98,12 @@ def valence_sentiment(reviews: DataFrame, lexicon: DataFrame, max_entries: int =
     entries = lexicon.select("token", "valence", "kind").limit(max_entries + 1).collect()
     if len(entries) > max_entries:
         raise ValueError(f"lexicon larger than {max_entries} entries")
-    words_map = F.create_map(*[x for e in entries if e.kind == "word" for x in (F.lit(e.token), F.lit(e.valence))])
-    boost_map = F.create_map(*[x for e in entries if e.kind == "booster" for x in (F.lit(e.token), F.lit(e.valence))])
-    negations = F.array(*[F.lit(e.token) for e in entries if e.kind == "negation"])
+    def literal_map(kind: str):
+        pairs = [x for e in entries if e.kind == kind for x in (F.lit(e.token), F.lit(float(e.valence)))]
+        return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
+
+    words_map, boost_map = literal_map("word"), literal_map("booster")
+    negations = F.array(*[F.lit(e.token) for e in entries if e.kind == "negation"]).cast("array<string>")
     texts = distinct_reviews(reviews, "stars", "text", where=F.col("text").isNotNull())
     staged = texts.withColumn("_w", F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)[\p{L}\p{N}_']+"), F.lit(0)))
     w = F.col("_w")

@@ -7,6 +7,8 @@ point neither loses nor repeats records. Partition columns are named
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,7 +31,7 @@ def archive_topic(messages: DataFrame, topic: str, path: str, checkpoint: str,
     rows = stamped(decode_records(messages, topic))
     return (rows.writeStream.format("parquet").outputMode("append").partitionBy(*PARTS)
             .option("path", path).option("checkpointLocation", checkpoint).option("compression", "snappy")
-            .queryName(f"archive_{topic}_{abs(hash(path)) % 10**8}")
+            .queryName(f"archive_{topic}_{uuid.uuid4().hex[:8]}")
             .trigger(**(trigger or {"availableNow": True})).start())
 
 

@@ -9,6 +9,7 @@ all records accepted so far (open windows included).
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +32,7 @@ def _writer(path: str, hooks: Sequence[BatchHook] = ()):
 def start_changelog(stream: DataFrame, path: str, checkpoint: str, name: str, mode: str = "update",
                     hooks: Sequence[BatchHook] = (), trigger: dict | None = None) -> StreamingQuery:
     """Start ``stream`` writing its output batches to the changelog at ``path``."""
-    writer = (stream.writeStream.outputMode(mode).queryName(name)
+    writer = (stream.writeStream.outputMode(mode).queryName(f"{name}_{uuid.uuid4().hex[:8]}")
               .option("checkpointLocation", checkpoint).foreachBatch(_writer(path, hooks)))
     writer = writer.trigger(**(trigger or {"availableNow": True}))
     return writer.start()
