@@ -83,7 +83,7 @@ def test_line_report_counts(spark, folder):
 def test_decode_messages_matches_python(spark, folder):
     expected = []
     for m in _rows(folder, "review_messages"):
-        if m["topic"] != "review":
+        if m["topic"] != "review" or m["value"] is None:
             continue
         for pos, obj in _objects(m["value"].decode("utf-8")):
             expected.append((m["partition"], m["offset"], pos, obj.get("review_id"), obj.get("text")))

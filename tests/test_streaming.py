@@ -110,7 +110,7 @@ def _py_review_records(folder):
 
     out = []
     for m in pq.read_table(f"{folder}/review_messages.parquet").to_pylist():
-        if m["topic"] != "review":
+        if m["topic"] != "review" or m["value"] is None:
             continue
         for _, obj in _objects(m["value"].decode("utf-8")):
             out.append(obj)
