@@ -55,3 +55,20 @@ def materialize_distinct_reviews(reviews: DataFrame, path: str, table: str, buck
     (reviews.dropDuplicates(["review_id"]).write.mode("overwrite").bucketBy(buckets, "review_id")
             .sortBy("review_id").option("path", path).saveAsTable(table))
     return spark.table(table)
+
+
+def conform_columns(df: DataFrame, columns: list[tuple[str, str]], types: dict[str, str] | None = None,
+                    skip_absent: bool = False) -> DataFrame:
+    """Select, rename and reorder to ``columns`` = [(source, target), ...].
+
+    A source column the input lacks becomes a typed null (``types[target]``,
+    string by default), or is left out with ``skip_absent``.
+    """
+    present = set(df.columns)
+    out = []
+    for source, target in columns:
+        if source in present:
+            out.append(F.col(source).alias(target))
+        elif not skip_absent:
+            out.append(F.lit(None).cast((types or {}).get(target, "string")).alias(target))
+    return df.select(*out)

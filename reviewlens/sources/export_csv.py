@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
+from reviewlens.operators.prepare import conform_columns
 
 # Date formats of the export, tried in this order; the first that matches the
 # whole string wins.
@@ -75,4 +76,4 @@ def typed_csv_scan(export: DataFrame) -> DataFrame:
 
 def conform_export(export: DataFrame) -> DataFrame:
     """Drop the index column and rename prefixed columns to canonical names, values unchanged."""
-    return export.select(*[F.col(src).alias(dst) for src, dst in CONFORMED])
+    return conform_columns(export, list(CONFORMED))

@@ -45,3 +45,12 @@ def test_filter_members_and_union(spark):
     assert filter_members(df, category=["a", "b"], city=allowed).collect()[0].category == "a"
     both = union_batches([df, df.select("category")])
     assert both.count() == 6 and both.where(F.col("city").isNull()).count() == 3
+
+
+def test_conform_columns(spark):
+    from reviewlens.operators.prepare import conform_columns
+
+    df = spark.createDataFrame([("u1", "2020-01-01 00:00:00")], "user_id string, yelping_since string")
+    out = conform_columns(df, [("user_id", "user_id"), ("yelping_since", "since"), ("fans", "fans")], {"fans": "bigint"})
+    assert out.columns == ["user_id", "since", "fans"] and out.schema["fans"].dataType.simpleString() == "bigint"
+    assert conform_columns(df, [("fans", "fans"), ("user_id", "id")], skip_absent=True).columns == ["id"]
