@@ -12,12 +12,14 @@ def distinct_reviews(reviews: DataFrame, *cols: str, where: Column | None = None
     """One row per ``review_id`` with the chosen columns.
 
     Rows sharing a review_id are identical copies, so row filters are applied
-    before the de-duplication (they keep or drop all copies alike); this keeps
-    them next to the scan and shrinks the shuffle on review_id.
+    before the de-duplication (they keep or drop all copies alike; this keeps
+    them next to the scan), and the de-duplication is a ``distinct`` over the
+    chosen columns: a hash aggregate that drops copies map-side and needs no
+    sort, where keeping the first row per review_id would sort every row.
     """
     df = reviews if where is None else reviews.where(where)
     keep = ["review_id", *[c for c in cols if c != "review_id"]]
-    return df.select(*keep).dropDuplicates(["review_id"])
+    return df.select(*keep).distinct()
 
 
 def timed_reviews(reviews: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:
@@ -52,7 +54,7 @@ def materialize_distinct_reviews(reviews: DataFrame, path: str, table: str, buck
     clustered and needs no shuffle.
     """
     spark = reviews.sparkSession
-    (reviews.dropDuplicates(["review_id"]).write.mode("overwrite").bucketBy(buckets, "review_id")
+    (reviews.distinct().write.mode("overwrite").bucketBy(buckets, "review_id")
             .sortBy("review_id").option("path", path).saveAsTable(table))
     return spark.table(table)
 

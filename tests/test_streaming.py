@@ -81,7 +81,11 @@ def test_review_user_join_bounds(spark):
 
 
 def test_streamed_late_window_is_dropped_by_watermark(spark, tmp_path):
-    # Made-up feed in two landed files: the second carries a record two days older than the first.
+    # Made-up feed landed in two steps: the second file carries a record two days older than the
+    # first file's, and arrives after the first run has advanced the watermark.
+    from reviewlens.streaming.changelog import latest, run_changelog
+    from reviewlens.streaming.source import file_messages
+
     src = tmp_path / "feed"
     os.makedirs(src)
     t0 = dt.datetime(2024, 6, 5, 12, 0, 0)
@@ -91,15 +95,17 @@ def test_streamed_late_window_is_dropped_by_watermark(spark, tmp_path):
                                                       "date": "2024-06-02 12:00:00"}),
                                ("review", 0, 2, t0, {"review_id": "y", "business_id": "b", "stars": 1.0,
                                                      "date": "2024-06-05 13:00:00"})])
-    first.write.parquet(str(src / "1"))
-    second.write.parquet(str(src / "2"))
-    from reviewlens.streaming.changelog import latest, run_changelog
-    from reviewlens.streaming.source import file_messages
+    log, ck = str(tmp_path / "log"), str(tmp_path / "ck")
+
+    def run():
+        stream = A.business_window_state(review_events(file_messages(spark, str(src / "*"))))
+        run_changelog(stream, log, ck, "late_window_test")
 
-    stream = A.business_window_state(review_events(file_messages(spark, str(src / "*"), max_files_per_trigger=1)))
-    run_changelog(stream, str(tmp_path / "log"), str(tmp_path / "ck"), "late_window_test")
-    state = latest(spark, str(tmp_path / "log"), A.KEYS)
-    got = {(r.window_start.day, r.n) for r in state.collect()}
+    first.coalesce(1).write.parquet(str(src / "1"))
+    run()
+    second.coalesce(1).write.parquet(str(src / "2"))
+    run()
+    got = {(r.window_start.day, r.n) for r in latest(spark, log, A.KEYS).collect()}
     assert got == {(5, 2)}
 
 
