@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import review_time
 
 
+# Columns holding free text that can run to tens of thousands of characters.
+LONG_TEXT = frozenset({"text"})
+
+
 def distinct_reviews(reviews: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:
     """One row per ``review_id`` with the chosen columns.
 
     Rows sharing a review_id are identical copies, so row filters are applied
     before the de-duplication (they keep or drop all copies alike; this keeps
-    them next to the scan), and the de-duplication is a ``distinct`` over the
-    chosen columns: a hash aggregate that drops copies map-side and needs no
-    sort, where keeping the first row per review_id would sort every row.
+    them next to the scan). For narrow projections the de-duplication is a
+    ``distinct`` over the chosen columns: a hash aggregate that drops copies
+    map-side without sorting. When long review text is carried, hashing and
+    comparing whole texts as grouping keys costs more than sorting by
+    review_id, so copies are dropped per review_id instead.
     """
     df = reviews if where is None else reviews.where(where)
     keep = ["review_id", *[c for c in cols if c != "review_id"]]
-    return df.select(*keep).distinct()
+    projected = df.select(*keep)
+    if any(c in LONG_TEXT for c in keep):
+        return projected.dropDuplicates(["review_id"])
+    return projected.distinct()
 
 
 def timed_reviews(reviews: DataFrame, *cols: str, where: Column | None = None) -> DataFrame:
