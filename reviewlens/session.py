@@ -50,10 +50,13 @@ def shared_root(spark: SparkSession) -> str:
     laptop or a test run) gets a fresh scratch folder, since there every task
     runs on the one machine anyway.
     """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a client session without a driver-side context
+        sc = None
+    root = (sc.getCheckpointDir() if sc is not None else None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if sc is None or not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="reviewlens-"))
         root = sc.getCheckpointDir()
@@ -72,7 +75,14 @@ def dataset_tag(folder: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
-    jvm = spark.sparkContext._jvm
+    try:
+        jvm = spark.sparkContext._jvm
+    except Exception:  # a client session: ask the server by listing the path
+        try:
+            spark.read.format("binaryFile").load(path).limit(0).collect()
+            return True
+        except Exception:
+            return False
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
