@@ -8,6 +8,7 @@ from reviewlens.functions.sql_functions import register_review_functions
 
 
 def test_edge_cases(spark):
+    # Made-up review rows for the test.
     rows = spark.createDataFrame(
         [(4.5, "2023-12-15 18:30:00", "great, GREAT, slow"), (3.5, "2023-12-16 14:00:00", "whatever"),
          (2.5, "2023-12-16", None), (2.4, None, "soup with rice, rice and cafés"), (None, "soon", "#Café #a #a")],
@@ -29,6 +30,7 @@ def test_length_score_and_city(spark):
 
 
 def test_keywords_rank_by_count_then_first_position(spark):
+    # Made-up review text for the test.
     df = spark.createDataFrame([("zeta beta beta alpha alpha gamma delta omega omega",)], "text string")
     assert df.select(R.top_keywords("text")).first()[0] == "beta, alpha, omega, zeta, gamma"
 

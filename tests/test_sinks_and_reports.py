@@ -95,6 +95,7 @@ def test_json_tables_require_business_and_review(spark, tmp_path):
 
     with pytest.raises(FileNotFoundError):
         load_json_tables(spark, str(tmp_path / "business.json"), str(tmp_path / "review.json"))
+    # Made-up JSON lines for the test.
     (tmp_path / "business.json").write_text('{"business_id": "b1", "stars": 4.5}\n')
     (tmp_path / "review.json").write_text('{"review_id": "r1", "business_id": "b1", "stars": 5.0}\n')
     tables = load_json_tables(spark, str(tmp_path / "business.json"), str(tmp_path / "review.json"),
