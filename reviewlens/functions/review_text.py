@@ -53,8 +53,13 @@ def city_state(city: str | Column = "city") -> Column:
 
 
 def occurrences(text: Column, word: str) -> Column:
-    """Non-overlapping occurrences of ``word`` in ``text``."""
-    return F.floor((F.length(text) - F.length(F.replace(text, F.lit(word), F.lit("")))) / len(word))
+    """Non-overlapping occurrences of ``word`` in ``text``.
+
+    Byte lengths are read in constant time (character lengths need a scan);
+    the removed bytes divided by the word's byte length count the hits.
+    """
+    removed = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(word), F.lit("")))
+    return F.floor(removed / len(word.encode("utf-8")))
 
 
 def lexicon_sentiment(text: str | Column = "text", positive: Sequence[str] = POSITIVE_WORDS,
@@ -94,7 +99,12 @@ def top_keywords(text: str | Column = "text", k: int = 5,
         return F.struct(acc["cnt"].alias("cnt"), acc["first"].alias("first"), acc["w"].alias("w"))
 
     def keep_best(top, run):
-        return F.slice(F.array_sort(F.array_append(top, run), by_rank), 1, k)
+        # A run enters only if the list is not full or it beats the current last entry;
+        # most words occur once or twice, so most runs skip the sort.
+        last = F.element_at(top, -1)
+        beats = (run["cnt"] > last["cnt"]) | ((run["cnt"] == last["cnt"]) & (run["first"] < last["first"]))
+        merged = F.slice(F.array_sort(F.array_append(top, run), by_rank), 1, k)
+        return F.when((F.size(top) < k) | beats, merged).otherwise(top)
 
     pairs = F.array_sort(F.transform(keyword_candidates(text, stop_words),
                                      lambda w, i: F.struct(w.alias("w"), i.alias("i"))))

@@ -18,7 +18,8 @@ def _quoted(words) -> str:
 
 def _hits(words) -> str:
     return " + ".join(
-        f"floor((length(lower(t)) - length(replace(lower(t), '{w}', ''))) / {len(w)})" for w in words)
+        f"floor((octet_length(lower(t)) - octet_length(replace(lower(t), '{w}', ''))) / {len(w.encode())})"
+        for w in words)
 
 
 RUNS = "ARRAY<STRUCT<cnt: INT, first: INT, w: STRING>>"
@@ -26,8 +27,12 @@ RUNS = "ARRAY<STRUCT<cnt: INT, first: INT, w: STRING>>"
 
 def _keep_best(top: str, k: int = 5) -> str:
     """SQL: add the current run (acc) to ``top`` and keep the best k by count, then first position."""
-    return (f"slice(array_sort(array_append({top}, named_struct('cnt', acc.cnt, 'first', acc.first, 'w', acc.w)), "
-            "(a, b) -> CASE WHEN a.cnt != b.cnt THEN b.cnt - a.cnt ELSE a.first - b.first END), 1, " + str(k) + ")")
+    run = "named_struct('cnt', acc.cnt, 'first', acc.first, 'w', acc.w)"
+    merged = (f"slice(array_sort(array_append({top}, {run}), "
+              "(a, b) -> CASE WHEN a.cnt != b.cnt THEN b.cnt - a.cnt ELSE a.first - b.first END), 1, " + str(k) + ")")
+    beats = (f"acc.cnt > element_at({top}, -1).cnt OR (acc.cnt = element_at({top}, -1).cnt "
+             f"AND acc.first < element_at({top}, -1).first)")
+    return f"CASE WHEN size({top}) < {k} OR {beats} THEN {merged} ELSE {top} END"
 
 DEFINITIONS = {
     "rating_tier": "(stars DOUBLE) RETURNS STRING RETURN CASE WHEN stars IS NULL THEN 'Unknown' "
