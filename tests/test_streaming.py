@@ -175,3 +175,20 @@ def test_fanout_runs_every_query(spark, folder):
     rows = {r.query: r.input_rows for r in SJ.stream_analytics_fanout(spark, folder).collect()}
     assert set(rows) == {"business_windows", "monthly_activity", "city_sentiment", "diverse_stores",
                          "raw_review", "raw_business", "raw_user"}
+
+
+def test_archive_partition_filter_prunes_folders(spark, folder):
+    from reviewlens.session import dataset_tag, work_path
+    from reviewlens.streaming.archive import read_archive
+
+    everything = SJ.stream_raw_archive(spark, folder)
+    hour = everything.select("ingest_year", "ingest_month", "ingest_day", "ingest_hour").first()
+    path = work_path(spark, "archive", dataset_tag(folder), "review", "data")
+    cond = (f"ingest_year = {hour.ingest_year} AND ingest_month = {hour.ingest_month} "
+            f"AND ingest_day = {hour.ingest_day} AND ingest_hour = {hour.ingest_hour}")
+    pruned = read_archive(spark, path, "review", cond)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [" in plan and "ingest_hour" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    assert 0 < pruned.count() <= everything.count()
