@@ -8,9 +8,12 @@ from the query's sink.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens import __version__
 from reviewlens.session import dataset_tag, work_path
 from reviewlens.sinks import search
 from reviewlens.sources import tables as T
@@ -26,15 +29,31 @@ def messages_path(folder: str) -> str:
     return f"{folder.rstrip('/')}/review_messages*.parquet"
 
 
-def _paths(spark: SparkSession, folder: str, name: str) -> tuple[str, str]:
-    base = work_path(spark, "streams", dataset_tag(folder), name)
+def _paths(spark: SparkSession, folder: str, name: str, stream: DataFrame | None = None) -> tuple[str, str]:
+    """Changelog and checkpoint folders of a stream for an input folder.
+
+    The folder name carries a fingerprint of the library version and the
+    stream's output schema, so a changed query starts a fresh checkpoint
+    instead of failing on state written by an older one; an unchanged query
+    resumes where it stopped.
+    """
+    tag = ""
+    if stream is not None:
+        digest = hashlib.sha1(f"{__version__}|{stream.schema.json()}".encode("utf-8")).hexdigest()[:8]
+        tag = f"-{digest}"
+    base = work_path(spark, "streams", dataset_tag(folder), f"{name}{tag}")
     return f"{base}/log", f"{base}/checkpoint"
 
 
+def archive_path(spark: SparkSession, folder: str, topic: str) -> str:
+    """Base folder of a topic's raw archive (data and checkpoint), per library version."""
+    return work_path(spark, "archive", dataset_tag(folder), f"v{__version__}", topic)
+
+
 def business_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Run (or resume) the per-day, per-business window aggregation; returns its current state."""
     state = A.business_window_state(review_events(file_messages(spark, messages_path(folder))))
-    log, ckpt = _paths(spark, folder, "business_windows")
+    log, ckpt = _paths(spark, folder, "business_windows", state)
     run_changelog(state, log, ckpt, "business_windows")
     return latest(spark, log, A.KEYS, state.schema)
 
@@ -61,7 +80,7 @@ def stream_store_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
     state = A.monthly_state(review_events(file_messages(spark, messages_path(folder))))
-    log, ckpt = _paths(spark, folder, "monthly_activity")
+    log, ckpt = _paths(spark, folder, "monthly_activity", state)
     run_changelog(state, log, ckpt, "monthly_activity")
     return latest(spark, log, ["year", "month"], state.schema).orderBy("year", "month")
 
@@ -69,14 +88,14 @@ def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
 def stream_city_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     state = A.city_sentiment_state(review_events(file_messages(spark, messages_path(folder))),
                                    T.businesses(spark, folder), T.reviewers(spark, folder))
-    log, ckpt = _paths(spark, folder, "city_sentiment")
+    log, ckpt = _paths(spark, folder, "city_sentiment", state)
     run_changelog(state, log, ckpt, "city_sentiment")
     return A.city_sentiment_final(latest(spark, log, ["window_start", "city"], state.schema))
 
 
 def stream_diverse_stores(spark: SparkSession, folder: str) -> DataFrame:
     rows = A.diverse_stores_rows(decode_records(file_messages(spark, messages_path(folder)), "business"))
-    log, ckpt = _paths(spark, folder, "diverse_stores")
+    log, ckpt = _paths(spark, folder, "diverse_stores", rows)
     run_changelog(rows, log, ckpt, "diverse_stores", mode="append")
     return latest(spark, log, [], rows.schema)
 
@@ -85,7 +104,7 @@ def stream_review_user_join(spark: SparkSession, folder: str) -> DataFrame:
     source = messages_path(folder)
     pairs = A.review_user_pairs(decode_records(file_messages(spark, source), "review"),
                                 decode_records(file_messages(spark, source), "user"))
-    log, ckpt = _paths(spark, folder, "review_user_join")
+    log, ckpt = _paths(spark, folder, "review_user_join", pairs)
     run_changelog(pairs, log, ckpt, "review_user_join", mode="append")
     return latest(spark, log, [], pairs.schema).distinct()
 
@@ -97,12 +116,12 @@ def stream_raw_archive(spark: SparkSession, folder: str, topics: tuple[str, ...]
 
     queries = []
     for topic in topics:
-        base = work_path(spark, "archive", dataset_tag(folder), topic)
+        base = archive_path(spark, folder, topic)
         queries.append(archive_topic(file_messages(spark, messages_path(folder)), topic, f"{base}/data",
                                      f"{base}/checkpoint"))
     for q in queries:
         q.awaitTermination()
-    return read_archive(spark, work_path(spark, "archive", dataset_tag(folder), "review", "data"), "review")
+    return read_archive(spark, f"{archive_path(spark, folder, 'review')}/data", "review")
 
 
 def score_review_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +130,7 @@ def score_review_stream(spark: SparkSession, folder: str) -> DataFrame:
 
     model = jobs.binary_model(spark, folder)
     scored = score_stream(model, decode_records(file_messages(spark, messages_path(folder)), "review"))
-    log, ckpt = _paths(spark, folder, "scored_reviews")
+    log, ckpt = _paths(spark, folder, "scored_reviews", scored)
     run_changelog(scored, log, ckpt, "scored_reviews", mode="append")
     rows = latest(spark, log, [], scored.schema)
     return rows.groupBy("review_id").agg(F.min("arrival").alias("arrival"),
@@ -160,11 +179,11 @@ def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | Non
     }
     started = []
     for name, (stream, mode, keys) in plans.items():
-        log, ckpt = _paths(spark, folder, f"fanout_{name}")
+        log, ckpt = _paths(spark, folder, f"fanout_{name}", stream)
         started.append((name, log, start_changelog(stream, log, ckpt, f"fanout_{name}", mode,
                                                    hooks=[index_hook(f"stream_{name}", keys)], trigger=trigger)))
     for topic in ("review", "business", "user"):
-        base = work_path(spark, "archive", dataset_tag(folder), f"fanout_{topic}")
+        base = archive_path(spark, folder, f"fanout_{topic}")
         started.append((f"raw_{topic}", f"{base}/data", archive_topic(feed(), topic, f"{base}/data",
                                                                      f"{base}/checkpoint", trigger)))
     active = [q for _, _, q in started]

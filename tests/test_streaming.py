@@ -178,12 +178,11 @@ def test_fanout_runs_every_query(spark, folder):
 
 
 def test_archive_partition_filter_prunes_folders(spark, folder):
-    from reviewlens.session import dataset_tag, work_path
     from reviewlens.streaming.archive import read_archive
 
     everything = SJ.stream_raw_archive(spark, folder)
     hour = everything.select("ingest_year", "ingest_month", "ingest_day", "ingest_hour").first()
-    path = work_path(spark, "archive", dataset_tag(folder), "review", "data")
+    path = f"{SJ.archive_path(spark, folder, 'review')}/data"
     cond = (f"ingest_year = {hour.ingest_year} AND ingest_month = {hour.ingest_month} "
             f"AND ingest_day = {hour.ingest_day} AND ingest_hour = {hour.ingest_hour}")
     pruned = read_archive(spark, path, "review", cond)
