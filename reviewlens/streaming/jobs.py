@@ -125,16 +125,21 @@ def stream_raw_archive(spark: SparkSession, folder: str, topics: tuple[str, ...]
 
 
 def score_review_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Score each arriving review once with the saved binary model; report its first arrival."""
     from reviewlens import jobs
-    from reviewlens.streaming.scoring import score_stream
+    from reviewlens.streaming.scoring import first_arrivals, score_stream
 
     model = jobs.binary_model(spark, folder)
     scored = score_stream(model, decode_records(file_messages(spark, messages_path(folder)), "review"))
     log, ckpt = _paths(spark, folder, "scored_reviews", scored)
     run_changelog(scored, log, ckpt, "scored_reviews", mode="append")
-    rows = latest(spark, log, [], scored.schema)
-    return rows.groupBy("review_id").agg(F.min("arrival").alias("arrival"),
-                                         F.min_by("prediction", "arrival").alias("prediction"))
+    arrivals = first_arrivals(decode_records(file_messages(spark, messages_path(folder)), "review"))
+    a_log, a_ckpt = _paths(spark, folder, "first_arrivals", arrivals)
+    run_changelog(arrivals, a_log, a_ckpt, "first_arrivals")
+    predictions = latest(spark, log, [], scored.schema).groupBy("review_id").agg(
+        F.first("prediction").alias("prediction"))
+    return latest(spark, a_log, ["review_id"], arrivals.schema).join(predictions, "review_id").select(
+        "review_id", "arrival", "prediction")
 
 
 def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | None = None,

@@ -191,3 +191,12 @@ def test_archive_partition_filter_prunes_folders(spark, folder):
     spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert "PartitionFilters: [" in plan and "ingest_hour" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
     assert 0 < pruned.count() <= everything.count()
+
+
+def test_stream_scoring_reports_first_arrival(spark, folder, batch_messages):
+    from pyspark.sql import functions as F
+
+    streamed = {r.review_id: r.arrival for r in SJ.score_review_stream(spark, folder).collect()}
+    first = {r.review_id: r.a for r in M.decode_records(batch_messages, "review").where("text IS NOT NULL")
+             .groupBy("review_id").agg(F.min("arrival").alias("a")).collect()}
+    assert streamed == first
