@@ -101,3 +101,12 @@ def test_json_tables_require_business_and_review(spark, tmp_path):
     tables = load_json_tables(spark, str(tmp_path / "business.json"), str(tmp_path / "review.json"),
                               str(tmp_path / "user.json"))
     assert tables["reviewers"] is None and tables["reviews"].first().stars == 5.0
+
+
+def test_command_line_writes_a_job_result(spark, folder, tmp_path):
+    from reviewlens.__main__ import job_names, main
+
+    assert {"top_selling", "stream_top_selling", "batch_report"} <= set(job_names())
+    out = str(tmp_path / "diverse")
+    assert main(["diverse_stores", folder, "--out", out]) == 0
+    assert spark.read.parquet(out).count() == jobs.diverse_stores(spark, folder).count()
