@@ -25,15 +25,21 @@ def _all_text(schema: T.StructType) -> T.StructType:
 def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
     """(is_object, record) for a JSON text.
 
-    ``is_object`` is true when the text is one well-formed JSON object; it is
-    decided with an all-string schema, which accepts any value type, so only
-    syntax errors and non-object values are flagged. ``record`` is the typed
-    parse, where a field of a non-fitting JSON type becomes null.
+    ``record`` is the typed parse, where a field of a non-fitting JSON type
+    becomes null. Its corrupt-record field is set both for broken JSON and for
+    such type mismatches, so only those rows get a second, all-text parse
+    (which accepts any value type) to tell a well-formed object from broken
+    input; clean rows are parsed once.
     """
     opts = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+    typed_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
+    record = F.from_json(text, typed_schema, opts)
     loose = F.from_json(text, _all_text(schema), opts)
-    is_object = loose.isNotNull() & loose[CORRUPT].isNull()
-    return is_object, F.from_json(text, schema, {"allowNonNumericNumbers": "true"})
+    loose_ok = loose.isNotNull() & loose[CORRUPT].isNull()
+    is_object = (F.when(record.isNull(), F.lit(False))
+                  .when(record[CORRUPT].isNull(), F.lit(True))
+                  .otherwise(loose_ok))
+    return is_object, record
 
 
 def clean_line(line: Column) -> Column:
