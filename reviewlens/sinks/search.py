@@ -12,6 +12,7 @@ import hashlib
 import json
 import os
 import time
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -97,8 +98,12 @@ class FolderTransport:
         folder = os.path.join(self.root, index)
         os.makedirs(folder, exist_ok=True)
         path = os.path.join(folder, f"{self.stamp}-{digest}.ndjson")
-        with open(path, "w", encoding="utf-8") as fh:
+        # Write under a temporary name and rename: a task lost mid-write leaves no partial chunk
+        # that readers could see (temporary names do not match the *.ndjson pattern).
+        tmp = os.path.join(folder, f".{self.stamp}-{digest}.{uuid.uuid4().hex}.tmp")
+        with open(tmp, "w", encoding="utf-8") as fh:
             fh.write(payload)
+        os.replace(tmp, path)
         n = payload.count("\n") // 2
         return {"errors": False, "items": [{"index": {"status": 200}}] * n}
 
