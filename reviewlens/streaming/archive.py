@@ -44,3 +44,12 @@ def read_archive(spark: SparkSession, path: str, topic: str = "review",
     fields = [f.name for f in schemas.TOPIC_SCHEMAS[topic].fields]
     return df.select("partition", "offset", "position", "arrival", *fields, "created_date",
                      *[F.col(p).cast("int").alias(p) for p in PARTS])
+
+
+def results_archive_hook(path: str):
+    """A micro-batch hook archiving emitted result rows with ingest-time stamps, partitioned by
+    ``ingest_*`` below ``batch_id=<id>``; a retried batch overwrites its own folder."""
+    def hook(batch: DataFrame, batch_id: int) -> None:
+        (stamped(batch).write.mode("overwrite").partitionBy(*PARTS)
+         .option("compression", "snappy").parquet(f"{path}/batch_id={batch_id}"))
+    return hook

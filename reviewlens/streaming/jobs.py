@@ -152,7 +152,7 @@ def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | Non
     ``trigger`` (e.g. ``{"processingTime": "3 minutes"}``) they run continuously
     instead of processing what is available and stopping.
     """
-    from reviewlens.streaming.archive import archive_topic
+    from reviewlens.streaming.archive import archive_topic, results_archive_hook
     from reviewlens.streaming.source import kafka_messages
 
     source = messages_path(folder)
@@ -185,8 +185,10 @@ def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | Non
     started = []
     for name, (stream, mode, keys) in plans.items():
         log, ckpt = _paths(spark, folder, f"fanout_{name}", stream)
+        results = archive_path(spark, folder, f"results_{name}")
+        hooks = [index_hook(f"stream_{name}", keys), results_archive_hook(results)]
         started.append((name, log, start_changelog(stream, log, ckpt, f"fanout_{name}", mode,
-                                                   hooks=[index_hook(f"stream_{name}", keys)], trigger=trigger)))
+                                                   hooks=hooks, trigger=trigger)))
     for topic in ("review", "business", "user"):
         base = archive_path(spark, folder, f"fanout_{topic}")
         started.append((f"raw_{topic}", f"{base}/data", archive_topic(feed(), topic, f"{base}/data",

@@ -175,6 +175,8 @@ def test_fanout_runs_every_query(spark, folder):
     rows = {r.query: r.input_rows for r in SJ.stream_analytics_fanout(spark, folder).collect()}
     assert set(rows) == {"business_windows", "monthly_activity", "city_sentiment", "diverse_stores",
                          "raw_review", "raw_business", "raw_user"}
+    archived = spark.read.parquet(SJ.archive_path(spark, folder, "results_monthly_activity"))
+    assert {"batch_id", "ingest_year", "ingest_hour", "year", "month", "review_count"} <= set(archived.columns)
 
 
 def test_archive_partition_filter_prunes_folders(spark, folder):
