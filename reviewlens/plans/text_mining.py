@@ -85,12 +85,17 @@ def top_bad_review_terms(tokens: DataFrame, n: int = 15) -> DataFrame:
 VALENCE_ALPHA = 15.0
 NEGATION_SCALAR = -0.74
 NEGATION_REACH = 3
+# Contrast: valence before the first "but" is halved and after it raised by half.
+BUT_BEFORE, BUT_AFTER = 0.5, 1.5
+# Emphasis: each "!" (at most four) adds this much in the direction of the sum.
+EXCLAMATION_STEP, EXCLAMATION_MAX = 0.292, 4
 
 
 def valence_sentiment(reviews: DataFrame, lexicon: DataFrame, max_entries: int = 200_000) -> DataFrame:
     """Rule-based valence per review: word valences, boosted by a preceding booster word and
-    flipped and damped by a negation among the three preceding words, summed and normalised
-    to a compound score in (-1, 1); below 0 is negative, below 0.5 neutral, else positive.
+    flipped and damped by a negation among the three preceding words, halved before and raised
+    after a contrastive "but", summed, pushed outwards by exclamation marks and normalised to a
+    compound score in (-1, 1); below 0 is negative, below 0.5 neutral, else positive.
 
     The lexicon (a reference table, size-checked) becomes a literal map, so scoring is a
     per-row array computation with no shuffle.
@@ -106,7 +111,8 @@ def valence_sentiment(reviews: DataFrame, lexicon: DataFrame, max_entries: int =
     negations = F.array(*[F.lit(e.token) for e in entries if e.kind == "negation"]).cast("array<string>")
     texts = distinct_reviews(reviews, "stars", "text", where=F.col("text").isNotNull())
     staged = texts.withColumn("_w", F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)[\p{L}\p{N}_']+"), F.lit(0)))
-    w = F.col("_w")
+    staged = staged.withColumn("_but", F.array_position("_w", "but"))
+    w, but = F.col("_w"), F.col("_but")
 
     def at(i):
         return F.element_at(w, F.greatest(i, F.lit(1)))
@@ -117,9 +123,15 @@ def valence_sentiment(reviews: DataFrame, lexicon: DataFrame, max_entries: int =
         boosted = F.when(base != 0, base + F.signum(base) * boost).otherwise(base)
         negated = F.exists(F.sequence(F.lit(1), F.lit(NEGATION_REACH)),
                            lambda k: (i - k >= 0) & F.array_contains(negations, at(i - k + 1)))
-        return F.when(negated, boosted * NEGATION_SCALAR).otherwise(boosted)
-
-    total = F.aggregate(F.transform(w, score), F.lit(0.0), lambda a, x: a + x)
+        signed = F.when(negated, boosted * NEGATION_SCALAR).otherwise(boosted)
+        contrast = (F.when(but == 0, F.lit(1.0)).when(i + 1 < but, F.lit(BUT_BEFORE))
+                     .when(i + 1 > but, F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
+        return signed * contrast
+
+    words_sum = F.aggregate(F.transform(w, score), F.lit(0.0), lambda a, x: a + x)
+    marks = F.least(F.length("text") - F.length(F.replace(F.col("text"), F.lit("!"), F.lit(""))),
+                    F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP
+    total = F.when(words_sum > 0, words_sum + marks).when(words_sum < 0, words_sum - marks).otherwise(words_sum)
     scored = staged.withColumn("valence_sum", total).withColumn(
         "compound", F.col("valence_sum") / F.sqrt(F.col("valence_sum") ** 2 + VALENCE_ALPHA))
     label = F.when(F.col("compound") < 0, "negative").when(F.col("compound") < 0.5, "neutral").otherwise("positive")

@@ -91,10 +91,14 @@ def test_valence_rules_on_a_made_up_lexicon(spark):
     from reviewlens.plans.text_mining import valence_sentiment
 
     # Made-up lexicon and reviews for the test.
-    lex = spark.createDataFrame([("good", 1.9, 0.5, "word"), ("very", 0.29, 0.0, "booster"),
+    lex = spark.createDataFrame([("good", 1.9, 0.5, "word"), ("bad", -2.5, 0.5, "word"), ("very", 0.29, 0.0, "booster"),
                                  ("not", -0.74, 0.0, "negation")], "token string, valence double, spread double, kind string")
     rev = spark.createDataFrame([("r1", 5.0, "good"), ("r2", 1.0, "not good at all"), ("r3", 5.0, "very good"),
-                                 ("r4", 3.0, "nothing here")], "review_id string, stars double, text string")
+                                 ("r4", 3.0, "nothing here"), ("r5", 2.0, "good but bad"), ("r6", 5.0, "good!!")],
+                                "review_id string, stars double, text string")
     got = {r.review_id: (round(r.compound, 4), r.sentiment) for r in valence_sentiment(rev, lex).collect()}
     assert got["r1"] == (0.4404, "neutral") and got["r2"] == (-0.3412, "negative")
     assert got["r3"][0] == round(2.19 / (2.19 ** 2 + 15) ** 0.5, 4) and got["r4"] == (0.0, "neutral")
+    s5, s6 = 1.9 * 0.5 - 2.5 * 1.5, 1.9 + 2 * 0.292
+    assert got["r5"] == (round(s5 / (s5 ** 2 + 15) ** 0.5, 4), "negative")
+    assert got["r6"][0] == round(s6 / (s6 ** 2 + 15) ** 0.5, 4)
