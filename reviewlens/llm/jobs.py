@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.llm import license_scan, packing, quality_rules, sentence_pieces, sharding
+from reviewlens.llm import license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding
 from reviewlens.llm.common import read_documents
 
 
@@ -33,3 +33,7 @@ def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     return license_scan.scan_licenses(read_documents(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return near_dedup.find_near_duplicates(read_documents(spark, folder))
