@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.llm import license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding
+from reviewlens.llm import exact_dedup, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding
 from reviewlens.llm.common import read_documents
 
 
@@ -37,3 +37,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_dedup.find_near_duplicates(read_documents(spark, folder))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return exact_dedup.find_exact_duplicates(read_documents(spark, folder))
