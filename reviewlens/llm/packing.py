@@ -9,6 +9,8 @@ from which batches are drawn.
 from __future__ import annotations
 
 import functools
+import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,40 +22,50 @@ from tokenizers import Tokenizer
 from reviewlens.llm.common import map_batches, small_batches
 
 #: Words a worker remembers; the memory is emptied when full.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 1_500_000
+#: A-Z in lower case, and a space for a line end.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
 
 
 class WordTokenizer:
-    """Ids of texts for a tokenizer that drops white space, so that words can be encoded apart."""
+    """Ids of texts for a tokenizer that ignores case and white space, so that words can be encoded apart."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         encode = self.tokenizer.encode
-        if encode("a b", add_special_tokens=False).ids != [i for w in "ab" for i in encode(w, add_special_tokens=False).ids]:
-            raise ValueError("the tokenizer does not encode words independently")
-        self.words: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian unsigned 32-bit integers."""
+        if encode("A b.", add_special_tokens=False).ids != [
+                i for part in ("a", "b", ".") for i in encode(part, add_special_tokens=False).ids]:
+            raise ValueError("the tokenizer does not encode words apart and without their case")
+        #: Texts with one of these keep their case: added tokens are found before it is dropped.
+        self.added = [t.content.encode().translate(LOWER) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[bytes, bytes] = {}
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """For each text in UTF-8 its ids as little-endian unsigned 32-bit integers."""
         known = self.words
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list({word for words in split for word in words if word not in known})
-        if len(known) + len(new) > CACHED_WORDS:
+        if len(known) > CACHED_WORDS:
             known.clear()
-            known[""] = b""
-            new = list({word for words in split for word in words if word})
-        for at in range(0, len(new), 10_000):
-            some = new[at:at + 10_000]
-            for word, encoding in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(encoding.ids, "<u4").tobytes()
+        split = []
+        for text in texts:
+            lower = text.translate(LOWER)
+            if any(token in lower for token in self.added):
+                lower = text.replace(b"\n", b" ")
+            split.append(lower.split(b" "))
+        new = {word for words in split for word in words if word not in known}
+        # A word with a full stop or comma behind it is encoded as the word and the mark.
+        marked = {word for word in new if word[-1:] in (b".", b",") and word[-2:-1].isalpha()}
+        whole = [word for word in new - marked | {word[:-1] for word in marked} | {b".", b","} if word not in known]
+        encodings = self.tokenizer.encode_batch_fast([word.decode() for word in whole], add_special_tokens=False)
+        for word, encoding in zip(whole, encodings):
+            known[word] = array("I", encoding.ids).tobytes()
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1:]]
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
 
 @functools.lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordTokenizer:
     """A worker keeps one tokenizer, with the words it has seen, over all of its tasks."""
-    import os
-
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
     return WordTokenizer(definition)
 
@@ -83,7 +95,7 @@ def pack_by_powers_of_two(documents: DataFrame, tokenizer_path: str, end_id: int
         tokenizer = word_tokenizer(definition)
         for batch in small_batches(batches, 64):
             rows = []
-            texts = [t or "" for t in batch["text"].to_pylist()]
+            texts = [t or b"" for t in batch["text"].to_pylist()]
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenizer.encode(texts)):
                 ids += end
                 start = 0
@@ -94,7 +106,7 @@ def pack_by_powers_of_two(documents: DataFrame, tokenizer_path: str, end_id: int
                 zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64()))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "length", "ids", "doc_tokens"])
 
-    return (map_batches(documents.select("doc_id", "text"), pieces,
+    return (map_batches(documents.select("doc_id", F.col("text").cast("binary")), pieces,
                         "doc_id long, start long, length long, ids binary, doc_tokens long")
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))
