@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.llm import exact_dedup, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding
+from reviewlens.llm import exact_dedup, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding, substring_dedup
 from reviewlens.llm.common import read_documents
 
 
@@ -41,3 +41,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return exact_dedup.find_exact_duplicates(read_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    return substring_dedup.repeat_digests(read_documents(spark, folder))
