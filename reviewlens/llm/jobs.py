@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.llm import exact_dedup, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding, substring_dedup
+from reviewlens.llm import exact_dedup, grade_model, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding, substring_dedup
 from reviewlens.llm.common import read_documents
 
 
@@ -45,3 +45,10 @@ def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.repeat_digests(read_documents(spark, folder))
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings from the table of labels: 0 for poor texts, 1 for good ones that are toxic, 2 for the others."""
+    documents = read_documents(spark, folder)
+    ratings = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", "quality * (2 - toxic) as grade")
+    return grade_model.grade_documents(documents, grade_model.train(documents, ratings))
