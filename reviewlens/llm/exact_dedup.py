@@ -40,9 +40,9 @@ def numbered(distinct: DataFrame, *order: str) -> DataFrame:
     return distinct.sortWithinPartitions(*order).withColumn("name", F.monotonically_increasing_id())
 
 
-def name_blocks(documents: DataFrame, block_chars: int) -> tuple[DataFrame, DataFrame]:
-    """One row per document (row, doc_id, chars, text_sha256, keys) and the names of all blocks by key."""
-    text = documents.select("doc_id", F.coalesce(F.char_length("text"), F.lit(0)).alias("chars"), normalized(F.col("text")).alias("text"))
+def name_blocks(documents: DataFrame, block_chars: int, carry: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """One row per document (row, doc_id, ``carry``, chars, text_sha256, keys) and the names of all blocks by key."""
+    text = documents.select("doc_id", *carry, F.coalesce(F.char_length("text"), F.lit(0)).alias("chars"), normalized(F.col("text")).alias("text"))
     blocks = text.select(F.explode(blocks_of(F.col("text"), block_chars)).alias("block"))
     seed = 0
     while True:
@@ -52,7 +52,7 @@ def name_blocks(documents: DataFrame, block_chars: int) -> tuple[DataFrame, Data
             break
         seed += 1  # two blocks share a key: try another hash
     rows = text.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "chars", F.sha2("text", 256).alias("text_sha256"),
+        F.monotonically_increasing_id().alias("row"), "doc_id", *carry, "chars", F.sha2("text", 256).alias("text_sha256"),
         F.transform(blocks_of(F.col("text"), block_chars), lambda b: block_key(b, seed)).alias("keys"))
     return checkpointed(rows), names
 
@@ -79,17 +79,18 @@ def name_documents(rows: DataFrame, names: DataFrame) -> DataFrame:
         level += 1
 
 
-def find_exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """One row per row of ``documents``: doc_id, keep_id, group_size, kept and text_sha256.
+def find_exact_duplicates(documents: DataFrame, block_chars: int = BLOCK_CHARS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per row of ``documents``: doc_id, keep_id, group_size, kept, text_sha256 and the columns
+    named in ``carry``.
 
     Texts are equal if they are the same without ASCII white space; a null text counts as empty. Of
     equal texts the row with the longest original text stays, then the one with the smallest doc_id.
     Repeated rows are copies like others, and one of them stays. A row without a doc_id stays only
     where its text is the longest or no row has a doc_id; keep_id is null then. Other columns are ignored.
     """
-    rows, names = name_blocks(documents, block_chars)
+    rows, names = name_blocks(documents, block_chars, carry)
     named = checkpointed(rows.drop("keys").join(name_documents(rows, names), "row"))
     best = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("row"))
     groups = checkpointed(named.groupBy("level", "name").agg(F.count("*").alias("group_size"), F.min(best).alias("best")))
     return named.join(groups, ["level", "name"]).select(
-        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256")
+        "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256", *carry)

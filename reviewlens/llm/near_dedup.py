@@ -5,10 +5,11 @@ signature values, the smallest and the largest, so half as many permutations are
 minima alone. Signatures are cut into bands; documents that agree on a band share a bucket, and pairs
 from a bucket are linked if their whole sets are similar enough.
 
-Texts with equal sets are reduced to one node before any pair is made. In a bucket, members are first
-compared with its smallest node only, which joins up most groups of copies at once. Whatever is still
-in different components is then compared with growing numbers of the bucket's members until all
-pairs across components have been seen; pairs inside a component can change nothing and are not made.
+Texts with equal sets are reduced to one node before any pair is made. Nodes are first compared with
+one other each, chosen so that most groups of copies are joined up at once. Members of a bucket that
+are still in different components are then compared with growing numbers of its members until all
+pairs across components have been seen or ruled out. Pairs inside a component can change nothing and
+are not made, nor are pairs that the first comparisons have shown to be too far apart.
 """
 
 from __future__ import annotations
@@ -63,23 +64,26 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def signatures(documents: DataFrame, length: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (equal for equal sets, null for empty ones) and bands of each row."""
+def signatures(documents: DataFrame, length: int, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, ``carry``, n_shingles, set_id (equal for equal sets, null for empty ones) and bands of each row."""
+    own = ["doc_id", *carry]
+
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             sets = list(shingle_sets(batch["text"], length))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                [*(batch[c] for c in own), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
                  pa.array([band_keys(s) if len(s) else None for s in sets], pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_id", "bands"])
+                [*own, "n_shingles", "set_id", "bands"])
 
-    return map_batches(documents.select("doc_id", "text"), signed,
-                       "doc_id long, n_shingles long, set_id binary, bands array<long>")
+    kinds = ", ".join(f"{name} {kind}" for name, kind in documents.select(*own).dtypes)
+    return map_batches(documents.select(*own, "text"), signed,
+                       f"{kinds}, n_shingles long, set_id binary, bands array<long>")
 
 
 def sets_of_nodes(documents: DataFrame, nodes: DataFrame, length: int) -> DataFrame:
-    """node and shingles (binary) of the given nodes; nodes has node and set_id."""
+    """node and shingles of the given nodes; nodes has node and set_id."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
         for batch in small_batches(batches):
@@ -89,66 +93,126 @@ def sets_of_nodes(documents: DataFrame, nodes: DataFrame, length: int) -> DataFr
                 right.append((node, set_id) != last and hashlib.blake2b(shingles, digest_size=16).digest() == set_id)
                 last = (node, set_id) if right[-1] else last
             yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.array([s.tobytes() for s in sets], pa.binary())], ["node", "shingles"]).filter(pa.array(right))
+                [batch["node"], pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["node", "shingles"]).filter(pa.array(right))
 
     own = documents.select("doc_id", "text").join(nodes, F.col("doc_id") == F.col("node")).select("node", "set_id", "text")
-    return map_batches(own, hashed, "node long, shingles binary")
+    return map_batches(own, hashed, "node long, shingles array<long>")
 
 
-def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets have ``percent`` or more of their union in common."""
-    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sizes of their sets and of what the sets have in common."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            similar = []
-            for one, other in zip(batch["one"], batch["other"]):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (one, other))
-                if min(len(x), len(y)) * 100 < percent * max(len(x), len(y)):
-                    similar.append(False)
-                    continue
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                similar.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            sizes = [(len(x.values), len(y.values), len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True)))
+                     for x, y in zip(batch["one"], batch["other"])]
+            yield pa.RecordBatch.from_arrays(
+                [batch["a"], batch["b"], *(pa.array([row[k] for row in sizes], pa.int64()) for k in range(3))],
+                ["a", "b", "size_a", "size_b", "common"])
 
     of_a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
     of_b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("other"))
-    return map_batches(pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "one", "other"), checked, "a long, b long")
+    return map_batches(pairs.join(of_a, "a").join(of_b, "b").select("a", "b", "one", "other"), counted,
+                       "a long, b long, size_a long, size_b long, common long")
+
+
+def linked(pairs: DataFrame, percent: int) -> DataFrame:
+    """Those of the compared pairs that have ``percent`` or more of their union in common."""
+    return pairs.where(f"100 * common >= {percent} * (size_a + size_b - common)").select("a", "b")
+
+
+def first_partners(members: DataFrame) -> DataFrame:
+    """For each node (a) the bucket-mate (b) that shares buckets with most others.
+
+    The text that a group was copied from is closer to all copies than they are to each other, so it
+    stands out by its company, and a comparison with it joins up most of the group at once.
+    """
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"))
+    company = members.join(sizes, "bucket").groupBy("node").agg(F.sum("size").alias("company"))
+    ranked = members.join(company, "node").select("bucket", "node", F.struct(-F.col("company"), F.col("node")).alias("rank"))
+    best = ranked.groupBy("bucket").agg(F.min("rank").alias("best"))
+    return (ranked.join(best, "bucket").where("best < rank").groupBy(F.col("node").alias("a"))
+            .agg(F.min("best").alias("best")).select("a", F.col("best.node").alias("b")))
+
+
+def across_components(members: DataFrame) -> DataFrame:
+    """The members (bucket, node, component and more) of buckets with two components or more."""
+    mixed = (members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("members"))
+             .where("low < high").select("bucket", "members"))
+    return members.drop("members").join(mixed, "bucket")
+
+
+def could_link(one: str, other: str, percent: int) -> str:
+    """Condition that two members may be similar enough, judged without their sets.
+
+    What a set has in common with another lies in its core, the part that occurs in other sets at all.
+    Members compared with the same reference have a second bound: they differ at least by what either
+    has of its own among its differences (``delta``) from the reference. ``slack`` allows for rounding.
+    """
+    common = f"least({one}core, {other}core)"
+    apart = f"{one}delta + {other}delta - 2 * least({one}shared, {other}shared)"
+    return (f"100 * {common} >= {percent} * ({one}size + {other}size - {common}) and ({one}reference != {other}reference or "
+            f"{100 + percent} * ({apart}) <= {100 - percent} * ({one}size + {other}size + {other}slack))")
+
+
+def with_chances(members: DataFrame, sets: DataFrame, first: DataFrame, percent: int) -> DataFrame:
+    """``members`` with what ``could_link`` asks for, without those that can be linked with nothing in
+    their bucket. ``first`` has the first comparison of the nodes.
+
+    Copies that were edited in different places are all similar to their source, but need not be to
+    each other; there may be thousands in a bucket, and the bounds tell them apart without pairing them.
+    Buckets are summed up by rounded figures, whose number is bounded however many members there are;
+    rounding only ever raises the chances.
+    """
+    own = sets.join(members.select("node").distinct(), "node")
+    alone = (own.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("alone")))
+    known = first.selectExpr("a as node", "b as reference", "size_a + size_b - 2 * common as delta")
+    figures = own.select("node", F.size("shingles").alias("size")).join(alone, "node", "left").join(known, "node", "left").selectExpr(
+        "node", "size", "size - coalesce(alone, 0) as core", "coalesce(reference, node) as reference", "coalesce(delta, 0) as delta",
+        "greatest(0, coalesce(delta - alone, delta, 0)) as shared", "greatest(1, shiftleft(1, length(bin(size)) - 8)) as step")
+    members = checkpointed(members.join(figures, "node"))
+    profile = members.groupBy("bucket").agg(F.collect_set(F.struct(
+        "reference", *[F.expr(f"{c} div step * step").alias(c) for c in ("size", "delta")],
+        *[F.expr(f"({c} + step - 1) div step * step").alias(c) for c in ("core", "shared")],
+        (F.col("step") - 1).alias("slack"))).alias("profile"))
+    chance = F.expr(f"exists(profile, x -> {could_link('', 'x.', percent)})")
+    return members.drop("step").join(profile, "bucket").where(chance).drop("profile")
 
 
 def merge_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and component of all nodes linked through the buckets; members has bucket and node."""
-    smallest = members.groupBy("bucket").agg(F.min("node").alias("b"))
-    first = (members.join(smallest, "bucket").where("node > b").groupBy(F.col("node").alias("a")).agg(F.min("b").alias("b")))
-    links = checkpointed(linked(first, sets, percent))
+    first = checkpointed(compared(first_partners(members), sets))
+    links = linked(first, percent)
+    found = checkpointed(connected_components(links))
+    placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    left = checkpointed(across_components(with_chances(across_components(placed), sets, first, percent)))
     pivots = FIRST_PIVOTS
-    while True:
-        found = checkpointed(connected_components(links))
-        placed = members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-        mixed = (placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
-                 .where("low < high").select("bucket", "size"))
-        open_members = checkpointed(placed.join(mixed, "bucket"))
-        largest = open_members.agg(F.max("size")).first()[0]
-        if not largest:
-            return found
+    while largest := left.agg(F.max("members")).first()[0]:
         # A member is a pivot by its hash, so that each bucket has about as many as asked for.
-        chosen = (open_members.where((F.col("size") <= pivots) | (F.pmod(F.xxhash64("node"), F.col("size")) < pivots))
-                  .select("bucket", F.col("node").alias("pivot"), F.col("component").alias("pivot_component")))
-        pairs = (open_members.join(chosen, "bucket").where("component != pivot_component")
-                 .select(F.greatest("node", "pivot").alias("a"), F.least("node", "pivot").alias("b")).distinct())
-        links = checkpointed(links.union(linked(pairs, sets, percent)))
+        chosen = (left.where((F.col("members") <= pivots) | (F.pmod(F.xxhash64("node"), F.col("members")) < pivots))
+                  .select("bucket", *[F.col(c).alias(f"pivot_{c}") for c in left.columns if c not in ("bucket", "members")])
+                  .withColumn("pivot_slack", F.lit(0)))
+        pairs = (left.join(chosen, "bucket").where("component != pivot_component").where(could_link("", "pivot_", percent))
+                 .select(F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct())
+        links = checkpointed(links.union(linked(compared(pairs, sets), percent)))
+        found = checkpointed(connected_components(links))
         if pivots >= largest:
-            return connected_components(links)
+            break
+        left = checkpointed(across_components(left.drop("component").join(found, "node", "left")
+                                              .withColumn("component", F.coalesce("component", "node"))))
         pivots *= 16
+    return found
 
 
-def find_near_duplicates(documents: DataFrame, length: int = 4, percent: int = 80) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id and kept.
+def find_near_duplicates(documents: DataFrame, length: int = 4, percent: int = 80, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id, kept and the columns named in ``carry``.
 
     Documents are linked if the runs of ``length`` words that they share are ``percent`` or more of
     those that either has; component_id is the smallest doc_id reachable over links, and the document
     that bears it is kept. Texts without words are linked with nothing. Repeated rows share their
     component. A row without a doc_id has no component and is kept. Other columns are ignored.
     """
-    signed = checkpointed(signatures(documents, length))
+    signed = checkpointed(signatures(documents, length, carry))
     nodes = checkpointed(signed.where("doc_id is not null and set_id is not null").groupBy("set_id")
                          .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
@@ -159,5 +223,5 @@ def find_near_duplicates(documents: DataFrame, length: int = 4, percent: int = 8
     components = (nodes.select("set_id", "node").join(found, "node", "left")
                   .select("set_id", F.coalesce("component", "node").alias("component")))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return signed.select("doc_id", "n_shingles", "set_id").join(components, "set_id", "left").select(
-        "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))
+    return signed.drop("bands").join(components, "set_id", "left").select(
+        "doc_id", "n_shingles", own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"), *carry)

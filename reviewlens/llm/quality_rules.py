@@ -55,13 +55,13 @@ def once(value: Column, use: callable) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def measure_texts(documents: DataFrame) -> DataFrame:
-    """doc_id, lang, source and the counts that the rules are made of, one row per document."""
-    measured = (documents.select("doc_id", "lang", "source", F.coalesce("text", F.lit("")).alias("text"))
+def measure_texts(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, lang, source, ``carry`` and the counts that the rules are made of, one row per document."""
+    measured = (documents.select("doc_id", "lang", "source", *carry, F.coalesce("text", F.lit("")).alias("text"))
                 .withColumn("words", F.array_remove(F.split("text", f"[{SPACE}]+"), ""))
                 .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{SPACE}]"))))
     return measured.select(
-        "doc_id", "lang", "source", F.size("words").cast("long").alias("n_words"),
+        "doc_id", "lang", "source", *carry, F.size("words").cast("long").alias("n_words"),
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
@@ -95,8 +95,8 @@ def usual_ranges(rated: DataFrame) -> DataFrame:
                              *[c for m in names for c in limits(m)])
 
 
-def judge_documents(documents: DataFrame) -> DataFrame:
-    """One row per document: its counts, base_failed and kept.
+def judge_documents(documents: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: its counts, base_failed, kept, measures and the columns named in ``carry``.
 
     Texts of fewer than 50 words, or with more than half of their words in repeated runs, fail the
     base rules. The others set the usual ranges and are kept inside of those. A null text has no
@@ -104,7 +104,7 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     so repeated rows get the same verdict; other columns are ignored.
     """
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = checkpointed(measure_texts(documents)).withColumn("base_failed", failed)
+    measured = checkpointed(measure_texts(documents, carry)).withColumn("base_failed", failed)
     rated = measured.withColumns({
         "symbol_rate": F.try_divide(F.col("n_symbols"), F.col("word_chars")),
         "dup_line_rate": F.try_divide(F.col("n_dup_lines"), F.col("n_lines")),
@@ -117,4 +117,4 @@ def judge_documents(documents: DataFrame) -> DataFrame:
     same_group = F.col("lang").eqNullSafe(F.col("range_lang")) & F.col("source").eqNullSafe(F.col("range_source"))
     return rated.join(ranges, same_group, "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), *SPREADS)
+        (~F.col("base_failed") & F.coalesce(usual, F.lit(False))).alias("kept"), *SPREADS, *carry)
