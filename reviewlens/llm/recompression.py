@@ -23,10 +23,9 @@ ROUNDS = 4
 
 
 class Symbols(NamedTuple):
-    """Names, first word and length of each symbol, and the words ``low`` to ``high`` that decided on it."""
+    """Names and lengths of the symbols, and the words ``low`` to ``high`` that decided on it."""
 
     names: np.ndarray
-    start: np.ndarray
     length: np.ndarray
     low: np.ndarray
     high: np.ndarray
@@ -60,8 +59,8 @@ def compress(words: np.ndarray, first: np.ndarray, rounds: int = ROUNDS) -> Symb
         names[pairs] = mix(names[pairs] * np.uint64(0xA0761D6478BD642F) + names[pairs + 1])
         length[pairs] += length[pairs + 1]
         left = ~taken
-        names, text, start, length, low, high = (x[left] for x in (names, text, start, length, low, high))
-    return Symbols(names, start, length, low, high)
+        names, text, length, low, high = (x[left] for x in (names, text, length, low, high))
+    return Symbols(names, length, low, high)
 
 
 def window_starts(first: np.ndarray, window: int) -> np.ndarray:
@@ -70,8 +69,8 @@ def window_starts(first: np.ndarray, window: int) -> np.ndarray:
     return np.repeat(first[:-1] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
 
 
-def window_anchors(words: np.ndarray, symbols: Symbols, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Name and first word of the symbol that stands for each window: the longest of those that the
+def window_anchors(words: np.ndarray, symbols: Symbols, starts: np.ndarray, window: int) -> np.ndarray:
+    """Name of the symbol that stands for each window: the longest of those that the
     window decides on alone, then the one whose hash is largest. Equal windows have equal anchors. A
     window that holds no such symbol is its own anchor."""
     rank = (np.minimum(symbols.length, 255).astype(np.uint64) << np.uint64(56)) | (mix(symbols.names) >> np.uint64(8))
@@ -79,14 +78,13 @@ def window_anchors(words: np.ndarray, symbols: Symbols, starts: np.ndarray, wind
     a = np.searchsorted(symbols.low, starts)
     b = np.searchsorted(symbols.high, starts + window, "right")
     own = run_hashes(words, window)
-    names, places = own[starts] if len(starts) else own[:0], starts.copy()
+    names = own[starts] if len(starts) else own[:0]
     best = np.arange(len(rank))  # the best of the next ``width`` symbols
     width = 1
     while (of_width := np.flatnonzero((b - a >= width) & (b - a < 2 * width))).size or (b - a >= 2 * width).any():
         one, other = best[a[of_width]], best[b[of_width] - width]
-        chosen = np.where(rank[other] > rank[one], other, one)
-        names[of_width], places[of_width] = symbols.names[chosen], symbols.start[chosen]
+        names[of_width] = symbols.names[np.where(rank[other] > rank[one], other, one)]
         later = best[np.minimum(np.arange(len(best)) + width, len(best) - 1)]
         best = np.where(rank[later] > rank[best], later, best)
         width *= 2
-    return names, places
+    return names

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import checkpointed, map_batches, small_batches
+from reviewlens.llm.common import map_batches, small_batches, stored
 from reviewlens.llm.recompression import compress, window_anchors, window_starts
 from reviewlens.llm.word_hashes import Words, run_hashes, split_words
 
@@ -42,43 +42,48 @@ def _batch(source: pa.RecordBatch, rows: np.ndarray, **columns: np.ndarray) -> p
     return pa.RecordBatch.from_arrays([*keys, *map(pa.array, columns.values())], [*KEY, *columns])
 
 
+def first_in_text(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Positions of the first occurrence of every hash in its text, in order."""
+    order = np.lexsort((np.arange(len(hashes)), hashes, rows))
+    repeated = (rows[order][1:] == rows[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])
+    return np.sort(order[np.append(True, ~repeated)]) if len(order) else order
+
+
 def anchors(documents: DataFrame, window: int) -> DataFrame:
-    """id, version, place and name of all symbols that stand for a window."""
+    """id, version and name of all symbols that stand for a window, each once for a document."""
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = split_words(batch["text"])
             starts = window_starts(words.first, window)
-            names, places = window_anchors(words.hashes, compress(words.hashes, words.first), starts, window)
-            distinct = np.ones(len(starts), bool)  # neighbouring windows often share their anchor
-            distinct[1:] = (names[1:] != names[:-1]) | (places[1:] != places[:-1])
-            names, places = names[distinct], places[distinct]
-            rows = np.searchsorted(words.first, places, "right") - 1
-            yield _batch(batch, rows, place=(places - words.first[rows]).astype(np.int32), name=names.view(np.int64))
+            names = window_anchors(words.hashes, compress(words.hashes, words.first), starts, window)
+            changed = np.ones(len(starts), bool)  # neighbouring windows often share their anchor
+            changed[1:] = (names[1:] != names[:-1]) | (starts[1:] != starts[:-1] + 1)
+            rows = np.searchsorted(words.first, starts[changed], "right") - 1
+            once = first_in_text(rows, names[changed])
+            yield _batch(batch, rows[once], name=names[changed][once].view(np.int64))
 
-    return map_batches(documents, named, "id long, version int, place int, name long")
+    return map_batches(documents, named, "id long, version int, name long")
 
 
 def shared_windows(documents: DataFrame, shared: DataFrame, window: int) -> DataFrame:
-    """id, version, start and hash of the windows whose anchor is at one of the ``places`` of their
-    document in ``shared``, each distinct window of a document once."""
+    """id, version and hash of the windows whose anchor is among the ``names`` of their document in
+    ``shared``, each once for a document."""
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             words = split_words(batch["text"])
             starts = window_starts(words.first, window)
-            _, places = window_anchors(words.hashes, compress(words.hashes, words.first), starts, window)
-            wanted = np.zeros(len(words.hashes) + 1, bool)
-            for first, own in zip(words.first, batch["places"]):
-                wanted[first + own.values.to_numpy()] = True
-            starts = starts[wanted[places]]
+            names = window_anchors(words.hashes, compress(words.hashes, words.first), starts, window)
+            bounds = np.searchsorted(starts, words.first)
+            wanted = [np.isin(names[a:b], own.values.to_numpy().view(np.uint64))
+                      for a, b, own in zip(bounds[:-1], bounds[1:], batch["names"])]
+            starts = starts[np.concatenate(wanted)]
             rows = np.searchsorted(words.first, starts, "right") - 1
             hashes = run_hashes(words.hashes, window)[starts] if len(starts) else np.empty(0, np.uint64)
-            order = np.lexsort((starts, hashes, rows))
-            repeated = (rows[order][1:] == rows[order][:-1]) & (hashes[order][1:] == hashes[order][:-1])
-            once = np.sort(order[np.append(True, ~repeated)]) if len(order) else order
-            yield _batch(batch, rows[once], start=(starts - words.first[rows])[once].astype(np.int32), window=hashes[once].view(np.int64))
+            once = first_in_text(rows, hashes)
+            yield _batch(batch, rows[once], window=hashes[once].view(np.int64))
 
-    return map_batches(documents.join(shared, KEY).select(*KEY, "text", "places"), hashed,
-                       "id long, version int, start int, window long")
+    return map_batches(documents.join(shared, KEY).select(*KEY, "text", "names"), hashed,
+                       "id long, version int, window long")
 
 
 def whole_copies(documents: DataFrame, window: int) -> DataFrame:
@@ -90,54 +95,59 @@ def whole_copies(documents: DataFrame, window: int) -> DataFrame:
             whole = [hashlib.blake2b(words.hashes[words.first[i]:words.first[i + 1]], digest_size=16).digest() for i in long]
             yield pa.RecordBatch.from_arrays([*(batch[k].take(pa.array(long)) for k in KEY), pa.array(whole, pa.binary())], [*KEY, "whole"])
 
-    wholes = checkpointed(map_batches(documents, summed, "id long, version int, whole binary"))
+    wholes = stored(map_batches(documents, summed, "id long, version int, whole binary"))
     first = wholes.groupBy("whole").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
     return wholes.join(first, "whole").where("id > first").select(*KEY).distinct()
 
 
+def in_several(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose value in ``column`` occurs in more rows than one, with the smallest id that has it."""
+    several = rows.groupBy(column).agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1").select(column, "first")
+    return rows.join(several, column)
+
+
 def find_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
-    """id, version and ``starts``: the windows of a document that occur in an earlier one. All of a
-    document is repeated where ``starts`` is null. Takes rows with id, version and text."""
-    copies = checkpointed(whole_copies(documents, window))
-    own = anchors(documents, window)
-    shared = own.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    places = checkpointed(own.join(shared, "name").groupBy(*KEY).agg(F.collect_set("place").alias("places"))
-                          .join(copies, KEY, "left_anti"))
-    windows = shared_windows(documents, places, window)
-    first = windows.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").select("window", "first")
-    later = windows.join(first, "window").where("id > first").groupBy(*KEY).agg(F.collect_list("start").alias("starts"))
-    return later.unionByName(copies.withColumn("starts", F.lit(None).cast("array<int>")))
-
-
-def kept_words(words: Words, row: int, starts: np.ndarray | None, window: int) -> np.ndarray:
+    """id, version and ``windows``: hashes of the windows that a document has from an earlier one. All
+    of a document is repeated where ``windows`` is null. Takes rows with id, version and text."""
+    copies = stored(whole_copies(documents, window))
+    shared = stored(in_several(stored(anchors(documents, window)), "name").groupBy(*KEY).agg(F.collect_list("name").alias("names"))
+                    .join(copies, KEY, "left_anti"))
+    later = in_several(stored(shared_windows(documents, shared, window)), "window").where("id > first")
+    return stored(later.groupBy(*KEY).agg(F.collect_list("window").alias("windows"))
+                  .unionByName(copies.withColumn("windows", F.lit(None).cast("array<long>"))))
+
+
+def kept_words(words: Words, row: int, known: np.ndarray | None, window: int) -> np.ndarray:
     """Which words of a text stay, given the windows that occur in earlier texts (None: all)."""
     first, end = words.first[row], words.first[row + 1]
-    if starts is None:
+    if known is None:
         return np.zeros(end - first, bool)
     hashes = run_hashes(words.hashes[first:end], window)
     _, earliest = np.unique(hashes, return_index=True)
     repeated = np.ones(len(hashes), bool)
     repeated[earliest] = False
-    repeated[starts] = True
+    if len(known):
+        repeated |= np.isin(hashes, known.view(np.uint64))
     change = np.zeros(end - first + 1, np.int64)
     at = np.flatnonzero(repeated)
-    np.add.at(change, at, 1)
-    np.add.at(change, at + window, -1)
+    change[at] += 1
+    change[at + window] -= 1
     return np.cumsum(change[:-1]) == 0
 
 
 def with_repeats(documents: DataFrame, window: int) -> DataFrame:
-    """``documents`` (id, version, text and more) with ``starts`` and ``whole_copy`` beside them."""
+    """``documents`` (id, version, text and more) with ``windows`` and ``whole_copy`` beside them."""
     repeats = find_repeats(documents.select(*KEY, "text"), window)
-    found = repeats.select(*KEY, F.coalesce("starts", F.array().cast("array<int>")).alias("starts"), F.col("starts").isNull().alias("whole_copy"))
+    found = repeats.select(*KEY, F.coalesce("windows", F.array().cast("array<long>")).alias("windows"), F.col("windows").isNull().alias("whole_copy"))
     return documents.join(found, KEY, "left")
 
 
 def kept_of_batch(batch: pa.RecordBatch, window: int) -> tuple[Words, list[np.ndarray]]:
     words = split_words(batch["text"])
-    starts = [None if whole else np.array(own or [], np.int64)
-              for own, whole in zip(batch["starts"].to_pylist(), batch["whole_copy"].to_pylist())]
-    return words, [kept_words(words, i, own, window) for i, own in enumerate(starts)]
+    none = np.empty(0, np.int64)
+    known = [None if whole else own.values.to_numpy() if own.is_valid else none
+             for own, whole in zip(batch["windows"], batch["whole_copy"].to_pylist())]
+    return words, [kept_words(words, i, own, window) for i, own in enumerate(known)]
 
 
 def repeat_digests(documents: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -162,7 +172,7 @@ def repeat_digests(documents: DataFrame, window: int = WINDOW) -> DataFrame:
                  pa.array([int(len(k) - k.sum()) for k in kept], pa.int64()), pa.array(shas, pa.string())],
                 ["id", "n_words", "n_removed", "kept_sha256"])
 
-    out = map_batches(with_repeats(keyed(documents), window).select("id", "text", "starts", "whole_copy"), digests,
+    out = map_batches(with_repeats(keyed(documents), window).select("id", "text", "windows", "whole_copy"), digests,
                       "id long, n_words long, n_removed long, kept_sha256 string")
     return out.select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), "n_words", "n_removed", "kept_sha256")
 
@@ -191,6 +201,6 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
 
     rows = keyed(documents, F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
     schema = f"row {rows.schema['row'].dataType.simpleString()}, text string"
-    out = map_batches(with_repeats(rows, window).select("row", "text", "starts", "whole_copy"), cut, schema)
+    out = map_batches(with_repeats(rows, window).select("row", "text", "windows", "whole_copy"), cut, schema)
     text: Column = F.when(F.col("row.text").isNotNull(), F.col("text"))
     return out.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])

@@ -57,8 +57,8 @@ def test_equal_windows_have_equal_anchors():
             words = recompression.mix(np.concatenate([before, inner, after]) + np.uint64(1))
             first = np.array([0, len(words)])
             starts = recompression.window_starts(first, 20)
-            names, places = recompression.window_anchors(words, recompression.compress(words, first), starts, 20)
-            anchors.add((names[len(before)], places[len(before)] - len(before)))
+            names = recompression.window_anchors(words, recompression.compress(words, first), starts, 20)
+            anchors.add(names[len(before)])
         assert len(anchors) == 1
 
 
