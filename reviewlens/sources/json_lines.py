@@ -8,7 +8,6 @@ from pyspark.sql import types as T
 
 from reviewlens import schemas
 
-CORRUPT = "_corrupt_record"
 BOM = "﻿"
 
 
@@ -17,29 +16,38 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType = schemas.REV
     return spark.read.schema(schema).json(path)
 
 
-def _all_text(schema: T.StructType) -> T.StructType:
-    return T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]
-                        + [T.StructField(CORRUPT, T.StringType())])
+OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+# Text that an unquoted JSON value can turn into when it is read as a string.
+NOT_QUOTED = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|NaN|[+-]?Infinity|[\[{](?s:.*))$"
 
 
-def parse_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """(is_object, record) for a JSON text.
+def parse_whole(text: Column, kind: T.DataType) -> Column:
+    """``text`` as one JSON value of ``kind``; null if it is broken or anything else stands beside it.
 
-    ``record`` is the typed parse, where a field of a non-fitting JSON type
-    becomes null. Its corrupt-record field is set both for broken JSON and for
-    such type mismatches, so only those rows get a second, all-text parse
-    (which accepts any value type) to tell a well-formed object from broken
-    input; clean rows are parsed once.
+    The parser stops after the first value, so the text is put into an array before a null: only a
+    single value then gives exactly two elements.
     """
-    opts = {"columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
-    typed_schema = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType())])
-    record = F.from_json(text, typed_schema, opts)
-    loose = F.from_json(text, _all_text(schema), opts)
-    loose_ok = loose.isNotNull() & loose[CORRUPT].isNull()
-    is_object = (F.when(record.isNull(), F.lit(False))
-                  .when(record[CORRUPT].isNull(), F.lit(True))
-                  .otherwise(loose_ok))
-    return is_object, record
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(kind), OPTIONS)
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+
+
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """The JSON object in ``text`` as a record of ``schema``; null if the text isn't one JSON object.
+
+    A field of a type that doesn't fit is null. That holds for text fields, too: a value that may have
+    stood without quotes is looked up again with its JSON type.
+    """
+    record = parse_whole(text, schema)
+
+    def field(f: T.StructField) -> Column:
+        value = record[f.name]
+        if not isinstance(f.dataType, T.StringType):
+            return value.alias(f.name)
+        typed = F.from_json(text, T.StructType([T.StructField(f.name, T.VariantType())]), OPTIONS)[f.name]
+        quoted = F.schema_of_variant(typed) == "STRING"
+        return F.when(~value.rlike(NOT_QUOTED) | quoted, value).alias(f.name)
+
+    return F.when(F.startswith(F.ltrim(text), F.lit("{")) & record.isNotNull(), F.struct(*map(field, schema.fields)))
 
 
 def clean_line(line: Column) -> Column:
@@ -51,9 +59,8 @@ def classify_lines(lines: DataFrame, line_col: str = "line",
                    schema: T.StructType = schemas.REVIEW) -> DataFrame:
     """Adds ``kind`` ('good', 'blank', 'malformed') and the typed ``record`` to raw lines."""
     text = clean_line(F.col(line_col))
-    is_object, record = parse_object(text, schema)
-    kind = F.when(text == "", "blank").when(is_object, "good").otherwise("malformed")
-    return lines.withColumn("kind", kind).withColumn("record", F.when(kind == "good", record))
+    parsed = lines.withColumn("record", parse_object(text, schema))
+    return parsed.withColumn("kind", F.when(F.col("record").isNotNull(), "good").when(text == "", "blank").otherwise("malformed"))
 
 
 def tolerant_json_scan(lines: DataFrame, schema: T.StructType = schemas.REVIEW) -> DataFrame:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens import schemas
-from reviewlens.sources.json_lines import parse_object
+from reviewlens.sources.json_lines import parse_object, parse_whole
 
 
 def json_documents(text: Column) -> Column:
     """Array of (position, text) for the JSON objects in a payload.
 
     A JSON array gives its object elements with their index; a JSON object
-    gives itself at position 0; anything else (malformed, truncated, a bare
-    string or number, ``[]``, empty) gives an empty array.
+    gives itself at position 0; anything else (malformed, truncated, text beside the
+    value, a bare string or number, ``[]``, empty) gives an empty array.
     """
     body = F.trim(F.coalesce(text, F.lit("")))
-    elements = F.from_json(body, T.ArrayType(T.StringType()))
+    elements = parse_whole(body, T.ArrayType(T.StringType()))
     indexed = F.transform(F.coalesce(elements, F.array().cast("array<string>")),
                           lambda e, i: F.struct(i.alias("position"), e.alias("doc")))
     from_array = F.filter(indexed, lambda d: F.startswith(F.ltrim(d["doc"]), F.lit("{")))
@@ -31,9 +31,8 @@ def json_documents(text: Column) -> Column:
 def explode_documents(df: DataFrame, text: Column, schema: T.StructType, keep: list[str]) -> DataFrame:
     """One row per JSON object of ``text`` with ``position`` and the typed fields of ``schema``."""
     docs = df.select(*keep, F.explode(json_documents(text)).alias("d"))
-    is_object, record = parse_object(F.col("d.doc"), schema)
-    return (docs.where(is_object)
-                .select(*keep, F.col("d.position").alias("position"), record.alias("r"))
+    return (docs.select(*keep, F.col("d.position").alias("position"), parse_object(F.col("d.doc"), schema).alias("r"))
+                .where(F.col("r").isNotNull())
                 .select(*keep, "position", *[F.col("r")[f.name].alias(f.name) for f in schema.fields]))
 
 
@@ -42,7 +41,7 @@ def decode_records(messages: DataFrame, topic: str = "review", schema: T.StructT
     schema = schema or schemas.TOPIC_SCHEMAS[topic]
     msgs = (messages.where(F.col("topic") == topic)
             .select("partition", "offset", F.col("timestamp").alias("arrival"),
-                    F.decode(F.col("value"), "UTF-8").alias("payload")))
+                    F.try_validate_utf8(F.col("value").cast("string")).alias("payload")))
     rows = explode_documents(msgs, F.col("payload"), schema, ["partition", "offset", "arrival"])
     return rows.select("partition", "offset", "position", "arrival", *[f.name for f in schema.fields])
 
