@@ -7,6 +7,8 @@ Parameters default to the values the service reports with.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, report, text_mining
@@ -314,15 +316,16 @@ def clean_and_conform_export(spark: SparkSession, folder: str) -> DataFrame:
 def export_search_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Upserts the monthly, category and top-selling documents into the offline index folder
     under the shared folder and returns the index contents (newest document per id)."""
-    root = work_path(spark, "search_index", dataset_tag(folder)).replace("file:", "")
-    stamp = search.export_stamp()
-    reviews, businesses = T.reviews(spark, folder), T.businesses(spark, folder)
-    report.export_search_documents(reviews, businesses, lambda: search.FolderTransport(root, stamp))
-    parts = [search.read_folder_index(spark, root, index) for index in report.search_documents(reviews, businesses)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sink = search.FolderIndex(spark, work_path(spark, "search_index", dataset_tag(folder)))
+    results = report.search_results(T.reviews(spark, folder), T.businesses(spark, folder))
+    report.export_results(results, sink)
+    return functools.reduce(DataFrame.unionByName, [sink.read(index) for index in results])
+
+
+def refresh_search_index(spark: SparkSession, folder: str, before: str = "2024-09-30", after: str = AS_OF) -> DataFrame:
+    """Fills the offline indexes as of one day, replaces them by a newer export and reports what changed."""
+    sink = search.FolderIndex(spark, work_path(spark, "refreshed_index", dataset_tag(folder)))
+    return report.refresh_search_index(T.reviews(spark, folder), T.businesses(spark, folder), sink, before, after)
 
 
 def bulk_index_lines(spark: SparkSession, folder: str) -> DataFrame:

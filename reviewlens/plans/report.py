@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewlens.functions.columns import review_time
 from reviewlens.operators.prepare import materialize_distinct_reviews
 from reviewlens.plans import advanced, core, quality
 from reviewlens.sinks import files, search
@@ -69,32 +70,61 @@ def clean_and_conform_export(export: DataFrame, csv_path: str) -> tuple[DataFram
     return back, before.unionByName(after)
 
 
-def search_documents(reviews: DataFrame, businesses: DataFrame) -> dict[str, DataFrame]:
-    """Documents of the monthly, category and top-selling results, keyed by stable ids."""
+def search_results(reviews: DataFrame, businesses: DataFrame) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """By index: the monthly, category and top-selling results and their documents with stable ids."""
+    monthly, categories = core.monthly_activity(reviews), core.top_categories(businesses, reviews)
+    selling = core.top_selling(reviews, businesses)
     return {
-        "reviews_monthly": search.monthly_documents(core.monthly_activity(reviews)),
-        "reviews_categories": search.keyed_documents(core.top_categories(businesses, reviews),
-                                                     "reviews_categories", "category"),
-        "reviews_top_selling": search.keyed_documents(core.top_selling(reviews, businesses),
-                                                      "reviews_top_selling", "business_id"),
+        "reviews_monthly": (monthly, search.monthly_documents(monthly)),
+        "reviews_categories": (categories, search.keyed_documents(categories, "reviews_categories", "category")),
+        "reviews_top_selling": (selling, search.keyed_documents(selling, "reviews_top_selling", "business_id")),
     }
 
 
-def export_search_documents(reviews: DataFrame, businesses: DataFrame, transport_factory,
-                            chunk_docs: int = 500) -> dict[str, int]:
-    """Create each index with a typed mapping and upsert its documents; returns documents per index."""
+def export_results(results: dict[str, tuple[DataFrame, DataFrame]], sink, overwrite: bool = False) -> dict[str, int]:
+    """Creates each index with a mapping from its result's columns and upserts the documents, or with
+    ``overwrite`` replaces what the index holds; returns the documents sent per index."""
     sent = {}
-    for index, docs in search_documents(reviews, businesses).items():
-        transport_factory().create_index(index, search.mapping_for(docs.schema))
-        sent[index] = search.send_bulk(search.bulk_lines(docs), index, transport_factory, chunk_docs)
+    for index, (result, docs) in results.items():
+        sink.create(index, search.mapping_for(result.schema, ["date_string"] if index.endswith("monthly") else []), overwrite)
+        sent[index] = sink.send(search.bulk_lines(docs)).get(index, 0)
     return sent
 
 
+def results_as_of(reviews: DataFrame, businesses: DataFrame, day: str) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """By index: top sellers, categories and store statistics from the reviews up to ``day``, and their documents."""
+    known = reviews.where(F.to_date(review_time("date")) <= F.lit(day).cast("date"))
+    results = {"reviews_top_selling": (core.top_selling(known, businesses, day), "business_id"),
+               "reviews_categories": (core.top_categories(businesses, known), "category"),
+               "store_stats": (core.store_stats(businesses, known), "business_id")}
+    return {index: (result, result.select(F.lit(index).alias("index"), F.col(key).alias("doc_id"),
+                                          F.to_json(F.struct(*result.columns)).alias("doc")))
+            for index, (result, key) in results.items()}
+
+
+def refresh_search_index(reviews: DataFrame, businesses: DataFrame, sink, before: str, after: str) -> DataFrame:
+    """Replaces the export as of the day ``before`` by that of ``after`` and reports each document's change."""
+    changes = None
+    states = []
+    for day in (before, after):
+        results = results_as_of(reviews, businesses, day)
+        export_results(results, sink, overwrite=True)
+        states.append({index: sink.read(index) for index in results})
+    for index, new in states[1].items():
+        old = states[0][index].select("index", "doc_id", F.col("doc").alias("old"))
+        both = old.join(new, ["index", "doc_id"], "full_outer")
+        change = (F.when(F.col("old").isNull(), "added").when(F.col("doc").isNull(), "removed")
+                   .when(F.col("old") == F.col("doc"), "unchanged").otherwise("changed"))
+        both = both.select("index", "doc_id", change.alias("change"), "doc")
+        changes = both if changes is None else changes.unionByName(both)
+    return changes
+
+
 def bulk_index_lines(businesses: DataFrame, reviews: DataFrame, index: str = "store_stats") -> DataFrame:
     stats = core.store_stats(businesses, reviews)
     docs = stats.select(F.lit(index).alias("index"), F.col("business_id").alias("doc_id"),
                         F.to_json(F.struct(*stats.columns)).alias("doc"))
-    return search.bulk_lines(docs)
+    return search.bulk_lines(docs).drop("index")
 
 
 def reviews_from_export(typed_export: DataFrame) -> DataFrame:
@@ -112,7 +142,7 @@ CSV_ANALYSES = ("top_selling", "diverse_stores", "best_rated", "most_positive",
 
 
 def csv_report_to_index(export: DataFrame, businesses: DataFrame, reviewers: DataFrame | None,
-                        transport_factory, chunk_docs: int = 500) -> DataFrame:
+                        sink) -> DataFrame:
     """Cast and validate exported tables, run seven analyses and publish each to its index."""
     reviews = reviews_from_export(export_csv.typed_csv_scan(export))
     quality.require_valid(quality.validate_tables(businesses, reviews, reviewers))
@@ -133,13 +163,12 @@ def csv_report_to_index(export: DataFrame, businesses: DataFrame, reviewers: Dat
             docs = search.monthly_documents(result, index)
         else:
             docs = search.keyed_documents(result, index, ids.get(name, "business_id"))
-        transport_factory().create_index(index, search.mapping_for(result.schema))
-        rows.append((index, search.send_bulk(search.bulk_lines(docs), index, transport_factory, chunk_docs)))
+        rows += export_results({index: (result, docs)}, sink).items()
     return export.sparkSession.createDataFrame(rows, "index string, documents long")
 
 
 def csv_report_job(spark: SparkSession, export_path: str, businesses_path: str, reviewers_path: str | None,
-                   index_root: str, chunk_docs: int = 500) -> DataFrame:
+                   index_root: str) -> DataFrame:
     """Whole CSV job: read the exported header-CSV tables under fixed schemas, then
     :func:`csv_report_to_index` into the offline index folder ``index_root``."""
     from reviewlens import schemas
@@ -147,6 +176,4 @@ def csv_report_job(spark: SparkSession, export_path: str, businesses_path: str,
     export = export_csv.read_csv_table(spark, export_path, schemas.REVIEW_EXPORT)
     businesses = export_csv.read_csv_table(spark, businesses_path, schemas.BUSINESS)
     reviewers = export_csv.read_csv_table(spark, reviewers_path, schemas.USER) if reviewers_path else None
-    stamp = search.export_stamp()
-    return csv_report_to_index(export, businesses, reviewers, lambda: search.FolderTransport(index_root, stamp),
-                               chunk_docs)
+    return csv_report_to_index(export, businesses, reviewers, search.FolderIndex(spark, index_root))

@@ -1,24 +1,22 @@
 """Search-index documents: stable ids, typed mappings and bounded bulk requests.
 
 Documents carry a deterministic id, so sending the same result again
-replaces documents instead of adding copies. Requests are built per
-partition on the executors and handed to a transport in bounded chunks; the
-transport (HTTP to a cluster, or a folder when offline) is injected.
+replaces documents instead of adding copies. An index is a cluster's, which gets requests in bounded
+chunks from the executors, or a shared folder, which Spark writes.
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
-import os
 import time
-import uuid
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewlens.session import path_exists
+
 
 class BulkRejected(RuntimeError):
     """Raised when the index rejects any item of a bulk request."""
@@ -48,16 +46,16 @@ def keyed_documents(df: DataFrame, index: str, key: str) -> DataFrame:
     return documents(df, index, F.col(key), extra)
 
 
-def bulk_lines(docs: DataFrame, keep_index: bool = False) -> DataFrame:
-    """(doc_id, action_line, source_line): one action line and one document line per row."""
+def bulk_lines(docs: DataFrame) -> DataFrame:
+    """(doc_id, action_line, source_line, index): one action line and one document line per row."""
     action = F.to_json(F.struct(F.struct(F.col("index").alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
-    extra = ["index"] if keep_index else []
-    return docs.select("doc_id", action.alias("action_line"), F.col("doc").alias("source_line"), *extra)
+    return docs.select("doc_id", action.alias("action_line"), F.col("doc").alias("source_line"), "index")
 
 
-def mapping_for(schema: T.StructType, text_fields: Iterable[str] = ("text", "categories", "name")) -> dict:
-    """A typed index mapping derived from a result schema (keyword, text, numeric, date, geo point)."""
-    props: dict[str, dict] = {}
+def mapping_for(schema: T.StructType, more: Iterable[str] = (), text_fields: Iterable[str] = ("text", "categories", "name")) -> dict:
+    """A typed index mapping derived from a result schema (keyword, text, numeric, date, geo point);
+    ``more`` names keyword fields that the documents have beside the result's columns."""
+    props: dict[str, dict] = {name: {"type": "keyword"} for name in more}
     names = {f.name for f in schema.fields}
     for f in schema.fields:
         t = f.dataType
@@ -77,43 +75,52 @@ def mapping_for(schema: T.StructType, text_fields: Iterable[str] = ("text", "cat
     return {"mappings": {"properties": props}}
 
 
-class FolderTransport:
-    """Offline index: each bulk chunk lands as one NDJSON file under ``root/<index>``.
+class FolderIndex:
+    """Offline search index: a folder on any file system that Spark can write to.
 
-    File names are derived from the chunk's content and the export's stamp, so
-    a retried task rewrites the same file rather than adding a copy; reading
-    keeps the newest document per id.
+    Each export is one folder of documents, written by Spark's committer, so a lost task leaves no
+    partial chunk and a repeated export replaces itself. Readers see the newest document of each id.
     """
 
-    def __init__(self, root: str, stamp: str):
-        self.root, self.stamp = root, stamp
+    SCHEMA = "doc_id string, action_line string, source_line string, export string, index string"
 
-    def create_index(self, index: str, mapping: dict) -> None:
-        os.makedirs(os.path.join(self.root, index), exist_ok=True)
-        with open(os.path.join(self.root, index, "_mapping.json"), "w", encoding="utf-8") as fh:
-            json.dump(mapping, fh, sort_keys=True)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
 
-    def send(self, index: str, payload: str) -> dict:
-        digest = hashlib.sha1(payload.encode("utf-8")).hexdigest()[:16]
-        folder = os.path.join(self.root, index)
-        os.makedirs(folder, exist_ok=True)
-        path = os.path.join(folder, f"{self.stamp}-{digest}.ndjson")
-        # Write under a temporary name and rename: a task lost mid-write leaves no partial chunk
-        # that readers could see (temporary names do not match the *.ndjson pattern).
-        tmp = os.path.join(folder, f".{self.stamp}-{digest}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(payload)
-        os.replace(tmp, path)
-        n = payload.count("\n") // 2
-        return {"errors": False, "items": [{"index": {"status": 200}}] * n}
-
-
-def send_bulk(lines: DataFrame, index: str | None, transport_factory: Callable[[], object],
-              chunk_docs: int = 500) -> int:
-    """Send (action_line, source_line) rows in chunks of ``chunk_docs`` per partition.
-
-    With ``index=None`` each row goes to the index named in its ``index``
-    column (chunks are kept per index). Empty partitions send nothing; any
+    def _settings(self, index: str) -> dict:
+        path = f"{self.root}/settings/{index}"
+        return json.loads(self.spark.read.text(path).first().value) if path_exists(self.spark, path) else {"since": ""}
+
+    def create(self, index: str, mapping: dict, overwrite: bool = False) -> None:
+        """Sets the mapping; with ``overwrite`` documents of earlier exports no longer count."""
+        since = export_stamp() if overwrite else self._settings(index)["since"]
+        settings = json.dumps({"since": since, **mapping}, sort_keys=True)
+        self.spark.createDataFrame([(settings,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.root}/settings/{index}")
+
+    def mapping(self, index: str) -> dict:
+        return self._settings(index)["mappings"]
+
+    def send(self, lines: DataFrame, export: str | None = None) -> dict[str, int]:
+        """Adds ``lines`` (with their index) as one export; returns the documents written per index."""
+        export = export or export_stamp()
+        lines.select("doc_id", "action_line", "source_line", "index").write.mode("overwrite").partitionBy("index").parquet(
+            f"{self.root}/documents/export={export}")
+        written = self._documents().where(F.col("export") == export).groupBy("index").count()
+        return {row["index"]: row["count"] for row in written.collect()}
+
+    def _documents(self) -> DataFrame:
+        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/documents")
+
+    def read(self, index: str) -> DataFrame:
+        """(index, doc_id, doc) of the documents that the index holds now."""
+        current = self._documents().where((F.col("index") == index) & (F.col("export") >= self._settings(index)["since"]))
+        return current.groupBy("index", "doc_id").agg(F.max_by("source_line", "export").alias("doc"))
+
+
+def send_bulk(lines: DataFrame, transport_factory: Callable[[], object], chunk_docs: int = 500) -> int:
+    """Send (index, action_line, source_line) rows in chunks of ``chunk_docs`` per partition and index.
+
+    Empty partitions send nothing; any
     rejected item raises ``BulkRejected`` and fails the task (Spark retries
     it; ids make the retry harmless). Returns the number of documents sent.
     """
@@ -136,7 +143,7 @@ def send_bulk(lines: DataFrame, index: str | None, transport_factory: Callable[[
             chunk.clear()
 
         for row in rows:
-            target = index if index is not None else row["index"]
+            target = row["index"]
             chunk = chunks.setdefault(target, [])
             chunk.extend([row.action_line + "\n", row.source_line + "\n"])
             if len(chunk) >= 2 * chunk_docs:
@@ -144,27 +151,13 @@ def send_bulk(lines: DataFrame, index: str | None, transport_factory: Callable[[
         for target in list(chunks):
             flush(target)
 
-    cols = ["action_line", "source_line"] + (["index"] if index is None else [])
-    lines.select(*cols).foreachPartition(ship)
+    lines.select("index", "action_line", "source_line").foreachPartition(ship)
     return sent.value
 
 
-def read_folder_index(spark, root: str, index: str) -> DataFrame:
-    """(index, doc_id, doc) of an offline index folder, newest document per id."""
-    raw = spark.read.text(os.path.join(root, index, "*.ndjson")).select(
-        F.col("_metadata.file_name").alias("f"), F.col("value").alias("line"),
-        F.monotonically_increasing_id().alias("seq"))
-    parsed = raw.select("f", "seq", F.get_json_object("line", "$.index._id").alias("action_id"), "line")
-    ordered = parsed.withColumn("n", F.row_number().over(Window.partitionBy("f").orderBy("seq")))
-    actions = ordered.where(F.col("action_id").isNotNull()).select("f", "n", "action_id")
-    sources = ordered.select("f", (F.col("n") - 1).alias("n"), F.col("line").alias("doc"))
-    pairs = actions.join(sources, ["f", "n"])
-    newest = pairs.groupBy("action_id").agg(F.max_by("doc", "f").alias("doc"))
-    return newest.select(F.lit(index).alias("index"), F.col("action_id").alias("doc_id"), "doc")
-
-
 def export_stamp() -> str:
-    return f"{int(time.time() * 1000):015d}"
+    """Names exports in the order they are made."""
+    return f"{time.time_ns():020d}"
 
 
 class HttpBulkTransport:
@@ -182,18 +175,50 @@ class HttpBulkTransport:
             return json.loads(resp.read().decode("utf-8"))
 
     def create_index(self, index: str, mapping: dict) -> None:
+        """Creates the index; one that exists stays as it is, any other refusal is raised."""
         import urllib.error
 
         try:
             self._request("PUT", f"/{index}", json.dumps(mapping))
         except urllib.error.HTTPError as err:
-            if err.code != 400:
+            if err.code != 400 or b"resource_already_exists" not in err.read():
+                raise
+
+    def delete_index(self, index: str) -> None:
+        import urllib.error
+
+        try:
+            self._request("DELETE", f"/{index}", "")
+        except urllib.error.HTTPError as err:
+            if err.code != 404:
                 raise
 
     def send(self, index: str, payload: str) -> dict:
         return self._request("POST", f"/{index}/_bulk", payload)
 
 
+class ClusterIndex:
+    """The indexes of a search cluster, reached through a bulk transport on the executors.
+
+    An overwritten index is deleted and created anew; to spare readers the gap, fill another index
+    and move an alias.
+    """
+
+    def __init__(self, transport_factory: Callable[[], object], chunk_docs: int = 500):
+        self.transport_factory, self.chunk_docs = transport_factory, chunk_docs
+
+    def create(self, index: str, mapping: dict, overwrite: bool = False) -> None:
+        transport = self.transport_factory()
+        if overwrite:
+            transport.delete_index(index)
+        transport.create_index(index, mapping)
+
+    def send(self, lines: DataFrame, export: str | None = None) -> dict[str, int]:
+        counts = {row["index"]: row["count"] for row in lines.groupBy("index").count().collect()}
+        send_bulk(lines, self.transport_factory, self.chunk_docs)
+        return counts
+
+
 def connector_upsert(df: DataFrame, index: str, id_col: str, options: dict[str, str] | None = None,
                      fmt: str = "org.elasticsearch.spark.sql") -> None:
     """Upsert through a search connector's data source when its jar is on the classpath

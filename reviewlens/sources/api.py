@@ -40,13 +40,13 @@ def skipped_payloads(payloads: DataFrame) -> DataFrame:
                     .groupBy("reason").agg(F.count(F.lit(1)).alias("responses")))
 
 
-def route_to_daily_indexes(docs: DataFrame, transport_factory, chunk_docs: int = 500) -> int:
+def route_to_daily_indexes(docs: DataFrame, sink) -> dict[str, int]:
     """Send each ingested document to its daily index; ids are (request_id, position), so a
-    re-ingest of the same responses replaces documents."""
+    re-ingest of the same responses replaces documents. Returns the documents sent per index."""
     from reviewlens.sinks import search
 
     payload = docs.drop("index_name")
     as_docs = docs.select(F.col("index_name").alias("index"),
                           F.concat_ws("-", "request_id", "position").alias("doc_id"),
                           F.to_json(F.struct(*[F.col(c) for c in payload.columns])).alias("doc"))
-    return search.send_bulk(search.bulk_lines(as_docs, keep_index=True), None, transport_factory, chunk_docs)
+    return sink.send(search.bulk_lines(as_docs))

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewlens import jobs
+from reviewlens.plans import core
 from reviewlens.sinks import files, search
 from reviewlens.sources import export_csv
 from reviewlens.sources import tables as T
@@ -44,17 +45,73 @@ def test_bulk_lines_are_single_json_lines(spark, folder):
 def test_send_bulk_chunks_and_raises_on_rejection(spark, tmp_path):
     docs = spark.range(25).select(F.lit("ix").alias("index"), F.col("id").cast("string").alias("doc_id"),
                                   F.to_json(F.struct("id")).alias("doc")).repartition(3)
-    root = str(tmp_path)
-    sent = search.send_bulk(search.bulk_lines(docs), "ix", lambda: search.FolderTransport(root, "1"), chunk_docs=4)
-    assert sent == 25
-    assert search.read_folder_index(spark, root, "ix").count() == 25
+
+    class Counting:
+        def send(self, index, payload):
+            assert index == "ix" and 0 < payload.count("\n") <= 8
+            return {"errors": False, "items": []}
 
     class Rejecting:
         def send(self, index, payload):
             return {"errors": True, "items": [{"index": {"status": 400}}]}
 
-    with pytest.raises(Exception):
-        search.send_bulk(search.bulk_lines(docs), "ix", Rejecting, chunk_docs=10)
+    assert search.ClusterIndex(Counting, chunk_docs=4).send(search.bulk_lines(docs)) == {"ix": 25}
+    with pytest.raises(Exception, match="rejected"):
+        search.send_bulk(search.bulk_lines(docs), Rejecting, chunk_docs=10)
+
+
+def test_folder_index_on_a_file_system_of_spark(spark, tmp_path):
+    """A URL that only Spark's writers understand; an export replaces itself, an overwrite what was there."""
+    docs = spark.createDataFrame([("ix", "1", '{"a":1}'), ("ix", "2", '{"a":2}')], "index string, doc_id string, doc string")
+    sink = search.FolderIndex(spark, f"file://{tmp_path}/index")
+    sink.create("ix", search.mapping_for(docs.schema))
+    for _ in range(2):
+        assert sink.send(search.bulk_lines(docs), "0001") == {"ix": 2}
+    newer = spark.createDataFrame([("ix", "2", '{"a":3}')], docs.schema)
+    sink.send(search.bulk_lines(newer), "0002")
+    assert {(r.doc_id, r.doc) for r in sink.read("ix").collect()} == {("1", '{"a":1}'), ("2", '{"a":3}')}
+    sink.create("ix", {"mappings": sink.mapping("ix")}, overwrite=True)
+    sink.send(search.bulk_lines(newer))
+    assert [r.doc_id for r in sink.read("ix").collect()] == ["2"] and sink.mapping("ix")["properties"]["doc_id"] == {"type": "keyword"}
+
+
+@pytest.mark.parametrize("code, body, raised", [(400, b"resource_already_exists_exception", False), (400, b"mapper_parsing", True), (500, b"", True)])
+def test_only_an_existing_index_is_no_error(monkeypatch, code, body, raised):
+    import io
+    import urllib.error
+
+    transport = search.HttpBulkTransport("http://search.invalid")
+
+    def refuse(*_):
+        raise urllib.error.HTTPError("u", code, "refused", {}, io.BytesIO(body))
+
+    monkeypatch.setattr(transport, "_request", refuse)
+    if raised:
+        with pytest.raises(urllib.error.HTTPError):
+            transport.create_index("ix", {})
+    else:
+        transport.create_index("ix", {})
+
+
+def test_exported_mapping_describes_the_result(spark, folder):
+    from reviewlens.session import dataset_tag, work_path
+
+    jobs.export_search_documents(spark, folder)
+    sink = search.FolderIndex(spark, work_path(spark, "search_index", dataset_tag(folder)))
+    selling, monthly = (sink.mapping(f"reviews_{name}")["properties"] for name in ("top_selling", "monthly"))
+    assert selling["business_id"] == {"type": "keyword"} and selling["avg_rating"] == {"type": "double"}
+    assert monthly["year"] == {"type": "long"} and monthly["date_string"] == {"type": "keyword"}
+
+
+def test_refresh_leaves_exactly_the_new_export(spark, folder):
+    rows = jobs.refresh_search_index(spark, folder).collect()
+    selling = {r.doc_id: (r.change, r.doc) for r in rows if r["index"] == "reviews_top_selling"}
+    reviews, businesses = T.reviews(spark, folder), T.businesses(spark, folder)
+    old, new = ({r.business_id for r in core.top_selling(reviews.where(F.col("date") < day + " 24"), businesses, day).collect()}
+                for day in ("2024-09-30", "2024-12-31"))
+    assert set(selling) == old | new and {i for i, (change, _) in selling.items() if change == "removed"} == old - new
+    assert all((doc is None) == (change == "removed") for change, doc in selling.values())
+    assert {r.change for r in rows} >= {"added", "removed", "changed", "unchanged"}
 
 
 def test_unknown_format_rejected(spark, tmp_path):
@@ -80,9 +137,10 @@ def test_api_documents_routed_to_daily_indexes(spark, folder, tmp_path):
 
     docs = jobs.ingest_api_payloads(spark, folder)
     root = str(tmp_path)
-    assert api.route_to_daily_indexes(docs, lambda: search.FolderTransport(root, "1")) == docs.count()
-    for name in {r.index_name for r in docs.select("index_name").distinct().collect()}:
-        assert search.read_folder_index(spark, root, name).count() == docs.where(F.col("index_name") == name).count()
+    sink = search.FolderIndex(spark, root)
+    sent = api.route_to_daily_indexes(docs, sink)
+    assert sent == {r.index_name: r["count"] for r in docs.groupBy("index_name").count().collect()}
+    assert all(sink.read(name).count() == count for name, count in sent.items())
 
 
 def test_retrain_only_when_new_data(spark, folder):
