@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import category_items, ratio, rounded
-from reviewlens.operators.relational import BIZ, bounded_broadcast, business_categories
+from reviewlens.operators.relational import BIZ, business_categories
 from reviewlens.streaming.events import deduplicated
 
 DAY = "1 day"
@@ -31,7 +31,7 @@ def _rank(df: DataFrame, order: list, n: int) -> DataFrame:
     return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def business_window_state(events: DataFrame, length: str = DAY, delay: str = DAY) -> DataFrame:
+def business_window_state(events: DataFrame, length: str = DAY, delay: str | None = DAY) -> DataFrame:
     """Per (window, business): n, n_rated, stars_sum, useful_sum, positive, positive_stars, positive_useful."""
     pos = F.col("stars") >= 4
     return _windowed(deduplicated(events, delay), length, "business_id", aggs=[
@@ -97,16 +97,13 @@ def monthly_state(events: DataFrame) -> DataFrame:
 
 
 def city_sentiment_state(events: DataFrame, businesses: DataFrame, reviewers: DataFrame,
-                         length: str = "10 minutes", delay: str = DAY, broadcast_rows: int = 2_000_000) -> DataFrame:
+                         length: str = "10 minutes", delay: str = DAY) -> DataFrame:
     """Per (10-minute window, city) counts by sentiment class; businesses and reviewers are static.
 
-    Streaming plans are not re-optimised at run time, so the static sides are
-    broadcast only when a row count proves them small; otherwise the join
-    shuffles each micro-batch.
+    Spark broadcasts the static sides if their size allows it; otherwise the join shuffles each micro-batch.
     """
-    cities = bounded_broadcast(businesses.where(F.col("city").isNotNull()).select("business_id", "city"),
-                               broadcast_rows)
-    users = bounded_broadcast(reviewers.select("user_id"), broadcast_rows)
+    cities = businesses.where(F.col("city").isNotNull()).select("business_id", "city")
+    users = reviewers.select("user_id")
     known = deduplicated(events, delay).join(cities, "business_id").join(users, "user_id", "left_semi")
     s = F.col("stars")
     return _windowed(known, length, "city", aggs=[

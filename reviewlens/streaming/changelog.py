@@ -21,11 +21,13 @@ BatchHook = Callable[[DataFrame, int], None]
 
 def _writer(path: str, hooks: Sequence[BatchHook] = ()):
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        batch.write.mode("overwrite").parquet(f"{path}/_batch={batch_id}")
-        for hook in hooks:
-            hook(batch, batch_id)
+        """Computes the batch once: the hooks read what was written."""
+        folder = f"{path}/_batch={batch_id}"
+        batch.write.mode("overwrite").parquet(folder)
+        written = batch.sparkSession.read.schema(batch.schema).parquet(folder)
+        if hooks and not written.isEmpty():
+            for hook in hooks:
+                hook(written, batch_id)
     return write
 
 

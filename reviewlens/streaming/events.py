@@ -15,14 +15,15 @@ def review_events(messages: DataFrame) -> DataFrame:
     return records.withColumn("event_time", review_time("date")).where(F.col("event_time").isNotNull())
 
 
-def once_per_review(events: DataFrame, time_col: str, delay: str) -> DataFrame:
-    """Each review_id once: within the watermark on ``time_col`` for a stream, outright in batch."""
-    if events.isStreaming:
+def once_per_review(events: DataFrame, time_col: str, delay: str | None) -> DataFrame:
+    """Each review_id once: within the watermark on ``time_col`` for a stream, outright in batch or
+    where ``delay`` is None. Without a delay every id stays in the stream's state."""
+    if events.isStreaming and delay:
         return events.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(["review_id"])
     return events.dropDuplicates(["review_id"])
 
 
-def deduplicated(events: DataFrame, delay: str = "1 day") -> DataFrame:
+def deduplicated(events: DataFrame, delay: str | None = "1 day") -> DataFrame:
     """Events with an event-time watermark of ``delay``, each review_id kept once."""
     return once_per_review(events, "event_time", delay)
 

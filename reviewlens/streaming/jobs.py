@@ -9,19 +9,24 @@ from the query's sink.
 from __future__ import annotations
 
 import hashlib
+import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from reviewlens import __version__
-from reviewlens.session import dataset_tag, work_path
+from reviewlens.session import dataset_tag, path_exists, work_path
 from reviewlens.sinks import search
 from reviewlens.sources import tables as T
 from reviewlens.sources.messages import decode_records
 from reviewlens.streaming import analytics as A
+from reviewlens.streaming.archive import archive_topic, read_archive, results_archive_hook
 from reviewlens.streaming.changelog import latest, run_changelog, start_changelog
 from reviewlens.streaming.events import review_events
-from reviewlens.streaming.source import file_messages
+from reviewlens.streaming.source import file_messages, kafka_messages
 
 
 def messages_path(folder: str) -> str:
@@ -50,32 +55,36 @@ def archive_path(spark: SparkSession, folder: str, topic: str) -> str:
     return work_path(spark, "archive", dataset_tag(folder), f"v{__version__}", topic)
 
 
-def business_windows(spark: SparkSession, folder: str) -> DataFrame:
-    """Run (or resume) the per-day, per-business window aggregation; returns its current state."""
-    state = A.business_window_state(review_events(file_messages(spark, messages_path(folder))))
-    log, ckpt = _paths(spark, folder, "business_windows", state)
-    run_changelog(state, log, ckpt, "business_windows")
+def _business_windows(spark: SparkSession, folder: str, reader: str, delay: str | None = A.DAY) -> DataFrame:
+    """Run (or resume) the per-day, per-business window aggregation; returns its current state.
+
+    Each ``reader`` has a checkpoint of its own, so that the jobs can run at the same time.
+    """
+    state = A.business_window_state(review_events(file_messages(spark, messages_path(folder))), delay=delay)
+    log, ckpt = _paths(spark, folder, reader, state)
+    run_changelog(state, log, ckpt, reader)
     return latest(spark, log, A.KEYS, state.schema)
 
 
 def stream_top_selling(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_selling_final(business_windows(spark, folder), T.businesses(spark, folder))
+    """Counts every record, however late it arrives."""
+    return A.top_selling_final(_business_windows(spark, folder, "top_selling", delay=None), T.businesses(spark, folder))
 
 
 def stream_best_rated(spark: SparkSession, folder: str, min_reviews: int = 2) -> DataFrame:
-    return A.best_rated_final(business_windows(spark, folder), T.businesses(spark, folder), min_reviews)
+    return A.best_rated_final(_business_windows(spark, folder, "best_rated"), T.businesses(spark, folder), min_reviews)
 
 
 def stream_most_positive(spark: SparkSession, folder: str) -> DataFrame:
-    return A.most_positive_final(business_windows(spark, folder), T.businesses(spark, folder))
+    return A.most_positive_final(_business_windows(spark, folder, "most_positive"), T.businesses(spark, folder))
 
 
 def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return A.category_counts_final(business_windows(spark, folder), T.businesses(spark, folder))
+    return A.category_counts_final(_business_windows(spark, folder, "category_counts"), T.businesses(spark, folder))
 
 
 def stream_store_stats(spark: SparkSession, folder: str) -> DataFrame:
-    return A.store_stats_final(business_windows(spark, folder), T.businesses(spark, folder))
+    return A.store_stats_final(_business_windows(spark, folder, "store_stats"), T.businesses(spark, folder))
 
 
 def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +121,6 @@ def stream_review_user_join(spark: SparkSession, folder: str) -> DataFrame:
 def stream_raw_archive(spark: SparkSession, folder: str, topics: tuple[str, ...] = ("review", "business", "user")
                        ) -> DataFrame:
     """Archive every topic's decoded records, partitioned by ingest hour; returns the review archive."""
-    from reviewlens.streaming.archive import archive_topic, read_archive
-
     queries = []
     for topic in topics:
         base = archive_path(spark, folder, topic)
@@ -145,63 +152,83 @@ def score_review_stream(spark: SparkSession, folder: str) -> DataFrame:
 def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | None = None,
                             trigger: dict | None = None) -> DataFrame:
     """Start every streaming analysis and raw archive against Parquet and index sinks, run until
-    any stops, and report what each query wrote.
+    any stops, and report the rows in each result.
 
     ``folder`` holds the static tables (and, without ``servers``, the landed
     messages). With ``servers`` the queries subscribe to the message bus; with
-    ``trigger`` (e.g. ``{"processingTime": "3 minutes"}``) they run continuously
-    instead of processing what is available and stopping.
-    """
-    from reviewlens.streaming.archive import archive_topic, results_archive_hook
-    from reviewlens.streaming.source import kafka_messages
+    ``trigger`` (e.g. ``{"processingTime": "3 minutes"}``) they run continuously, and when one stops
+    the others are stopped, too. Without it they process what is available and stop by themselves.
 
+    The five daily business results come from one aggregation: after each micro-batch, the days that
+    it has changed are ranked anew from the aggregation's latest state.
+    """
     source = messages_path(folder)
 
     def feed() -> DataFrame:
         """The message feed: a bus subscription, or the landed files."""
         return kafka_messages(spark, servers) if servers else file_messages(spark, source)
 
-    index_root = work_path(spark, "stream_index", dataset_tag(folder)).replace("file:", "")
-    stamp = search.export_stamp()
+    def events() -> DataFrame:
+        return review_events(feed())
+
     businesses, reviewers = T.businesses(spark, folder), T.reviewers(spark, folder)
+    sink = search.FolderIndex(spark, work_path(spark, "stream_index", dataset_tag(folder)))
+    results: dict[str, str] = {}
 
-    def index_hook(index: str, keys: list[str]):
-        def hook(batch: DataFrame, batch_id: int) -> None:
+    def publish(name: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
+        """Archives a result's rows by ingest hour and sends them to its index."""
+        results[name] = archive_path(spark, folder, f"results_{name}")
+        archive = results_archive_hook(results[name])
+
+        def hook(rows: DataFrame, batch_id: int) -> None:
+            archive(rows, batch_id)
             doc_id = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-            lines = search.bulk_lines(search.documents(batch, index, doc_id))
-            search.send_bulk(lines, index, lambda: search.FolderTransport(index_root, f"{stamp}-{batch_id:08d}"))
+            sink.send(search.bulk_lines(search.documents(rows, f"stream_{name}", doc_id)), f"{name}-{batch_id:012d}")
         return hook
 
-    def events() -> DataFrame:
-        return review_events(feed())
+    def daily_results(log: str, state: StructType) -> Callable[[DataFrame, int], None]:
+        finals = {"top_selling": A.top_selling_final, "best_rated": A.best_rated_final, "most_positive": A.most_positive_final,
+                  "category_counts": A.category_counts_final, "store_stats": A.store_stats_final}
+        hooks = {name: publish(name, ["window_start", "category" if name == "category_counts" else "business_id"]) for name in finals}
+
+        def hook(batch: DataFrame, batch_id: int) -> None:
+            days = batch.select("window_start").distinct()
+            current = latest(spark, log, A.KEYS, state).join(days, "window_start", "left_semi")
+            for name, final in finals.items():
+                hooks[name](final(current, businesses), batch_id)
+        return hook
 
     plans = {
-        "business_windows": (A.business_window_state(events()), "update", A.KEYS),
         "monthly_activity": (A.monthly_state(events()), "update", ["year", "month"]),
         "city_sentiment": (A.city_sentiment_state(events(), businesses, reviewers), "update", ["window_start", "city"]),
-        "diverse_stores": (A.diverse_stores_rows(decode_records(feed(), "business")),
-                           "append", ["business_id"]),
+        "diverse_stores": (A.diverse_stores_rows(decode_records(feed(), "business")), "append", ["business_id"]),
+        "review_user_join": (A.review_user_pairs(decode_records(feed(), "review"), decode_records(feed(), "user")),
+                             "append", ["review_id", "user_arrival"]),
     }
-    started = []
+    state = A.business_window_state(events())
+    log, checkpoint = _paths(spark, folder, "fanout_business_windows", state)
+    queries = [start_changelog(state, log, checkpoint, "fanout_business_windows", hooks=[daily_results(log, state.schema)], trigger=trigger)]
     for name, (stream, mode, keys) in plans.items():
-        log, ckpt = _paths(spark, folder, f"fanout_{name}", stream)
-        results = archive_path(spark, folder, f"results_{name}")
-        hooks = [index_hook(f"stream_{name}", keys), results_archive_hook(results)]
-        started.append((name, log, start_changelog(stream, log, ckpt, f"fanout_{name}", mode,
-                                                   hooks=hooks, trigger=trigger)))
+        log, checkpoint = _paths(spark, folder, f"fanout_{name}", stream)
+        queries.append(start_changelog(stream, log, checkpoint, f"fanout_{name}", mode, hooks=[publish(name, keys)], trigger=trigger))
     for topic in ("review", "business", "user"):
         base = archive_path(spark, folder, f"fanout_{topic}")
-        started.append((f"raw_{topic}", f"{base}/data", archive_topic(feed(), topic, f"{base}/data",
-                                                                     f"{base}/checkpoint", trigger)))
-    active = [q for _, _, q in started]
-    while any(q.isActive for q in active):
-        spark.streams.awaitAnyTermination()
-        spark.streams.resetTerminated()
-        for q in active:
-            if q.exception() is not None:
-                raise q.exception()
-    rows = []
-    for name, path, q in started:
-        progress = q.recentProgress
-        rows.append((name, path, sum(p.get("numInputRows", 0) for p in progress) if progress else 0))
-    return spark.createDataFrame(rows, "query string, sink string, input_rows long")
+        results[f"raw_{topic}"] = f"{base}/data"
+        queries.append(archive_topic(feed(), topic, f"{base}/data", f"{base}/checkpoint", trigger))
+    run_until_any_stops(queries, continuous=trigger is not None)
+    rows = [(name, path, spark.read.parquet(path).count() if path_exists(spark, path) else 0) for name, path in results.items()]
+    return spark.createDataFrame(rows, "query string, sink string, rows long")
+
+
+def run_until_any_stops(queries: list[StreamingQuery], continuous: bool) -> None:
+    """Waits for the queries. Continuous ones end together: when one stops or fails, so do the others."""
+    try:
+        if continuous:
+            while all(query.isActive for query in queries):
+                time.sleep(1)
+        for query in queries:
+            if not continuous or not query.isActive:
+                query.awaitTermination()  # raises if the query has failed
+    finally:
+        for query in queries:
+            query.stop()

@@ -6,6 +6,8 @@ import os
 
 import pytest
 
+from reviewlens.session import dataset_tag, work_path
+from reviewlens.sinks import search
 from reviewlens.sources import messages as M
 from reviewlens.sources import tables as T
 from reviewlens.streaming import analytics as A
@@ -171,14 +173,32 @@ def test_stream_scoring_equals_batch_scoring(spark, folder, batch_messages):
     assert sum(agree) >= 0.75 * len(agree)
 
 
-def test_fanout_runs_every_query(spark, folder):
-    rows = {r.query: r.input_rows for r in SJ.stream_analytics_fanout(spark, folder).collect()}
-    assert set(rows) == {"business_windows", "monthly_activity", "city_sentiment", "diverse_stores",
-                         "raw_review", "raw_business", "raw_user"}
+def test_fanout_publishes_every_result(spark, folder):
+    rows = {r.query: r.rows for r in SJ.stream_analytics_fanout(spark, folder).collect()}
+    assert set(rows) == {"top_selling", "best_rated", "most_positive", "category_counts", "store_stats", "monthly_activity",
+                         "city_sentiment", "diverse_stores", "review_user_join", "raw_review", "raw_business", "raw_user"}
+    assert rows["raw_review"] == SJ.stream_raw_archive(spark, folder).count()
+    assert rows["diverse_stores"] == SJ.stream_diverse_stores(spark, folder).count()
+    sink = search.FolderIndex(spark, work_path(spark, "stream_index", dataset_tag(folder)))
+    assert sink.read("stream_store_stats").count() == SJ.stream_store_stats(spark, folder).count() > 0
     archived = spark.read.parquet(SJ.archive_path(spark, folder, "results_monthly_activity"))
     assert {"batch_id", "ingest_year", "ingest_hour", "year", "month", "review_count"} <= set(archived.columns)
 
 
+def test_continuous_queries_stop_together(spark, tmp_path):
+    def start(name, fail):
+        def write(batch, _):
+            if fail:
+                raise ValueError("made to fail")
+        return (spark.readStream.format("rate").load().writeStream.foreachBatch(write)
+                .option("checkpointLocation", str(tmp_path / name)).trigger(processingTime="1 second").start())
+
+    queries = [start("good", False), start("bad", True)]
+    with pytest.raises(Exception, match="made to fail"):
+        SJ.run_until_any_stops(queries, continuous=True)
+    assert not any(query.isActive for query in queries)
+
+
 def test_archive_partition_filter_prunes_folders(spark, folder):
     from reviewlens.streaming.archive import read_archive
 
