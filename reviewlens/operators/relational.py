@@ -88,13 +88,3 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Meant for reference tables (lexicons, dictionaries): the check reads at
-    most ``max_rows + 1`` rows, and beyond the bound the join falls back to a
-    shuffle join that adaptive execution may still turn into a broadcast.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -6,8 +6,6 @@ from pyspark.ml.feature import StopWordsRemover, Tokenizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.operators.relational import bounded_broadcast
-
 # Tokens of the dictionary view: a run of letters, digits and underscores, or
 # else any single character that is not white space.
 DICTIONARY_TOKEN = r"(?U)[\p{L}\p{Nd}_]+|\S"
@@ -34,10 +32,8 @@ def dictionary_tokens(text: str | Column) -> Column:
     return F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(DICTIONARY_TOKEN), F.lit(0))
 
 
-def with_dictionary(tokens: DataFrame, dictionary: DataFrame, token: str = "token",
-                    max_rows: int = 2_000_000) -> DataFrame:
+def with_dictionary(tokens: DataFrame, dictionary: DataFrame, token: str = "token") -> DataFrame:
     """Left-joins dictionary entries (lemma, ent_type, is_stop) on the lower-cased token."""
     entries = dictionary.select(F.col("token").alias("_dict_token"), F.col("lemma").alias("_lemma"),
                                 F.col("ent_type").alias("_ent_type"), F.col("is_stop").alias("_is_stop"))
-    return tokens.join(bounded_broadcast(entries, max_rows),
-                       F.lower(F.col(token)) == F.col("_dict_token"), "left")
+    return tokens.join(entries, F.lower(F.col(token)) == F.col("_dict_token"), "left")

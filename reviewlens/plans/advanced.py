@@ -119,17 +119,25 @@ def category_city_matrix(businesses: DataFrame, reviews: DataFrame, top_categori
 
     The column names are the top cities; that list (at most ``top_cities``
     values) is the only thing brought to the driver, so the pivot needs no
-    extra discovery pass.
+    extra discovery pass. Column names ignore case, so a city that differs
+    from an earlier one in case only has its rank behind its name.
     """
     cities = [r.city for r in top_city_names(businesses, top_cities).collect()]
+    ranks = F.array_position(F.array(*map(F.lit, cities)).cast("array<string>"), F.col("city"))
     cells = category_city_cell_stats(businesses, reviews, top_categories, top_cities).select(
-        "category", "city",
+        "category", ranks.alias("rank"),
         F.when(F.col("mean").isNull(), F.lit("N/A"))
          .otherwise(F.format_string("%.1f (%d)", rounded(F.col("mean"), 1), F.col("review_count")))
          .alias("cell"))
     rows = F.broadcast(top_category_names(businesses, top_categories))
-    wide = rows.join(cells, "category", "left").groupBy("category").pivot("city", cities).agg(F.first("cell"))
-    return wide.fillna("N/A", subset=cities).select("category", *cities).orderBy("category")
+    places = list(range(1, len(cities) + 1))
+    wide = rows.join(cells, "category", "left").groupBy("category").pivot("rank", places).agg(F.first("cell"))
+    seen: set[str] = {"category"}
+    names = []
+    for place, city in zip(places, cities):
+        names.append(f"{city} ({place})" if city.lower() in seen else city)
+        seen.add(city.lower())
+    return wide.fillna("N/A").orderBy("category").toDF("category", *names)
 
 
 def category_city_summary(businesses: DataFrame, reviews: DataFrame, top_categories: int = 10,
@@ -281,7 +289,8 @@ def parse_metric_cell(cell: F.Column) -> tuple[F.Column, F.Column]:
 
 def matrix_long(wide: DataFrame) -> DataFrame:
     """Back from the wide matrix to (category, city, avg_stars, review_count); empty cells dropped."""
-    cities = [c for c in wide.columns if c != "category"]
-    long = wide.unpivot(["category"], cities, "city", "cell").where(F.col("cell") != "N/A")
+    cities = wide.columns[1:]
+    cells = F.array(*[F.struct(F.lit(city).alias("city"), F.col(f"`{city.replace('`', '``')}`").alias("cell")) for city in cities])
+    long = wide.select("category", F.inline(cells)).where(F.col("cell") != "N/A")
     mean, count = parse_metric_cell(F.col("cell"))
     return long.select("category", "city", mean.alias("avg_stars"), count.alias("review_count"))

@@ -8,6 +8,9 @@ same labels as the fitted model.
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -45,9 +48,8 @@ def exact_auc(scored: DataFrame, score: str, label: str = "label") -> float:
 def _save_and_check(model: PipelineModel, path: str, probe: DataFrame) -> PipelineModel:
     model.write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    a = model.transform(probe).select("review_id", F.col("prediction").alias("a"))
-    b = reloaded.transform(probe).select("review_id", F.col("prediction").alias("b"))
-    if a.join(b, "review_id").where(F.col("a") != F.col("b")).limit(1).count():
+    first = model.transform(probe).select(*probe.columns, F.col("prediction").alias("first_prediction"))
+    if not reloaded.transform(first).where(F.col("prediction") != F.col("first_prediction")).isEmpty():
         raise ModelCheckError(f"model reloaded from {path} predicts differently")
     return reloaded
 
@@ -130,27 +132,34 @@ def confusion_matrix(reviews: DataFrame) -> DataFrame:
 
 
 def classification_report(confusion: DataFrame) -> DataFrame:
-    """Per-class precision, recall, F1 and support; macro and weighted means; accuracy."""
-    c = confusion
-    tp = c.where(F.col("actual") == F.col("predicted")).select(F.col("actual").alias("cls"), F.col("count").alias("tp"))
-    actual = c.groupBy(F.col("actual").alias("cls")).agg(F.sum("count").alias("support"))
-    predicted = c.groupBy(F.col("predicted").alias("cls")).agg(F.sum("count").alias("predicted"))
-    zero = F.lit(0.0)
-    per = (tp.join(actual, "cls").join(predicted, "cls")
-           .withColumn("precision", F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("predicted")), zero))
-           .withColumn("recall", F.coalesce(F.try_divide(F.col("tp").cast("double"), F.col("support")), zero))
-           .withColumn("f1", F.coalesce(F.try_divide(2 * F.col("precision") * F.col("recall"),
-                                                     F.col("precision") + F.col("recall")), zero)))
-    classes = per.select(F.col("cls").cast("string").alias("class"), "precision", "recall", "f1",
-                         F.col("support").cast("long"))
-    total = F.sum("support")
-    macro = per.agg(F.lit("macro avg").alias("class"), F.avg("precision").alias("precision"),
-                    F.avg("recall").alias("recall"), F.avg("f1").alias("f1"), total.cast("long").alias("support"))
-    weighted = per.agg(F.lit("weighted avg").alias("class"),
-                       *[F.coalesce(F.try_divide(F.sum(F.col(m) * F.col("support")), total), zero).alias(m)
-                         for m in ("precision", "recall", "f1")], total.cast("long").alias("support"))
-    accuracy = per.agg(F.lit("accuracy").alias("class"), F.lit(None).cast("double").alias("precision"),
-                       F.lit(None).cast("double").alias("recall"),
-                       F.coalesce(F.try_divide(F.sum("tp").cast("double"), total), zero).alias("f1"),
-                       total.cast("long").alias("support"))
-    return classes.unionByName(macro).unionByName(weighted).unionByName(accuracy)
+    """Per-class precision, recall, F1 and support; macro and weighted means; accuracy.
+
+    The counts become one row first, from which all others follow, so the reviews are scored once.
+    """
+    classes = (0, 1, 2)
+    counts = confusion.agg(*[F.sum(F.when((F.col("actual") == a) & (F.col("predicted") == p), F.col("count"))).alias(f"n{a}{p}")
+                             for a in classes for p in classes])
+
+    def ratio(part: F.Column, whole: F.Column) -> F.Column:
+        return F.coalesce(F.try_divide(part.cast("double"), whole), F.lit(0.0))
+
+    def total(cells: list[str]) -> F.Column:
+        return functools.reduce(operator.add, map(F.col, cells))
+
+    def row(name: str, precision: F.Column, recall: F.Column, f1: F.Column, support: F.Column) -> F.Column:
+        return F.struct(F.lit(name).alias("class"), precision.alias("precision"), recall.alias("recall"),
+                        f1.alias("f1"), support.cast("long").alias("support"))
+
+    everything = total([f"n{a}{p}" for a in classes for p in classes])
+    measures = []
+    for k in classes:
+        support = total([f"n{k}{p}" for p in classes])
+        precision, recall = ratio(F.col(f"n{k}{k}"), total([f"n{a}{k}" for a in classes])), ratio(F.col(f"n{k}{k}"), support)
+        measures.append((precision, recall, ratio(2 * precision * recall, precision + recall), support))
+    rows = [row(str(k), *own) for k, own in zip(classes, measures)]
+    rows.append(row("macro avg", *[functools.reduce(operator.add, [own[m] for own in measures]) / len(classes) for m in range(3)], everything))
+    rows.append(row("weighted avg", *[ratio(functools.reduce(operator.add, [own[m] * own[3] for own in measures]), everything)
+                                      for m in range(3)], everything))
+    rows.append(row("accuracy", F.lit(None).cast("double"), F.lit(None).cast("double"),
+                    ratio(total([f"n{k}{k}" for k in classes]), everything), everything))
+    return counts.select(F.inline(F.array(*rows)))

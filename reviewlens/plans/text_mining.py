@@ -91,49 +91,36 @@ BUT_BEFORE, BUT_AFTER = 0.5, 1.5
 EXCLAMATION_STEP, EXCLAMATION_MAX = 0.292, 4
 
 
-def valence_sentiment(reviews: DataFrame, lexicon: DataFrame, max_entries: int = 200_000) -> DataFrame:
+def valence_sentiment(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Rule-based valence per review: word valences, boosted by a preceding booster word and
     flipped and damped by a negation among the three preceding words, halved before and raised
     after a contrastive "but", summed, pushed outwards by exclamation marks and normalised to a
     compound score in (-1, 1); below 0 is negative, below 0.5 neutral, else positive.
 
-    The lexicon (a reference table, size-checked) becomes a literal map, so scoring is a
-    per-row array computation with no shuffle.
+    Words meet the lexicon in a join, so its size doesn't matter to the plan. What is gathered for
+    a review are only its words that the lexicon knows, with their positions.
     """
-    entries = lexicon.select("token", "valence", "kind").limit(max_entries + 1).collect()
-    if len(entries) > max_entries:
-        raise ValueError(f"lexicon larger than {max_entries} entries")
-    def literal_map(kind: str):
-        pairs = [x for e in entries if e.kind == kind for x in (F.lit(e.token), F.lit(float(e.valence)))]
-        return F.create_map(*pairs) if pairs else F.create_map().cast("map<string,double>")
-
-    words_map, boost_map = literal_map("word"), literal_map("booster")
-    negations = F.array(*[F.lit(e.token) for e in entries if e.kind == "negation"]).cast("array<string>")
     texts = distinct_reviews(reviews, "stars", "text", where=F.col("text").isNotNull())
-    staged = texts.withColumn("_w", F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)[\p{L}\p{N}_']+"), F.lit(0)))
-    staged = staged.withColumn("_but", F.array_position("_w", "but"))
-    w, but = F.col("_w"), F.col("_but")
-
-    def at(i):
-        return F.element_at(w, F.greatest(i, F.lit(1)))
-
-    def score(word, i):
-        base = F.coalesce(F.element_at(words_map, word), F.lit(0.0))
-        boost = F.when(i > 0, F.coalesce(F.element_at(boost_map, at(i)), F.lit(0.0))).otherwise(F.lit(0.0))
-        boosted = F.when(base != 0, base + F.signum(base) * boost).otherwise(base)
-        negated = F.exists(F.sequence(F.lit(1), F.lit(NEGATION_REACH)),
-                           lambda k: (i - k >= 0) & F.array_contains(negations, at(i - k + 1)))
-        signed = F.when(negated, boosted * NEGATION_SCALAR).otherwise(boosted)
-        contrast = (F.when(but == 0, F.lit(1.0)).when(i + 1 < but, F.lit(BUT_BEFORE))
-                     .when(i + 1 > but, F.lit(BUT_AFTER)).otherwise(F.lit(1.0)))
-        return signed * contrast
-
-    words_sum = F.aggregate(F.transform(w, score), F.lit(0.0), lambda a, x: a + x)
-    marks = F.least(F.length("text") - F.length(F.replace(F.col("text"), F.lit("!"), F.lit(""))),
-                    F.lit(EXCLAMATION_MAX)) * EXCLAMATION_STEP
-    total = F.when(words_sum > 0, words_sum + marks).when(words_sum < 0, words_sum - marks).otherwise(words_sum)
-    scored = staged.withColumn("valence_sum", total).withColumn(
-        "compound", F.col("valence_sum") / F.sqrt(F.col("valence_sum") ** 2 + VALENCE_ALPHA))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)[\p{L}\p{N}_']+"), F.lit(0))
+    marks = F.least(F.length("text") - F.length(F.replace(F.col("text"), F.lit("!"), F.lit(""))), F.lit(EXCLAMATION_MAX))
+    known = (texts.select("review_id", F.posexplode(words).alias("at", "token")).join(lexicon.select("token", "valence", "kind"), "token")
+             .groupBy("review_id").agg(F.collect_list(F.struct("at", "kind", "valence")).alias("known")))
+    scored = (texts.select("review_id", "stars", (F.array_position(words, "but") - 1).alias("but"), (marks * EXCLAMATION_STEP).alias("marks"))
+              .join(known, "review_id", "left"))
+
+    def before(word: Column, kind: str, reach: int) -> Column:
+        return F.filter("known", lambda k: (k["kind"] == kind) & k["at"].between(word["at"] - reach, word["at"] - 1))
+
+    def score(word: Column) -> Column:
+        boost = F.coalesce(F.get(before(word, "booster", 1), F.lit(0))["valence"], F.lit(0.0))
+        boosted = word["valence"] + F.signum(word["valence"]) * boost
+        signed = F.when(F.size(before(word, "negation", NEGATION_REACH)) > 0, boosted * NEGATION_SCALAR).otherwise(boosted)
+        return signed * (F.when((F.col("but") < 0) | (word["at"] == F.col("but")), 1.0)
+                          .when(word["at"] < F.col("but"), BUT_BEFORE).otherwise(BUT_AFTER))
+
+    valued = F.array_sort(F.filter("known", lambda k: (k["kind"] == "word") & (k["valence"] != 0)))
+    total = F.coalesce(F.aggregate(F.transform(valued, score), F.lit(0.0), lambda a, x: a + x), F.lit(0.0))
+    scored = scored.withColumn("words_sum", total).withColumn("valence_sum", F.col("words_sum") + F.signum("words_sum") * F.col("marks"))
+    scored = scored.withColumn("compound", F.col("valence_sum") / F.sqrt(F.col("valence_sum") ** 2 + VALENCE_ALPHA))
     label = F.when(F.col("compound") < 0, "negative").when(F.col("compound") < 0.5, "neutral").otherwise("positive")
     return scored.select("review_id", "stars", "valence_sum", "compound", label.alias("sentiment"))
-
