@@ -297,16 +297,41 @@ def classification_report(spark: SparkSession, folder: str) -> DataFrame:
     return models.classification_report(models.confusion_matrix(T.reviews(spark, folder)))
 
 
-def batch_report(spark: SparkSession, folder: str, formats: tuple[str, ...] = ("parquet",)) -> DataFrame:
+def batch_report(spark: SparkSession, folder: str, formats: tuple[str, ...] = ("parquet",),
+                 parameters: dict[str, dict] | None = None, buckets: int = 64) -> DataFrame:
     """Whole batch job: read the three tables, run the ten analyses, write and count every result."""
     inputs = {"businesses": T.businesses(spark, folder), "reviews": T.reviews(spark, folder),
               "reviewers": T.reviewers(spark, folder, optional=True)}
     tag = dataset_tag(folder)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return report.batch_report(spark, inputs, work_path(spark, "batch_report", tag), formats,
+    return report.batch_report(spark, inputs, work_path(spark, "batch_report", tag), formats, parameters=parameters,
                                reviews_table=f"reviewlens_reviews_{tag}", buckets=buckets)
 
 
+def batch_report_from_json(spark: SparkSession, folder: str, formats: tuple[str, ...] = ("parquet",),
+                           parameters: dict[str, dict] | None = None, buckets: int = 64) -> DataFrame:
+    """The batch report over the service's JSON dumps: business.json, review.json and, if there, user.json."""
+    inputs = json_lines.load_json_tables(spark, *[f"{folder}/{name}.json" for name in ("business", "review", "user")])
+    tag = dataset_tag(folder)
+    return report.batch_report(spark, inputs, work_path(spark, "batch_report", tag), formats, parameters=parameters,
+                               reviews_table=f"reviewlens_reviews_{tag}", buckets=buckets)
+
+
+def json_lines_report(spark: SparkSession, folder: str, formats: tuple[str, ...] = ("parquet",),
+                      parameters: dict[str, dict] | None = None) -> DataFrame:
+    """The core analyses over the raw lines of the review dump, tolerating malformed ones."""
+    own = {"top_selling": {"as_of": AS_OF}, "best_rated": {"min_reviews": 10}} if parameters is None else parameters
+    return report.json_lines_report(T.read_table(spark, folder, "review_dump_lines"), T.businesses(spark, folder),
+                                    T.reviewers(spark, folder, optional=True),
+                                    work_path(spark, "json_lines_report", dataset_tag(folder)), formats, own)
+
+
+def dashboard_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Four panels: businesses by city, places by state, months by category, and a category-city heat map."""
+    panels = [dashboards.Panel("businesses", "name", 10, "city", 5), dashboards.Panel("places", "city", 15, "state", 5),
+              dashboards.Panel("months", "month", None, "category", 10), dashboards.Panel("heatmap", "category", 10, "city", 10)]
+    return dashboards.dashboard_panels(T.reviews(spark, folder), T.businesses(spark, folder), panels)
+
+
 def clean_and_conform_export(spark: SparkSession, folder: str) -> DataFrame:
     rows, _profile = report.clean_and_conform_export(
         T.read_table(spark, folder, "review_export"), work_path(spark, "conformed_export", dataset_tag(folder)))

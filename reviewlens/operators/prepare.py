@@ -54,17 +54,17 @@ def binary_label(stars: str | Column = "stars") -> Column:
     return F.when(s >= 4, F.lit(1)).otherwise(F.lit(0)).cast("int")
 
 
-def materialize_distinct_reviews(reviews: DataFrame, path: str, table: str, buckets: int) -> DataFrame:
-    """Write one row per review_id as a table bucketed by review_id, and return it.
+def materialize_distinct_reviews(reviews: DataFrame, columns: tuple[str, ...], path: str, table: str, buckets: int) -> DataFrame:
+    """Write one row per review_id with the chosen columns as a table bucketed by review_id, and return it.
 
     Jobs that run several analyses over the same reviews read this table: the
     lineage to the raw input is cut, and because the table is bucketed by
     review_id, each analysis's own de-duplication finds its input already
-    clustered and needs no shuffle.
+    clustered and needs no shuffle. Each bucket is one file.
     """
     spark = reviews.sparkSession
-    (reviews.distinct().write.mode("overwrite").bucketBy(buckets, "review_id")
-            .sortBy("review_id").option("path", path).saveAsTable(table))
+    (reviews.select("review_id", *columns).distinct().repartition(buckets, "review_id").write.mode("overwrite")
+            .bucketBy(buckets, "review_id").sortBy("review_id").option("path", path).saveAsTable(table))
     return spark.table(table)
 
 

@@ -6,10 +6,13 @@ and period) with mergeable sums before they meet business attributes.
 
 from __future__ import annotations
 
+import functools
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewlens.functions.columns import rounded
+from reviewlens.functions.columns import category_items, review_time, rounded
 from reviewlens.operators.prepare import distinct_reviews, timed_reviews
 from reviewlens.operators.relational import BIZ, business_categories, mean_stars, review_stats, top_k
 
@@ -119,6 +122,52 @@ def dashboard_terms(reviews: DataFrame, businesses: DataFrame, buckets: int = 10
         .orderBy(F.desc("bucket_count"), "state", "stars"))
 
 
+class Panel(NamedTuple):
+    """A table grouped by one field and split by another: name, city, state, category or month.
+    A size of None keeps all values."""
+
+    name: str
+    group: str
+    group_size: int | None
+    split: str
+    split_size: int | None
+
+
+# Metrics of a panel, from the sums that review_stats keeps.
+PANEL_METRICS = {"review_count": "n", "avg_stars": "try_divide(stars_sum, n_rated)", "useful_votes": "useful_sum"}
+
+
+def dashboard_panels(reviews: DataFrame, businesses: DataFrame, panels: list[Panel],
+                     metrics: dict[str, str] | None = None) -> DataFrame:
+    """The most reviewed groups of each panel, with the most reviewed splits of each group.
+
+    ``metrics`` are SQL expressions over n, n_rated, stars_sum and useful_sum. Reviews are summed up by business
+    and month before anything else, and groups are ranked in the whole before splits are made.
+    """
+    month = F.date_format(review_time("date"), "yyyy-MM")
+    monthly = review_stats(distinct_reviews(reviews, "business_id", "stars", "useful", "date").withColumn("month", month), ["business_id", "month"])
+    facts = monthly.join(businesses.select("business_id", "name", "city", "state", "categories"), "business_id")
+    sums = [F.sum(c).alias(c) for c in ("n", "n_rated", "stars_sum", "useful_sum")]
+
+    def valued(df: DataFrame, field: str, to: str) -> DataFrame:
+        values = F.explode(F.array_distinct(category_items("categories"))) if field == "category" else F.col(field)
+        return df.withColumn(to, values).where(F.col(to).isNotNull())
+
+    out = []
+    for panel in panels:
+        grouped = valued(facts, panel.group, "group_value")
+        groups = grouped.groupBy("group_value").agg(F.sum("n").alias("group_count"))
+        if panel.group_size is not None:
+            groups = top_k(groups, [F.desc("group_count"), F.asc("group_value")], panel.group_size)
+        cells = valued(grouped, panel.split, "split_value").groupBy("group_value", "split_value").agg(*sums).join(groups, "group_value")
+        if panel.split_size is not None:
+            order = Window.partitionBy("group_value").orderBy(F.desc("n"), F.asc("split_value"))
+            cells = cells.withColumn("place", F.row_number().over(order)).where(F.col("place") <= panel.split_size)
+        out.append(cells.select(F.lit(panel.name).alias("panel"), "group_value", "split_value", "group_count",
+                                *[F.expr(metric).alias(name) for name, metric in (metrics or PANEL_METRICS).items()]))
+    return functools.reduce(DataFrame.unionByName, out)
+
+
 def distinct_reviewers_approx(reviews: DataFrame, businesses: DataFrame, lg_k: int = 14) -> DataFrame:
     """Estimated distinct reviewers per business city, from mergeable HLL sketches.
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import functools
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,51 +12,87 @@ from reviewlens.functions.columns import review_time
 from reviewlens.operators.prepare import materialize_distinct_reviews
 from reviewlens.plans import advanced, core, quality
 from reviewlens.sinks import files, search
-from reviewlens.sources import export_csv
-
-# The analyses of the batch report, each a function of (businesses, reviews, reviewers).
-BATCH_ANALYSES: dict[str, Callable[[DataFrame, DataFrame, DataFrame | None], DataFrame]] = {
-    "top_selling": lambda b, r, u: core.top_selling(r, b),
-    "diverse_stores": lambda b, r, u: core.diverse_stores(b),
-    "best_rated": lambda b, r, u: core.best_rated(b, r),
-    "most_positive": lambda b, r, u: core.most_positive(b, r),
-    "monthly_activity": lambda b, r, u: core.monthly_activity(r),
-    "top_categories": lambda b, r, u: core.top_categories(b, r),
-    "store_stats": lambda b, r, u: core.store_stats(b, r),
-    "trending_businesses": lambda b, r, u: advanced.trending_businesses(r, b),
-    "category_city_cells": lambda b, r, u: advanced.category_city_cells(b, r),
-    "user_engagement": lambda b, r, u: advanced.user_engagement(r),
+from reviewlens.sources import export_csv, json_lines
+
+# The analyses of the batch report, each a function of (businesses, reviews) and its own parameters.
+BATCH_ANALYSES: dict[str, Callable[..., DataFrame]] = {
+    "top_selling": lambda b, r, **own: core.top_selling(r, b, **own),
+    "diverse_stores": lambda b, r, **own: core.diverse_stores(b, **own),
+    "best_rated": core.best_rated,
+    "most_positive": core.most_positive,
+    "monthly_activity": lambda b, r, **own: core.monthly_activity(r, **own),
+    "top_categories": core.top_categories,
+    "store_stats": core.store_stats,
+    "trending_businesses": lambda b, r, **own: advanced.trending_businesses(r, b, **own),
+    "category_city_cells": advanced.category_city_cells,
+    "user_engagement": lambda b, r, **own: advanced.user_engagement(r, **own),
 }
+# What the analyses read of a review beside its id.
+REVIEW_FIGURES = ("user_id", "business_id", "stars", "useful", "date")
 
 
 def batch_report(spark: SparkSession, inputs: dict[str, DataFrame | None], out_dir: str,
-                 formats: tuple[str, ...] = ("parquet",), analyses: dict | None = None,
-                 reviews_table: str | None = None, buckets: int = 200) -> DataFrame:
-    """Run the analyses, write each result (overwriting) and report row counts.
+                 formats: tuple[str, ...] = ("parquet",), analyses: Iterable[str] = tuple(BATCH_ANALYSES),
+                 parameters: dict[str, dict] | None = None, reviews_table: str | None = None, buckets: int = 64) -> DataFrame:
+    """Validate the inputs, run the analyses, write each result (overwriting) and report row counts.
 
     ``inputs`` holds businesses, reviews and optionally reviewers (None when
-    absent). With ``reviews_table``, reviews are de-duplicated once into a table
-    bucketed by review_id under ``out_dir`` and every analysis reads it. Result
-    counts are read back from the written Parquet, so they are the rows
-    actually written.
+    absent); null keys stop the job. ``parameters`` has keyword arguments by analysis. With
+    ``reviews_table``, reviews are de-duplicated once into a table of ``buckets`` files
+    under ``out_dir`` and every analysis reads it. Results are always written
+    as Parquet, from which other ``formats`` and the counts are taken.
     """
     for fmt in formats:
         if fmt not in files.FORMATS:
             raise ValueError(f"unknown output format {fmt!r}")
     b, r, u = inputs["businesses"], inputs["reviews"], inputs.get("reviewers")
-    counts = [(name, "input", df.count()) for name, df in (("businesses", b), ("reviews", r), ("reviewers", u))
-              if df is not None]
+    checks = quality.require_valid(quality.validate_tables(b, r, u).cache())
+    counts = [(row.table_name, "input", row.row_count) for row in checks.collect()]
+    checks.unpersist()
     if reviews_table is not None:
-        r = materialize_distinct_reviews(r, f"{out_dir}/_distinct_reviews", reviews_table, buckets)
-    for name, fn in (analyses or BATCH_ANALYSES).items():
-        result = fn(b, r, u)
-        for fmt in formats:
-            files.write_result(result, f"{out_dir}/{name}/{fmt}", fmt)
-        written = spark.read.parquet(f"{out_dir}/{name}/parquet") if "parquet" in formats else result
+        r = materialize_distinct_reviews(r, REVIEW_FIGURES, f"{out_dir}/_distinct_reviews", reviews_table, buckets)
+    for name in analyses:
+        files.write_result(BATCH_ANALYSES[name](b, r, **(parameters or {}).get(name, {})), f"{out_dir}/{name}/parquet")
+        written = spark.read.parquet(f"{out_dir}/{name}/parquet")
+        for fmt in set(formats) - {"parquet"}:
+            files.write_result(written, f"{out_dir}/{name}/{fmt}", fmt)
         counts.append((name, "result", written.count()))
     return spark.createDataFrame(counts, "name string, kind string, row_count long")
 
 
+# The item, amount and rating that stand for a row of each result in the report from JSON lines.
+LINE_FIGURES = {
+    "top_selling": ("business_id", "recent_review_count", "avg_rating"),
+    "diverse_stores": ("business_id", "category_count", "stars"),
+    "best_rated": ("business_id", "total_reviews", "avg_review_stars"),
+    "most_positive": ("business_id", "positive_review_count", "avg_positive_rating"),
+    "monthly_activity": ("format_string('%04d-%02d', year, month)", "review_count", "null"),
+    "top_categories": ("category", "total_reviews", "null"),
+    "store_stats": ("business_id", "actual_review_count", "actual_avg_stars"),
+}
+
+
+def json_lines_report(lines: DataFrame, businesses: DataFrame, reviewers: DataFrame | None, out_dir: str,
+                      formats: tuple[str, ...] = ("parquet",), parameters: dict[str, dict] | None = None) -> DataFrame:
+    """The core analyses over raw JSON lines of reviews: analysis, item, amount and rating of each result row.
+
+    Of lines with the same review_id the first counts; lines without a review_id or business_id are
+    left out. Malformed lines, the results and their row counts are written below ``out_dir``.
+    """
+    spark = lines.sparkSession
+    files.write_result(json_lines.malformed_lines(lines), f"{out_dir}/malformed_lines")
+    good = json_lines.tolerant_json_scan(lines).where("review_id is not null and business_id is not null")
+    fields = [F.col(c) for c in good.columns if c not in ("file_name", "line_number", "review_id", "text")]
+    reviews = good.groupBy("review_id").agg(F.min_by(F.struct(*fields), F.struct("file_name", "line_number")).alias("r")).select("review_id", "r.*")
+    counts = batch_report(spark, {"businesses": businesses, "reviews": reviews, "reviewers": reviewers}, out_dir, formats,
+                          LINE_FIGURES, parameters)
+    files.write_result(counts, f"{out_dir}/row_counts")
+    parts = [spark.read.parquet(f"{out_dir}/{name}/parquet").selectExpr(
+        f"'{name}' as analysis", f"{item} as item", f"cast({amount} as bigint) as amount", f"cast({rating} as double) as rating")
+        for name, (item, amount, rating) in LINE_FIGURES.items()]
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
 def clean_and_conform_export(export: DataFrame, csv_path: str) -> tuple[DataFrame, DataFrame]:
     """Canonical column names for the export, written as header CSV; returns (rows, null profile).
 

@@ -1,12 +1,13 @@
 """Sinks and whole jobs: round trips, idempotent exports, request lines, report counts."""
 
 import json
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from reviewlens import jobs
-from reviewlens.plans import core
+from reviewlens.plans import core, quality
 from reviewlens.sinks import files, search
 from reviewlens.sources import export_csv
 from reviewlens.sources import tables as T
@@ -162,9 +163,55 @@ def test_json_tables_require_business_and_review(spark, tmp_path):
 
 
 def test_command_line_writes_a_job_result(spark, folder, tmp_path):
-    from reviewlens.__main__ import job_names, main
+    from reviewlens.__main__ import jobs_by_name, main
 
-    assert {"top_selling", "stream_top_selling", "batch_report"} <= set(job_names())
-    out = str(tmp_path / "diverse")
-    assert main(["diverse_stores", folder, "--out", out]) == 0
-    assert spark.read.parquet(out).count() == jobs.diverse_stores(spark, folder).count()
+    names = set(jobs_by_name())
+    assert {"top_selling", "stream_top_selling", "batch_report", "batch_report_from_json"} <= names
+    assert not {"archive_path", "binary_model", "messages_path"} & names
+    out = str(tmp_path / "selling")
+    assert main(["top_selling", folder, "as_of=2023-06-30", "top_n=3", "--out", out]) == 0
+    assert spark.read.parquet(out).collect() == jobs.top_selling(spark, folder, as_of="2023-06-30", top_n=3).collect()
+    with pytest.raises(SystemExit):
+        main(["top_selling", folder, "no_such=1"])
+
+
+def test_batch_report_from_json_with_parameters(spark, tmp_path):
+    # Made-up JSON lines for the test.
+    (tmp_path / "business.json").write_text("".join(f'{{"business_id": "b{i}", "stars": 4.5, "categories": "A, B"}}\n' for i in range(4)))
+    (tmp_path / "review.json").write_text('{"review_id": "r1", "business_id": "b1", "stars": 5.0}\n')
+    counts = jobs.batch_report_from_json(spark, str(tmp_path), formats=("csv",), parameters={"diverse_stores": {"top_n": 2}}, buckets=2)
+    assert {r.name: r.row_count for r in counts.collect()}.items() >= {"businesses": 4, "reviews": 1, "diverse_stores": 2}.items()
+    (tmp_path / "review.json").write_text('{"business_id": "b1", "stars": 5.0}\n')
+    with pytest.raises(quality.ValidationError):
+        jobs.batch_report_from_json(spark, str(tmp_path))
+
+
+def test_json_lines_report_matches_the_analyses(spark, folder):
+    rows = jobs.json_lines_report(spark, folder).collect()
+    lines = {}
+    for r in sorted(jobs.tolerant_json_scan(spark, folder).collect(), key=lambda r: (r.file_name, r.line_number)):
+        if r.review_id and r.business_id:
+            lines.setdefault(r.review_id, r)
+    known = {r.business_id for r in T.businesses(spark, folder).collect()}
+    per_business = Counter(r.business_id for r in lines.values() if r.business_id in known)
+    assert {r.item: r.amount for r in rows if r.analysis == "store_stats"} == per_business
+    assert {r.analysis for r in rows} >= {"top_selling", "diverse_stores", "most_positive", "monthly_activity", "top_categories"}
+
+
+def test_dashboard_panels_match_plain_counts(spark, folder):
+    businesses = {r.business_id: r for r in T.businesses(spark, folder).collect()}
+    reviews = {r.review_id: r for r in T.reviews(spark, folder).select("review_id", "business_id", "stars").collect()}
+    cells, groups = defaultdict(list), Counter()
+    for r in reviews.values():
+        business = businesses.get(r.business_id)
+        for category in {c.strip() for c in (business.categories or "").split(",")} - {""} if business else ():
+            groups[category] += 1
+            if business.city is not None:
+                cells[category, business.city].append(r.stars)
+    kept = sorted(groups, key=lambda g: (-groups[g], g))[:10]
+    expected = {(g, s) for g in kept for s in sorted((s for c, s in cells if c == g), key=lambda s: (-len(cells[g, s]), s))[:10]}
+    got = {(r.group_value, r.split_value): r for r in jobs.dashboard_panels(spark, folder).where("panel = 'heatmap'").collect()}
+    assert set(got) == expected
+    for key, r in got.items():
+        stars = [s for s in cells[key] if s is not None]
+        assert (r.group_count, r.review_count) == (groups[key[0]], len(cells[key])) and r.avg_stars == pytest.approx(sum(stars) / len(stars))
