@@ -357,6 +357,15 @@ def bulk_index_lines(spark: SparkSession, folder: str) -> DataFrame:
     return report.bulk_index_lines(T.businesses(spark, folder), T.reviews(spark, folder))
 
 
+def tables_from_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Keeps the current business, user and review tables of the message log; returns the businesses."""
+    log = messages.read_messages(spark, T.table_path(folder, "review_messages"))
+    paths = {topic: work_path(spark, "current_tables", dataset_tag(folder), topic) for topic in messages.TOPIC_KEYS}
+    for topic, path in paths.items():
+        messages.table_state(log, topic).write.mode("overwrite").parquet(path)
+    return messages.current_table(spark.read.parquet(paths["business"]))
+
+
 def late_review_events(spark: SparkSession, folder: str) -> DataFrame:
     from reviewlens.streaming.events import late_review_events as late
 

@@ -46,6 +46,36 @@ def decode_records(messages: DataFrame, topic: str = "review", schema: T.StructT
     return rows.select("partition", "offset", "position", "arrival", *[f.name for f in schema.fields])
 
 
+# The id that names a record of each topic.
+TOPIC_KEYS = {"business": "business_id", "user": "user_id", "review": "review_id"}
+
+
+def table_state(messages: DataFrame, topic: str) -> DataFrame:
+    """The latest record of each id with its place in the log, and how many records it has had.
+
+    The state can be stored and merged with that of messages landed later (``merge_states``); the order
+    in which messages are read doesn't matter.
+    """
+    key = TOPIC_KEYS[topic]
+    records = decode_records(messages, topic).where(F.col(key).isNotNull())
+    place = F.struct("arrival", "partition", "offset", "position")
+    fields = F.struct(*[f.name for f in schemas.TOPIC_SCHEMAS[topic].fields if f.name != key])
+    return records.groupBy(key).agg(F.max_by(fields, place).alias("latest"), F.max(place).alias("place"), F.count("*").alias("record_count"),
+                                    F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))
+
+
+def merge_states(one: DataFrame, other: DataFrame) -> DataFrame:
+    key = one.columns[0]
+    return one.unionByName(other).groupBy(key).agg(
+        F.max_by("latest", "place").alias("latest"), F.max("place").alias("place"), F.sum("record_count").alias("record_count"),
+        F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"))
+
+
+def current_table(state: DataFrame) -> DataFrame:
+    """The records of a state as a table, each with its count and its first and last arrival."""
+    return state.select(state.columns[0], "latest.*", "record_count", "first_arrival", "last_arrival")
+
+
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Landed messages (topic, partition, offset, timestamp, value) from Parquet."""
     from reviewlens.session import use_utc

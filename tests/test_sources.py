@@ -161,3 +161,25 @@ def test_published_messages_round_trip(spark, folder):
     original = T.reviews(spark, folder)
     assert decoded.count() == original.count()
     assert decoded.exceptAll(original).count() == 0 and original.exceptAll(decoded).count() == 0
+
+
+def test_current_tables_from_the_message_log(spark, folder):
+    latest, counts = {}, {}
+    for r in sorted((r for r in _rows(folder, "review_messages") if r["topic"] == "business"),
+                    key=lambda r: (r["timestamp"], r["partition"], r["offset"])):
+        for position, obj in _objects(r["value"].decode("utf-8", "replace")):
+            if obj.get("business_id"):
+                latest[obj["business_id"]] = obj
+                counts[obj["business_id"]] = counts.get(obj["business_id"], 0) + 1
+    rows = jobs.tables_from_messages(spark, folder).collect()
+    assert {r.business_id: (r.name, r.stars, r.record_count) for r in rows} == {
+        k: (v.get("name"), v.get("stars"), counts[k]) for k, v in latest.items()}
+
+
+def test_tables_brought_up_to_date_equal_those_built_anew(spark, folder):
+    log = messages.read_messages(spark, f"{folder}/review_messages.parquet")
+    early, late = log.where("offset % 3 = 0"), log.where("offset % 3 != 0")
+    for topic in messages.TOPIC_KEYS:
+        merged = messages.merge_states(messages.table_state(late, topic), messages.table_state(early, topic))
+        whole = messages.table_state(log, topic)
+        assert sorted(messages.current_table(merged).collect(), key=repr) == sorted(messages.current_table(whole).collect(), key=repr)
