@@ -15,7 +15,7 @@ from reviewlens.llm.common import SPACE, checkpointed
 
 #: Measures with the smallest distance between quartiles to reckon with, so that a measure
 #: that is nearly constant in a source does not reject every small deviation.
-SPREADS = {"symbol_rate": 0.01, "dup_line_rate": 0.05, "repeat_rate": 0.1, "word_length": 0.5}
+SPREADS = {"symbol_rate": 0.01, "dup_line_rate": 0.1, "repeat_rate": 0.1, "word_length": 0.5}
 #: Distances between quartiles that a measure may lie beyond them.
 REACH = 4.0
 #: Documents that a language and source need for ranges of their own.
