@@ -220,7 +220,7 @@ def review_cadence(reviews: DataFrame, last_n: int = 5) -> DataFrame:
     (already clustered by user and day) carries each day's count, its last
     ``last_n - 1`` ratings and its offset and gap, via a window over the
     user's distinct days. No window partition holds more than one user-day of
-    reviews, and the reviews are scanned and de-duplicated once.
+    reviews.
     """
     carry_n = last_n - 1
     timed = timed_reviews(reviews, "user_id", "stars")
