@@ -179,6 +179,22 @@ def with_chances(members: DataFrame, sets: DataFrame, first: DataFrame, percent:
     return members.drop("step").join(profile, "bucket").where(chance).drop("profile")
 
 
+def pairs_across(members: DataFrame, pivots: int, percent: int) -> DataFrame:
+    """Pairs (node, pivot_node) of different components that could be linked, where about ``pivots``
+    members of each bucket are compared with all of it. A pair that shares several buckets is made in
+    the first of them only."""
+    def with_buckets(rows: DataFrame, node: str) -> DataFrame:
+        return rows.join(rows.groupBy(node).agg(F.collect_list("bucket").alias(f"{node}_buckets")), node)
+
+    # A member is a pivot by its hash, so no bucket has to be ranked.
+    chosen = (members.where((F.col("members") <= pivots) | (F.pmod(F.xxhash64("node"), F.col("members")) < pivots))
+              .select("bucket", *[F.col(c).alias(f"pivot_{c}") for c in members.columns if c not in ("bucket", "members")])
+              .withColumn("pivot_slack", F.lit(0)))
+    first_common = F.array_min(F.array_intersect("node_buckets", "pivot_node_buckets"))
+    return (with_buckets(members, "node").join(with_buckets(chosen, "pivot_node"), "bucket")
+            .where("component != pivot_component").where(could_link("", "pivot_", percent)).where(F.col("bucket") == first_common))
+
+
 def merge_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and component of all nodes linked through the buckets; members has bucket and node."""
     first = checkpointed(compared(first_partners(members), sets))
@@ -188,13 +204,11 @@ def merge_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFram
     left = checkpointed(across_components(with_chances(across_components(placed), sets, first, percent)))
     pivots = FIRST_PIVOTS
     while largest := left.agg(F.max("members")).first()[0]:
-        # A member is a pivot by its hash, so that each bucket has about as many as asked for.
-        chosen = (left.where((F.col("members") <= pivots) | (F.pmod(F.xxhash64("node"), F.col("members")) < pivots))
-                  .select("bucket", *[F.col(c).alias(f"pivot_{c}") for c in left.columns if c not in ("bucket", "members")])
-                  .withColumn("pivot_slack", F.lit(0)))
-        pairs = (left.join(chosen, "bucket").where("component != pivot_component").where(could_link("", "pivot_", percent))
-                 .select(F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct())
-        links = checkpointed(links.union(linked(compared(pairs, sets), percent)))
+        pairs = pairs_across(left, pivots, percent)
+        if pivots >= largest:  # each pair has come from both of its members
+            pairs = pairs.where("node > pivot_node")
+        new = pairs.select(F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct()
+        links = checkpointed(links.union(linked(compared(new, sets), percent)))
         found = checkpointed(connected_components(links))
         if pivots >= largest:
             break
