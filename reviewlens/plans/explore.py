@@ -56,7 +56,7 @@ def business_reviews_per_year(reviews: DataFrame, businesses: DataFrame,
 def bad_review_categories(reviews: DataFrame, businesses: DataFrame, n: int = 15,
                           below: float = 2) -> DataFrame:
     """Top categories among businesses with a review under ``below`` stars, one business per name."""
-    bad = distinct_reviews(reviews, "business_id", where=F.col("stars") < below).select("business_id").distinct()
+    bad = reviews.where(F.col("stars") < below).select("business_id").distinct()
     hit = businesses.join(bad, "business_id", "left_semi").where(F.col("name").isNotNull())
     one_per_name = hit.groupBy("name").agg(F.min("business_id").alias("business_id"))
     kept = businesses.join(one_per_name.select("business_id"), "business_id", "left_semi")
