@@ -8,6 +8,8 @@ joined with the ranges of their language and source: one that falls outside is r
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) >= 3, once(runs, count)).otherwise(0)
 
 
-def once(value: Column, use: callable) -> Column:
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed a single time."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 

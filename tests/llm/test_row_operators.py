@@ -1,7 +1,6 @@
 """Operators that treat each document by itself, against the libraries or plain Python."""
 
 import hashlib
-import os
 import random
 import re
 import zlib
