@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import rounded
-from reviewlens.operators.prepare import distinct_reviews, timed_reviews
+from reviewlens.operators.prepare import timed_reviews
 from reviewlens.operators.relational import BIZ, business_categories, top_k
 
 CHOSEN_NAMES = ("Grand Harbor Market Hall", "Café Lumière", "Phở Hạnh Phúc")

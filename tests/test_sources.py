@@ -2,7 +2,6 @@
 
 import datetime as dt
 import json
-import math
 
 import pyarrow.parquet as pq
 import pytest
@@ -16,29 +15,6 @@ def folder(request):
     return data_folder(request.param)
 
 
-REVIEW_FIELDS = {"review_id": str, "user_id": str, "business_id": str, "stars": float,
-                 "useful": int, "funny": int, "cool": int, "text": str, "date": str}
-
-
-def _typed(obj, fields):
-    out = []
-    for name, kind in fields.items():
-        v = obj.get(name)
-        if kind is float:
-            ok = isinstance(v, (int, float)) and not isinstance(v, bool)
-            v = float(v) if ok else None
-            if v is not None and math.isnan(v):
-                v = None
-        elif kind is int:
-            v = v if isinstance(v, int) and not isinstance(v, bool) else None
-        else:
-            v = v if isinstance(v, str) else (json.dumps(v) if v is not None and not isinstance(v, str) else v)
-            if isinstance(obj.get(name), (int, float)) and not isinstance(obj.get(name), bool):
-                v = None
-        out.append(v)
-    return out
-
-
 def _objects(text):
     try:
         v = json.loads(text)
@@ -55,10 +31,6 @@ def _rows(folder, name):
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
 
-def _key_set(rows, n):
-    return sorted(tuple(r[:n]) for r in rows)
-
-
 def test_tolerant_json_scan_matches_python(spark, folder):
     expected = []
     for r in _rows(folder, "review_dump_lines"):
