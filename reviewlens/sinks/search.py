@@ -82,7 +82,7 @@ class FolderIndex:
     partial chunk and a repeated export replaces itself. Readers see the newest document of each id.
     """
 
-    SCHEMA = "doc_id string, action_line string, source_line string, export string, index string"
+    SCHEMA = "doc_id string, action_line string, source_line string, index string"
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
@@ -103,17 +103,15 @@ class FolderIndex:
     def send(self, lines: DataFrame, export: str | None = None) -> dict[str, int]:
         """Adds ``lines`` (with their index) as one export; returns the documents written per index."""
         export = export or export_stamp()
-        lines.select("doc_id", "action_line", "source_line", "index").write.mode("overwrite").partitionBy("index").parquet(
-            f"{self.root}/documents/export={export}")
-        written = self._documents().where(F.col("export") == export).groupBy("index").count()
+        path = f"{self.root}/documents/export={export}"
+        lines.select("doc_id", "action_line", "source_line", "index").write.mode("overwrite").partitionBy("index").parquet(path)
+        written = self.spark.read.schema(self.SCHEMA).parquet(path).groupBy("index").count()
         return {row["index"]: row["count"] for row in written.collect()}
 
-    def _documents(self) -> DataFrame:
-        return self.spark.read.schema(self.SCHEMA).parquet(f"{self.root}/documents")
-
     def read(self, index: str) -> DataFrame:
         """(index, doc_id, doc) of the documents that the index holds now."""
-        current = self._documents().where((F.col("index") == index) & (F.col("export") >= self._settings(index)["since"]))
+        documents = self.spark.read.schema(f"{self.SCHEMA}, export string").parquet(f"{self.root}/documents")
+        current = documents.where((F.col("index") == index) & (F.col("export") >= self._settings(index)["since"]))
         return current.groupBy("index", "doc_id").agg(F.max_by("source_line", "export").alias("doc"))
 
 
