@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import checkpointed
+from reviewlens.llm.common import stored
 
 
 def _hang_larger(edges: DataFrame) -> DataFrame:
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are reduced to a minimum and never gathered.
     """
     a, b = edges.columns
-    edges = checkpointed(edges.where(F.col(a) != F.col(b))
+    edges = stored(edges.where(F.col(a) != F.col(b))
                          .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
     state = None
     while True:
@@ -41,4 +41,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
                 edges.select("b", "b").distinct())
         state = now
-        edges = checkpointed(_hang_smaller(_hang_larger(edges)))
+        edges = stored(_hang_smaller(_hang_larger(edges)))

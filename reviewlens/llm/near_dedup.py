@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewlens.llm.common import checkpointed, map_batches, mix, small_batches
+from reviewlens.llm.common import map_batches, mix, small_batches, stored
 from reviewlens.llm.components import connected_components
 from reviewlens.llm.word_hashes import run_hashes, split_words
 
@@ -170,7 +170,7 @@ def with_chances(members: DataFrame, sets: DataFrame, first: DataFrame, percent:
     figures = own.select("node", F.size("shingles").alias("size")).join(alone, "node", "left").join(known, "node", "left").selectExpr(
         "node", "size", "size - coalesce(alone, 0) as core", "coalesce(reference, node) as reference", "coalesce(delta, 0) as delta",
         "greatest(0, coalesce(delta - alone, delta, 0)) as shared", "greatest(1, shiftleft(1, length(bin(size)) - 8)) as step")
-    members = checkpointed(members.join(figures, "node"))
+    members = stored(members.join(figures, "node"))
     profile = members.groupBy("bucket").agg(F.collect_set(F.struct(
         "reference", *[F.expr(f"{c} div step * step").alias(c) for c in ("size", "delta")],
         *[F.expr(f"({c} + step - 1) div step * step").alias(c) for c in ("core", "shared")],
@@ -197,22 +197,22 @@ def pairs_across(members: DataFrame, pivots: int, percent: int) -> DataFrame:
 
 def merge_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """node and component of all nodes linked through the buckets; members has bucket and node."""
-    first = checkpointed(compared(first_partners(members), sets))
+    first = stored(compared(first_partners(members), sets))
     links = linked(first, percent)
-    found = checkpointed(connected_components(links))
+    found = stored(connected_components(links))
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    left = checkpointed(across_components(with_chances(across_components(placed), sets, first, percent)))
+    left = stored(across_components(with_chances(across_components(placed), sets, first, percent)))
     pivots = FIRST_PIVOTS
     while largest := left.agg(F.max("members")).first()[0]:
         pairs = pairs_across(left, pivots, percent)
         if pivots >= largest:  # each pair has come from both of its members
             pairs = pairs.where("node > pivot_node")
         new = pairs.select(F.greatest("node", "pivot_node").alias("a"), F.least("node", "pivot_node").alias("b")).distinct()
-        links = checkpointed(links.union(linked(compared(new, sets), percent)))
-        found = checkpointed(connected_components(links))
+        links = stored(links.union(linked(compared(new, sets), percent)))
+        found = stored(connected_components(links))
         if pivots >= largest:
             break
-        left = checkpointed(across_components(left.drop("component").join(found, "node", "left")
+        left = stored(across_components(left.drop("component").join(found, "node", "left")
                                               .withColumn("component", F.coalesce("component", "node"))))
         pivots *= 16
     return found
@@ -226,13 +226,13 @@ def find_near_duplicates(documents: DataFrame, length: int = 4, percent: int = 8
     that bears it is kept. Texts without words are linked with nothing. Repeated rows share their
     component. A row without a doc_id has no component and is kept. Other columns are ignored.
     """
-    signed = checkpointed(signatures(documents, length, carry))
-    nodes = checkpointed(signed.where("doc_id is not null and set_id is not null").groupBy("set_id")
+    signed = stored(signatures(documents, length, carry))
+    nodes = stored(signed.where("doc_id is not null and set_id is not null").groupBy("set_id")
                          .agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands")))
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    members = checkpointed(buckets.join(shared, "bucket"))
-    sets = checkpointed(sets_of_nodes(documents, nodes.select("node", "set_id").join(members.select("node").distinct(), "node"), length))
+    members = stored(buckets.join(shared, "bucket"))
+    sets = stored(sets_of_nodes(documents, nodes.select("node", "set_id").join(members.select("node").distinct(), "node"), length))
     found = merge_buckets(members, sets, percent)
     components = (nodes.select("set_id", "node").join(found, "node", "left")
                   .select("set_id", F.coalesce("component", "node").alias("component")))
