@@ -25,6 +25,9 @@ from reviewlens.llm.common import map_batches, small_batches
 CACHED_WORDS = 1_500_000
 #: A-Z in lower case, and a space for a line end.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 10 else b for b in range(256))
+#: First bytes of the combining marks that compose with A-Z or a-z. Some small letters have a composed
+#: form that their capitals lack (h and a macron below), and marks are composed before case is dropped.
+MARKS = [b"\xcc", b"\xcd"]
 
 
 class WordTokenizer:
@@ -36,8 +39,8 @@ class WordTokenizer:
         if encode("A b.", add_special_tokens=False).ids != [
                 i for part in ("a", "b", ".") for i in encode(part, add_special_tokens=False).ids]:
             raise ValueError("the tokenizer does not encode words apart and without their case")
-        #: Texts with one of these keep their case: added tokens are found before it is dropped.
-        self.added = [t.content.encode().translate(LOWER) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        #: Texts with one of these keep their case: marks and added tokens are treated before it is dropped.
+        self.cased = MARKS + [t.content.encode().translate(LOWER) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
@@ -48,7 +51,7 @@ class WordTokenizer:
         split = []
         for text in texts:
             lower = text.translate(LOWER)
-            if any(token in lower for token in self.added):
+            if any(part in lower for part in self.cased):
                 lower = text.replace(b"\n", b" ")
             split.append(lower.split(b" "))
         new = {word for words in split for word in words if word not in known}

@@ -81,6 +81,19 @@ def test_packing_cuts_every_document_into_powers_of_two(spark, which):
     assert len({r.sequence_id for r in rows}) == len(rows) and all(r.offset == 0 for r in rows)
 
 
+def test_packing_composes_letters_with_their_marks():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(WORDS)
+    with open(WORDS, encoding="utf-8") as f:
+        words = packing.WordTokenizer(f.read())
+    # Made-up words: H, J, T, W and Y have no composed form with these marks, but their small letters have one.
+    texts = ["H\u0331amza J\u030cani", "T\u0308a, W\u030ab. Y\u030ac", "h\u0331amza j\u030cani T\u0344"]
+    texts += [f"x{chr(letter)}{chr(mark)}y" for letter in range(65, 91) for mark in range(0x300, 0x370)]
+    expected = [np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes() for text in texts]
+    assert words.encode([text.encode() for text in texts]) == expected
+
+
 def plain_counts(text):
     text = text or ""
     words = re.findall("[^\x20\x09-\x0D]+", text)
