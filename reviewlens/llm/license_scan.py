@@ -34,11 +34,12 @@ FREEDOM = {
 #: Freedom where no notice is found, or one of an unknown licence.
 UNKNOWN = 0.5
 TAG = "spdx license identifier"
-EXPRESSION = re.compile(rb"spdx-license-identifier:[\t ]*([^\r\n]*)")
+EXPRESSION_TAG = re.compile(rb"spdx-license-identifier:", re.I)
+#: Brackets and words of an expression. Closing comment marks and full stops belong to none.
+TOKEN = re.compile(rb"[()]|[a-z0-9](?:[a-z0-9.+:-]*[a-z0-9+])?", re.I)
 BINDING = {b"or": 1, b"and": 2, b"with": 3}
 #: Upper case to lower case, everything but letters, digits and bytes over 127 to a space.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
-LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
 def family(identifier: str) -> str:
@@ -52,7 +53,7 @@ def postfix(expression: bytes) -> list[bytes] | None:
     out: list[bytes] = []
     held: list[bytes] = []
     operand_next = True
-    for token in re.findall(rb"[()]|[a-z0-9.+:-]+", expression):
+    for token in TOKEN.findall(expression):
         if (token == b"(" or token not in BINDING and token != b")") != operand_next:
             return None
         if token == b"(":
@@ -99,6 +100,37 @@ def evaluate(expression: bytes) -> tuple[set[str], float] | None:
     return values[0]
 
 
+def leading_expression(line: bytes) -> bytes:
+    """The longest complete licence expression that a line begins with, in lower case.
+
+    Other words may follow it, so an identifier of an unknown licence must look like one, by a capital,
+    a digit or a hyphen.
+    """
+    depth, end, operand_next = 0, 0, True
+    for match in TOKEN.finditer(line):
+        token = match[0].lower()
+        operand = token not in BINDING and token not in (b"(", b")")
+        if (operand or token == b"(") != operand_next:
+            break
+        if operand and family(token.decode()) not in FREEDOM and not re.search(rb"[A-Z0-9-]", match[0]):
+            break
+        depth += (token == b"(") - (token == b")")
+        if depth < 0:
+            break
+        operand_next = token == b"(" or token in BINDING
+        if not depth and not operand_next:
+            end = match.end()
+    return line[:end].lower()
+
+
+def tagged_expressions(text: bytes) -> Iterator[tuple[set[str], float]]:
+    """Labels and freedom of the expression behind each tag, which ends where words follow that are no part of it."""
+    for rest in EXPRESSION_TAG.split(text)[1:]:
+        line = re.match(rb"[^\r\n]*", rest)[0]
+        if value := evaluate(line.lower()) or evaluate(leading_expression(line)):
+            yield value
+
+
 @functools.lru_cache(maxsize=1)
 def phrase_automaton() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -125,10 +157,9 @@ def scan(text: bytes) -> tuple:
     if "cc-by-nc" in labels or "cc-by-nd" in labels or "cc-by-sa" in labels:
         notices.discard("cc-by")  # the words of the stricter licence contain those of the freer
     freedom = [FREEDOM[label] for label in notices]
-    for match in EXPRESSION.finditer(text.translate(LOWER)) if tagged else ():
-        if value := evaluate(match[1]):
-            labels |= value[0]
-            freedom.append(value[1])
+    for named, value in tagged_expressions(text) if tagged else ():
+        labels |= named
+        freedom.append(value)
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None), ",".join(sorted(base)),
             ",".join(sorted(base | labels)), min(freedom, default=UNKNOWN))
 
@@ -141,8 +172,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
     """One row per document: its words, the places of the base phrases and the labels found.
 
     ``score`` is the freedom of reuse, from 0 (reserved) to 1 (public domain), that all notices of
-    the text leave together; 0.5 without a notice. A null text counts as empty. Malformed licence
-    expressions add nothing. Rows are judged one by one, so repeated rows and rows without a doc_id
+    the text leave together; 0.5 without a notice. A null text counts as empty. A tag
+    without a complete licence expression adds nothing. Rows are judged one by one, so repeated rows and rows without a doc_id
     are kept; other columns are ignored.
     """
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

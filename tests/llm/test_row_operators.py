@@ -157,3 +157,13 @@ def test_malformed_license_expressions(expression):
 def test_license_tag_adds_its_labels():
     found = license_scan.scan(b"x\n# SPDX-License-Identifier: (MIT OR GPL-3.0-or-later)\nAll rights reserved")
     assert found[1:] == (1, 8 + 3, 11, "reserved", "gpl,mit,reserved", 0.0)
+
+
+@pytest.mark.parametrize("behind, labels, freedom", [
+    ("MIT -->", "mit", 0.9), ("MIT-->", "mit", 0.9), ("MIT.", "mit", 0.9), ("Apache-2.0 */ int main() {}", "apache", 0.9),
+    ("EPL-2.0 Copyright 2020 The authors", "epl-2.0", 0.5), ("(MIT OR GPL-2.0-only) Copyright", "gpl,mit", 0.9),
+    ("MIT AND GPL-2.0-only and the rest", "gpl,mit", 0.4), ("GPL-2.0+ or (at your option) later", "gpl", 0.4),
+    ("MIT x SPDX-License-Identifier: GPL-2.0-only y", "gpl,mit", 0.4), ("curl", "curl", 0.5),
+    ("tag is meant here", "", 0.5), ("(MIT OR", "", 0.5), ("", "", 0.5)])
+def test_license_expression_ends_before_other_words(behind, labels, freedom):
+    assert license_scan.scan(f"<!-- SPDX-License-Identifier: {behind}\nmore words".encode())[5:] == (labels, freedom)
