@@ -13,6 +13,7 @@ import html
 import json
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from urllib.parse import urljoin
 
@@ -33,6 +34,10 @@ BREAKS = re.compile(r"</?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|nav|h
 TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
+CHUNK = re.compile(rb"(?:\r\n)?([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
+#: Window sizes to try for each compression: 47 finds gzip and zlib headers, -15 is for data without one.
+WINDOWS = {"gzip": (47,), "x-gzip": (47,), "deflate": (47, -15)}
+
 
 def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
@@ -44,8 +49,48 @@ def headers(block: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """The data of a chunked body; what does not fit that form stays as it is."""
+    parts, at = [], 0
+    while chunk := CHUNK.match(body, at):
+        at = chunk.end() + int(chunk[1], 16)
+        if at == chunk.end():  # the last chunk is empty
+            return b"".join(parts)
+        parts.append(body[chunk.end():at])
+    return b"".join(parts) + body[at:]
+
+
+def decompressed(data: bytes, window: int) -> bytes | None:
+    """What can be read of compressed data that may be cut or damaged; None if it is not compressed so."""
+    parts, at, stream = [], 0, zlib.decompressobj(window)
+    while at < len(data):
+        block = data[at:at + 1024]
+        try:
+            parts.append(stream.decompress(block))
+        except zlib.error:
+            break
+        at += len(block) - len(stream.unused_data)
+        if stream.eof:  # another compressed part may follow
+            stream = zlib.decompressobj(window)
+    return b"".join(parts) if parts else None
+
+
+def plain_body(http: dict[str, str], body: bytes) -> bytes:
+    """``body`` without the chunks and the gzip or deflate compression that its HTTP fields name.
+
+    Some archives store bodies decoded under their old fields, so a body that is not encoded stays as it is.
+    """
+    encodings = f"{http.get('content-encoding', '')},{http.get('transfer-encoding', '')}".lower().split(",")
+    for encoding in reversed([e.strip() for e in encodings]):  # the last one applied is undone first
+        if encoding == "chunked":
+            body = joined_chunks(body)
+        found = (decompressed(body, window) for window in WINDOWS.get(encoding, ()))
+        body = next((plain for plain in found if plain is not None), body)
+    return body
+
+
 def parse_response(record: bytes | None) -> tuple[dict[str, str], dict[str, str], bytes] | None:
-    """WARC fields, HTTP fields and body of a response record; None for any other record or data."""
+    """WARC fields, HTTP fields and decoded body of a response record; None for any other record or data."""
     if not record or not record.startswith(b"WARC/"):
         return None
     fields, _, rest = record.partition(b"\r\n\r\n")
@@ -55,7 +100,8 @@ def parse_response(record: bytes | None) -> tuple[dict[str, str], dict[str, str]
     length = fields.get("content-length", "")
     block = rest[:int(length)] if length.isdecimal() else rest
     http, _, body = block.partition(b"\r\n\r\n")
-    return fields, headers(http), body
+    http = headers(http)
+    return fields, http, plain_body(http, body)
 
 
 def page_text(page: str) -> str:

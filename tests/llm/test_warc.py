@@ -1,6 +1,10 @@
 """Derived WARC records, on responses made up for the test."""
 
+import gzip
 import json
+import zlib
+
+import pytest
 
 from reviewlens.llm import warc
 
@@ -8,8 +12,8 @@ PAGE = """<html><head><title>A &amp; B</title><style>p{}</style></head><body><sc
 <p>One <b>bo</b>ld&nbsp;word<br>2 &lt; 3</p><!-- no --><a href="/x?a=1&amp;b=2">to x</a> <a href='http://[bad'>bad</a></body></html>"""
 
 
-def response(body, *more, kind="response", charset="utf-8"):
-    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={charset}\r\nX-Long: a\r\n b\r\n\r\n".encode() + body
+def response(body, *more, kind="response", charset="utf-8", http=""):
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset={charset}\r\nX-Long: a\r\n b\r\n{http}\r\n".encode() + body
     fields = [f"WARC-Type: {kind}", "WARC-Record-ID: <urn:uuid:1>", "WARC-Date: 2024-01-01T00:00:00Z",
               "WARC-Target-URI: http://e.org/a", "WARC-Payload-Digest: sha1:ABC", f"Content-Length: {len(block)}", *more]
     return "\r\n".join(["WARC/1.0", *fields, "", ""]).encode() + block + b"\r\n\r\n"
@@ -47,5 +51,28 @@ def test_odd_pages():
     assert parts(warc.derivatives(response(b"x <" + b"a" * 200_000))[1][-1])[1].startswith("x <aaa")
 
 
+def chunked(body):
+    pieces = [body[at:at + 50] for at in range(0, len(body), 50)]
+    return b"".join(b"%X;x=y\r\n%b\r\n" % (len(piece), piece) for piece in pieces) + b"0\r\n\r\n"
+
+
+RAW = zlib.compress(PAGE.encode())[2:-4]
+CHUNKED, GZIP, DEFLATE = "Transfer-Encoding: chunked\r\n", "Content-Encoding: gzip\r\n", "Content-Encoding: deflate\r\n"
+
+
+@pytest.mark.parametrize("http, body", [
+    (CHUNKED, chunked(PAGE.encode())), (GZIP, gzip.compress(PAGE.encode())), (DEFLATE, zlib.compress(PAGE.encode())), (DEFLATE, RAW),
+    (GZIP + CHUNKED, chunked(gzip.compress(PAGE[:99].encode()) + gzip.compress(PAGE[99:].encode()))),
+    (GZIP + CHUNKED, PAGE.encode()), (DEFLATE, PAGE.encode()), (GZIP, gzip.compress(PAGE.encode())[:-8])])
+def test_encoded_pages_read_like_plain_ones(http, body):
+    (_, meta), (_, text) = (parts(r[-1]) for r in warc.derivatives(response(body, http=http)))
+    assert text == "One bold word\n2 < 3\nto x bad"
+    assert json.loads(meta)["title"] == "A & B" and len(json.loads(meta)["links"]) == 2
+
+
+def test_compressed_empty_page():
+    assert parts(warc.derivatives(response(gzip.compress(b""), http=GZIP))[1][-1])[1] == ""
+
+
 def test_no_records(spark):
     assert warc.build_derivatives(spark.createDataFrame([], "record binary")).count() == 0
