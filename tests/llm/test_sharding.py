@@ -1,9 +1,11 @@
 """The Hilbert curve and the shards cut from it."""
 
+import glob
 import itertools
 import zlib
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from conftest import data_folder
 from odd_texts import odd_documents
@@ -35,3 +37,22 @@ def test_shards_hold_all_rows_evenly(spark, which):
 
 def test_no_rows_give_no_shards(spark):
     assert sharding.shard_documents(odd_documents(spark).limit(0)).count() == 0
+
+
+def test_written_shards_hold_whole_rows_and_few_sources_each(spark, tmp_path):
+    # Made-up documents of 300 sources.
+    docs = spark.range(6000).selectExpr(
+        "id as doc_id", "repeat('a ', int(id % 7) * 20) as text", "if(id % 2 = 0, 'en', 'de') as lang",
+        "format_string('site%03d', id * 7 % 300) as source", "id as shard")
+    sharding.write_shards(docs, f"{tmp_path}/out")
+    back = spark.read.parquet(f"{tmp_path}/out")
+    assert sorted(back.drop("hilbert_shard").collect()) == sorted(docs.collect())
+    assert {r["count"] for r in back.groupBy("hilbert_shard").count().collect()} == {250}
+    slots = {r.doc_id: (r.shard, r.slot) for r in sharding.shard_documents(docs).collect()}
+    spans = []
+    for shard in range(24):
+        files = [pq.ParquetFile(f).read() for f in sorted(glob.glob(f"{tmp_path}/out/hilbert_shard={shard}/*.parquet"))]
+        assert [slots[i] for f in files for i in f["doc_id"].to_pylist()] == [(shard, n) for n in range(250)]
+        sources = [name for f in files for name in f["source"].to_pylist()]
+        spans.append(int(max(sources)[4:]) - int(min(sources)[4:]))
+    assert sum(spans) / len(spans) < 100
