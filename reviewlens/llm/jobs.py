@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.llm import exact_dedup, grade_model, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding, substring_dedup
+from reviewlens.llm import exact_dedup, filter_audit, grade_model, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding, substring_dedup
 from reviewlens.llm.common import read_documents
 
 
@@ -52,3 +52,7 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_documents(spark, folder)
     ratings = spark.read.parquet(f"{folder}/labels.parquet").selectExpr("doc_id", "quality * (2 - toxic) as grade")
     return grade_model.grade_documents(documents, grade_model.train(documents, ratings))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    return filter_audit.audit_filters(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
