@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from reviewlens.llm import exact_dedup, filter_audit, grade_model, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding, substring_dedup
+from reviewlens.llm import exact_dedup, filter_audit, grade_model, license_scan, near_dedup, packing, quality_rules, sentence_pieces, sharding, substring_dedup, toxicity
 from reviewlens.llm.common import read_documents
 
 
@@ -56,3 +57,11 @@ def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
     return filter_audit.audit_filters(read_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all documents. One in four, by a checksum of the doc_id, is held out: its label is never learned."""
+    documents = read_documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = toxicity.train(documents, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out))
+    return toxicity.score_documents(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
