@@ -13,11 +13,12 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+PARSING_RULES = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 # Settings that every job relies on: UTC wall clock for all date parsing,
 # adaptive execution (runtime broadcast choice, partition coalescing, skew
 # splitting) and a disk-backed streaming state store.
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+    **PARSING_RULES,
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -39,7 +40,7 @@ def build_session(master: str | None = None, app_name: str = "reviewlens",
     for key, value in {**SESSION_DEFAULTS, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    set_parsing_rules(spark)
     return spark
 
 
@@ -88,8 +89,9 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def use_utc(spark: SparkSession) -> None:
-    """The service's text and typed timestamps are UTC; every job parses and buckets them on a
-    UTC session clock, whatever the caller's session default was."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+def set_parsing_rules(spark: SparkSession) -> None:
+    """How every job reads text, whatever the caller's session settings were: times are UTC, and a JSON
+    object that names a field twice is valid, its last value counting."""
+    for key, value in PARSING_RULES.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)

@@ -4,11 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reviewlens import schemas
 from reviewlens.sources.json_lines import parse_whole
-from reviewlens.sources.messages import explode_documents, json_documents
+from reviewlens.sources.messages import explode_documents, json_objects
 
 ISO_FORMATS = ("yyyy-MM-dd'T'HH:mm:ssXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
 
@@ -31,11 +30,11 @@ def ingest_api_payloads(payloads: DataFrame, index_prefix: str = "api-logs-") ->
 def skipped_payloads(payloads: DataFrame) -> DataFrame:
     """Responses that give no document, counted by reason."""
     body = F.trim(F.coalesce(F.col("body"), F.lit("")))
-    broken = parse_whole(body, T.StringType()).isNull()
+    items = F.filter(json_objects(parse_whole(body)), lambda item: item.isNotNull())
     reason = (F.when(F.col("status_code") != 200, "error_status")
                .when(body == "", "empty_body")
                .when(body == "null", "null_body")
-               .when(broken | (F.size(json_documents(body)) == 0), "no_json_items"))
+               .when(F.coalesce(F.size(items), F.lit(0)) <= 0, "no_json_items"))
     return (payloads.select(reason.alias("reason")).where(F.col("reason").isNotNull())
                     .groupBy("reason").agg(F.count(F.lit(1)).alias("responses")))
 

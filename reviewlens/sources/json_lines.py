@@ -17,37 +17,38 @@ def scan_json(spark: SparkSession, path: str, schema: T.StructType = schemas.REV
 
 
 OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
-# Text that an unquoted JSON value can turn into when it is read as a string.
-NOT_QUOTED = r"^(-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|NaN|[+-]?Infinity|[\[{](?s:.*))$"
+OBJECT = "map<string,variant>"
+NUMBERS = r"^(BIGINT|DOUBLE|DECIMAL.*)$"
 
 
-def parse_whole(text: Column, kind: T.DataType) -> Column:
-    """``text`` as one JSON value of ``kind``; null if it is broken or anything else stands beside it.
+def parse_whole(text: Column) -> Column:
+    """``text`` as one JSON value; null if it is broken or anything else stands beside it.
 
     The parser stops after the first value, so the text is put into an array before a null: only a
     single value then gives exactly two elements.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(kind), OPTIONS)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), T.ArrayType(T.VariantType()), OPTIONS)
     return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """The JSON object in ``text`` as a record of ``schema``; null if the text isn't one JSON object.
+def as_object(value: Column) -> Column:
+    """The fields of a JSON object by name; null for any other value."""
+    return F.try_variant_get(value, "$", OBJECT)
 
-    A field of a type that doesn't fit is null. That holds for text fields, too: a value that may have
-    stood without quotes is looked up again with its JSON type.
-    """
-    record = parse_whole(text, schema)
 
+def typed_fields(record: Column, schema: T.StructType) -> list[Column]:
+    """The fields of a JSON object as columns of ``schema``; null where absent or of another JSON type.
+
+    Numbers in quotes are text, and a fraction is no whole number.
+    """
     def field(f: T.StructField) -> Column:
-        value = record[f.name]
-        if not isinstance(f.dataType, T.StringType):
-            return value.alias(f.name)
-        typed = F.from_json(text, T.StructType([T.StructField(f.name, T.VariantType())]), OPTIONS)[f.name]
-        quoted = F.schema_of_variant(typed) == "STRING"
-        return F.when(~value.rlike(NOT_QUOTED) | quoted, value).alias(f.name)
+        value = F.try_element_at(record, F.lit(f.name))
+        kind = F.schema_of_variant(value)
+        fits = (kind == "STRING" if isinstance(f.dataType, T.StringType)
+                else kind.rlike(NUMBERS) if isinstance(f.dataType, T.DoubleType) else kind == "BIGINT")
+        return F.when(fits, F.try_variant_get(value, "$", f.dataType.simpleString())).alias(f.name)
 
-    return F.when(F.startswith(F.ltrim(text), F.lit("{")) & record.isNotNull(), F.struct(*map(field, schema.fields)))
+    return [field(f) for f in schema.fields]
 
 
 def clean_line(line: Column) -> Column:
@@ -55,19 +56,17 @@ def clean_line(line: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(line, f"^{BOM}", ""), r"^\s+|\s+$", "")
 
 
-def classify_lines(lines: DataFrame, line_col: str = "line",
-                   schema: T.StructType = schemas.REVIEW) -> DataFrame:
-    """Adds ``kind`` ('good', 'blank', 'malformed') and the typed ``record`` to raw lines."""
+def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Adds ``kind`` ('good', 'blank', 'malformed') and the fields of the object, ``record``, to raw lines."""
     text = clean_line(F.col(line_col))
-    parsed = lines.withColumn("record", parse_object(text, schema))
+    parsed = lines.withColumn("record", as_object(parse_whole(text)))
     return parsed.withColumn("kind", F.when(F.col("record").isNotNull(), "good").when(text == "", "blank").otherwise("malformed"))
 
 
 def tolerant_json_scan(lines: DataFrame, schema: T.StructType = schemas.REVIEW) -> DataFrame:
     """Good records of raw JSON lines with their file and line number; repeats stay."""
-    classified = classify_lines(lines, "line", schema)
-    return classified.where(F.col("kind") == "good").select(
-        "file_name", "line_number", *[F.col("record")[f.name].alias(f.name) for f in schema.fields])
+    good = classify_lines(lines).where(F.col("kind") == "good")
+    return good.select("file_name", "line_number", *typed_fields(F.col("record"), schema))
 
 
 def line_report(lines: DataFrame) -> DataFrame:

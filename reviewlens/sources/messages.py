@@ -7,33 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewlens import schemas
-from reviewlens.sources.json_lines import parse_object, parse_whole
+from reviewlens.sources.json_lines import OBJECT, as_object, parse_whole, typed_fields
 
 
-def json_documents(text: Column) -> Column:
-    """Array of (position, text) for the JSON objects in a payload.
+def json_objects(payload: Column) -> Column:
+    """The JSON objects of a parsed payload, each as a map of its fields.
 
-    A JSON array gives its object elements with their index; a JSON object
-    gives itself at position 0; anything else (malformed, truncated, text beside the
-    value, a bare string or number, ``[]``, empty) gives an empty array.
+    An array gives its elements, with null in place of those that aren't objects; an object gives itself;
+    anything else (malformed, truncated, text beside the value, a bare string or number) gives null.
     """
-    body = F.trim(F.coalesce(text, F.lit("")))
-    elements = parse_whole(body, T.ArrayType(T.StringType()))
-    indexed = F.transform(F.coalesce(elements, F.array().cast("array<string>")),
-                          lambda e, i: F.struct(i.alias("position"), e.alias("doc")))
-    from_array = F.filter(indexed, lambda d: F.startswith(F.ltrim(d["doc"]), F.lit("{")))
-    single = F.array(F.struct(F.lit(0).alias("position"), body.alias("doc")))
-    return (F.when(F.startswith(body, F.lit("[")), from_array)
-             .when(F.startswith(body, F.lit("{")), single)
-             .otherwise(F.array().cast("array<struct<position:int,doc:string>>")))
+    single = as_object(payload)
+    return F.coalesce(F.when(single.isNotNull(), F.array(single)), F.try_variant_get(payload, "$", f"array<{OBJECT}>"))
 
 
 def explode_documents(df: DataFrame, text: Column, schema: T.StructType, keep: list[str]) -> DataFrame:
     """One row per JSON object of ``text`` with ``position`` and the typed fields of ``schema``."""
-    docs = df.select(*keep, F.explode(json_documents(text)).alias("d"))
-    return (docs.select(*keep, F.col("d.position").alias("position"), parse_object(F.col("d.doc"), schema).alias("r"))
-                .where(F.col("r").isNotNull())
-                .select(*keep, "position", *[F.col("r")[f.name].alias(f.name) for f in schema.fields]))
+    parsed = df.select(*keep, parse_whole(text).alias("payload"))
+    found = parsed.select(*keep, F.posexplode(json_objects(F.col("payload"))).alias("position", "record"))
+    return found.where("record is not null").select(*keep, "position", *typed_fields(F.col("record"), schema))
 
 
 def decode_records(messages: DataFrame, topic: str = "review", schema: T.StructType | None = None) -> DataFrame:
@@ -78,9 +69,9 @@ def current_table(state: DataFrame) -> DataFrame:
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Landed messages (topic, partition, offset, timestamp, value) from Parquet."""
-    from reviewlens.session import use_utc
+    from reviewlens.session import set_parsing_rules
 
-    use_utc(spark)
+    set_parsing_rules(spark)
     return spark.read.schema(schemas.MESSAGE).parquet(path)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens import schemas
-from reviewlens.session import path_exists, use_utc
+from reviewlens.session import path_exists, set_parsing_rules
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, folder: str, name: str, optional: bool = Fal
     A missing required table raises ``FileNotFoundError``; a missing optional
     table gives ``None``.
     """
-    use_utc(spark)
+    set_parsing_rules(spark)
     path = table_path(folder, name)
     if not path_exists(spark, path):
         if optional:

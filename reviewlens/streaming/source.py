@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import schemas
-from reviewlens.session import use_utc
+from reviewlens.session import set_parsing_rules
 
 
 def kafka_messages(spark: SparkSession, servers: str, topics: str = "review,business,user") -> DataFrame:
     """Subscribe from the earliest offset; lost offsets fail the query instead of skipping data."""
-    use_utc(spark)
+    set_parsing_rules(spark)
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topics).option("startingOffsets", "earliest")
            .option("failOnDataLoss", "true").load())
@@ -23,7 +23,7 @@ def file_messages(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
     ``path`` is a folder or a glob of files; new files are picked up as they land.
     """
-    use_utc(spark)
+    set_parsing_rules(spark)
     reader = spark.readStream.schema(schemas.MESSAGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -18,6 +18,10 @@ GOOD = {
     '{"review_id":"true"}': ("true", None),
     '{"useful":NaN,"review_id":"n"}': ("n", None),
     "{}": (None, None),
+    '\n\t{"review_id":"line","stars":5}\r\n': ("line", 5.0),
+    '{"review_id":"n","stars":"NaN"}': ("n", None),
+    '{"review_id":"i","stars":"Infinity"}': ("i", None),
+    '{"review_id":"x","review_id":"y"}': ("y", None),
 }
 BAD = ['{"review_id":"a"} xyz', '{"review_id":"a"}{"review_id":"b"}', '{"review_id":"a"},{"review_id":"b"}', "{'review_id':'a'}",
        '{"review_id":"a"}]', '{"review_id":"a"', '"text"', "12", "[1]x", "null", '{"review_id":"a",}']
@@ -33,7 +37,7 @@ def test_dump_lines(spark):
 def test_messages_and_cut_characters(spark):
     cut = '{"review_id":"café'.encode()[:-1]
     values = [*(t.encode() for t in [*GOOD, *BAD]), cut, b'{"review_id":"\xff"}', b'[{"review_id":"x"},1,{"review_id":"y"}] z',
-              b'[{"review_id":"x"},1,{"review_id":5}]']
+              b'["{\\"review_id\\":\\"text\\"}"]', b'[[{"review_id":"deep"}]]', b'[{"review_id":"x"},1,{"review_id":5}]']
     stamp = dt.datetime(2024, 1, 1)
     landed = spark.createDataFrame([("review", 0, i, stamp, bytearray(v)) for i, v in enumerate(values)], schemas.MESSAGE)
     got = {(r.offset, r.position): (r.review_id, r.stars) for r in messages.decode_records(landed).collect()}
