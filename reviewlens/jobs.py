@@ -11,7 +11,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, report, text_mining
+from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, network, report, text_mining
 from reviewlens.plans import quality
 from reviewlens.sources import api, export_csv, json_lines, messages
 from reviewlens.session import dataset_tag, path_exists, work_path
@@ -413,3 +413,7 @@ def train_binary_model_if_new_data(spark: SparkSession, folder: str) -> DataFram
     rows = trained.collect()
     spark.createDataFrame([(newest,)], "v long").write.mode("overwrite").parquet(marker)
     return spark.createDataFrame(rows, trained.schema)
+
+
+def reviewer_network(spark: SparkSession, folder: str) -> DataFrame:
+    return network.reviewer_network(T.reviewers(spark, folder))

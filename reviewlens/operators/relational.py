@@ -88,3 +88,16 @@ def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+def join_group_figures(rows: DataFrame, figures: DataFrame, size: str, share: float = 0.001) -> DataFrame:
+    """``rows`` joined with ``figures``, which has one row per group and the group's rows in column ``size``.
+
+    Groups with more than ``share`` of all rows can't be many, so their figures are broadcast; a group that
+    holds most rows then doesn't end up in one task.
+    """
+    key = figures.columns[0]
+    limit = int(rows.count() * share)
+    large = F.broadcast(figures.where(F.col(size) > limit))
+    rest = rows.join(large, key, "left_anti").join(figures.where(F.col(size) <= limit), key)
+    return rows.join(large, key).unionByName(rest)

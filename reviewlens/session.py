@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PARSING_RULES = {"spark.sql.session.timeZone": "UTC", "spark.sql.variant.allowDuplicateKeys": "true"}
 # Settings that every job relies on: UTC wall clock for all date parsing,
@@ -64,6 +64,13 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written once below the shared folder, so later steps neither compute it again nor depend on
+    the executors that made it."""
+    shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, e.g. ``work_path(spark, "models", "binary")``."""
     return "/".join([shared_root(spark), "reviewlens", *parts])
