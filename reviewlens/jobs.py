@@ -11,7 +11,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, network, report, text_mining
+from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, network, recommend, report, text_mining
 from reviewlens.plans import quality
 from reviewlens.sources import api, export_csv, json_lines, messages
 from reviewlens.session import dataset_tag, path_exists, work_path
@@ -417,3 +417,7 @@ def train_binary_model_if_new_data(spark: SparkSession, folder: str) -> DataFram
 
 def reviewer_network(spark: SparkSession, folder: str) -> DataFrame:
     return network.reviewer_network(T.reviewers(spark, folder))
+
+
+def recommend_businesses(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    return recommend.recommend_businesses(T.reviews(spark, folder), T.businesses(spark, folder), top_n)
