@@ -6,4 +6,4 @@ feeds they arrive through), written as DataFrame functions that Catalyst plans
 and the cluster executes.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

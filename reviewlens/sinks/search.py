@@ -52,6 +52,13 @@ def bulk_lines(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", action.alias("action_line"), F.col("doc").alias("source_line"), "index")
 
 
+def delete_lines(rows: DataFrame, index: str, doc_id: Column) -> DataFrame:
+    """Like ``bulk_lines`` for documents that are to be deleted; these have an action line only."""
+    named = rows.select(doc_id.cast("string").alias("doc_id"), F.lit(index).alias("index"))
+    action = F.to_json(F.struct(F.struct(F.col("index").alias("_index"), F.col("doc_id").alias("_id")).alias("delete")))
+    return named.select("doc_id", action.alias("action_line"), F.lit(None).cast("string").alias("source_line"), "index")
+
+
 def mapping_for(schema: T.StructType, more: Iterable[str] = (), text_fields: Iterable[str] = ("text", "categories", "name")) -> dict:
     """A typed index mapping derived from a result schema (keyword, text, numeric, date, geo point);
     ``more`` names keyword fields that the documents have beside the result's columns."""
@@ -112,7 +119,7 @@ class FolderIndex:
         """(index, doc_id, doc) of the documents that the index holds now."""
         documents = self.spark.read.schema(f"{self.SCHEMA}, export string").parquet(f"{self.root}/documents")
         current = documents.where((F.col("index") == index) & (F.col("export") >= self._settings(index)["since"]))
-        return current.groupBy("index", "doc_id").agg(F.max_by("source_line", "export").alias("doc"))
+        return current.groupBy("index", "doc_id").agg(F.max_by("source_line", "export").alias("doc")).where("doc is not null")
 
 
 def send_bulk(lines: DataFrame, transport_factory: Callable[[], object], chunk_docs: int = 500) -> int:
@@ -134,17 +141,19 @@ def send_bulk(lines: DataFrame, transport_factory: Callable[[], object], chunk_d
                 return
             transport = transport or transport_factory()
             response = transport.send(target, "".join(chunk))
-            if response.get("errors") or any(
-                    next(iter(item.values())).get("status", 200) >= 300 for item in response.get("items", [])):
+            results = [next(iter(item.items())) for item in response.get("items", [])]
+            # A document that is already gone can't be deleted again.
+            if any(r.get("status", 200) >= 300 and (action, r["status"]) != ("delete", 404) for action, r in results) or (
+                    response.get("errors") and not results):
                 raise BulkRejected(f"index {target} rejected documents")
-            sent.add(len(chunk) // 2)
+            sent.add(len(chunk))
             chunk.clear()
 
         for row in rows:
             target = row["index"]
             chunk = chunks.setdefault(target, [])
-            chunk.extend([row.action_line + "\n", row.source_line + "\n"])
-            if len(chunk) >= 2 * chunk_docs:
+            chunk.append("".join(f"{line}\n" for line in (row.action_line, row.source_line) if line is not None))
+            if len(chunk) >= chunk_docs:
                 flush(target)
         for target in list(chunks):
             flush(target)

@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from reviewlens import __version__
 from reviewlens.session import dataset_tag, path_exists, work_path
@@ -26,6 +25,8 @@ from reviewlens.streaming import analytics as A
 from reviewlens.streaming.archive import archive_topic, read_archive, results_archive_hook
 from reviewlens.streaming.changelog import latest, run_changelog, start_changelog
 from reviewlens.streaming.events import review_events
+from reviewlens.streaming.punctual import WATERMARK, punctual_events, start_punctual_events
+from reviewlens.streaming.snapshots import DayHook, DaySnapshots
 from reviewlens.streaming.source import file_messages, kafka_messages
 
 
@@ -55,20 +56,40 @@ def archive_path(spark: SparkSession, folder: str, topic: str) -> str:
     return work_path(spark, "archive", dataset_tag(folder), f"v{__version__}", topic)
 
 
-def _business_windows(spark: SparkSession, folder: str, reader: str, delay: str | None = A.DAY) -> DataFrame:
+def _punctual_events(spark: SparkSession, folder: str, reader: str) -> DataFrame:
+    """The landed reviews without those that came over a day late, as a stream."""
+    path = work_path(spark, "streams", dataset_tag(folder), f"{reader}_events-v{__version__}")
+    start_punctual_events(review_events(file_messages(spark, messages_path(folder))), path).awaitTermination()
+    return punctual_events(spark, path)
+
+
+def start_business_windows(spark: SparkSession, state: DataFrame, paths: tuple[str, str], *hooks: DayHook,
+                           trigger: dict | None = None) -> tuple[DaySnapshots, StreamingQuery]:
+    """Start the per-day, per-business aggregation ``state`` into day snapshots."""
+    log, checkpoint = paths
+    snapshots = DaySnapshots(spark, log, A.KEYS, state.schema)
+    query = (state.writeStream.outputMode("update").foreachBatch(snapshots.writer(*hooks))
+             .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+    return snapshots, query
+
+
+def _business_windows(spark: SparkSession, folder: str, reader: str, late_too: bool = False) -> DataFrame:
     """Run (or resume) the per-day, per-business window aggregation; returns its current state.
 
     Each ``reader`` has a checkpoint of its own, so that the jobs can run at the same time.
     """
-    state = A.business_window_state(review_events(file_messages(spark, messages_path(folder))), delay=delay)
-    log, ckpt = _paths(spark, folder, reader, state)
-    run_changelog(state, log, ckpt, reader)
-    return latest(spark, log, A.KEYS, state.schema)
+    if late_too:
+        state = A.business_window_state(review_events(file_messages(spark, messages_path(folder))), delay=None)
+    else:
+        state = A.business_window_state(_punctual_events(spark, folder, reader), delay=WATERMARK)
+    snapshots, query = start_business_windows(spark, state, _paths(spark, folder, reader, state))
+    query.awaitTermination()
+    return snapshots.current()
 
 
 def stream_top_selling(spark: SparkSession, folder: str) -> DataFrame:
     """Counts every record, however late it arrives."""
-    return A.top_selling_final(_business_windows(spark, folder, "top_selling", delay=None), T.businesses(spark, folder))
+    return A.top_selling_final(_business_windows(spark, folder, "top_selling", late_too=True), T.businesses(spark, folder))
 
 
 def stream_best_rated(spark: SparkSession, folder: str, min_reviews: int = 2) -> DataFrame:
@@ -95,8 +116,8 @@ def stream_monthly_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_city_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    state = A.city_sentiment_state(review_events(file_messages(spark, messages_path(folder))),
-                                   T.businesses(spark, folder), T.reviewers(spark, folder))
+    state = A.city_sentiment_state(_punctual_events(spark, folder, "city_sentiment"), T.businesses(spark, folder),
+                                   T.reviewers(spark, folder), delay=WATERMARK)
     log, ckpt = _paths(spark, folder, "city_sentiment", state)
     run_changelog(state, log, ckpt, "city_sentiment")
     return A.city_sentiment_final(latest(spark, log, ["window_start", "city"], state.schema))
@@ -159,8 +180,9 @@ def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | Non
     ``trigger`` (e.g. ``{"processingTime": "3 minutes"}``) they run continuously, and when one stops
     the others are stopped, too. Without it they process what is available and stop by themselves.
 
-    The five daily business results come from one aggregation: after each micro-batch, the days that
-    it has changed are ranked anew from the aggregation's latest state.
+    Of the daily business results, top sellers count every record and the others leave out late ones, so
+    two aggregations give all five. After each micro-batch the days that it has changed are ranked anew, and
+    businesses that have left a ranking are deleted from its index.
     """
     source = messages_path(folder)
 
@@ -175,39 +197,51 @@ def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | Non
     sink = search.FolderIndex(spark, work_path(spark, "stream_index", dataset_tag(folder)))
     results: dict[str, str] = {}
 
-    def publish(name: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-        """Archives a result's rows by ingest hour and sends them to its index."""
+    def publish(name: str, keys: list[str]) -> Callable[..., None]:
+        """Archives a result's rows by ingest hour and sends them to its index, from which ``gone`` rows vanish."""
         results[name] = archive_path(spark, folder, f"results_{name}")
         archive = results_archive_hook(results[name])
+        doc_id = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
 
-        def hook(rows: DataFrame, batch_id: int) -> None:
+        def hook(rows: DataFrame, batch_id: int, gone: DataFrame | None = None) -> None:
             archive(rows, batch_id)
-            doc_id = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
-            sink.send(search.bulk_lines(search.documents(rows, f"stream_{name}", doc_id)), f"{name}-{batch_id:012d}")
+            lines = search.bulk_lines(search.documents(rows, f"stream_{name}", doc_id))
+            if gone is not None:
+                lines = lines.unionByName(search.delete_lines(gone, f"stream_{name}", doc_id))
+            sink.send(lines, f"{name}-{batch_id:012d}")
         return hook
 
-    def daily_results(log: str, state: StructType) -> Callable[[DataFrame, int], None]:
-        finals = {"top_selling": A.top_selling_final, "best_rated": A.best_rated_final, "most_positive": A.most_positive_final,
-                  "category_counts": A.category_counts_final, "store_stats": A.store_stats_final}
-        hooks = {name: publish(name, ["window_start", "category" if name == "category_counts" else "business_id"]) for name in finals}
+    def daily_results(finals: dict[str, Callable[[DataFrame, DataFrame], DataFrame]]) -> DayHook:
+        keys = {name: ["window_start", "category" if name == "category_counts" else "business_id"] for name in finals}
+        hooks = {name: publish(name, keys[name]) for name in finals}
 
-        def hook(batch: DataFrame, batch_id: int) -> None:
-            days = batch.select("window_start").distinct()
-            current = latest(spark, log, A.KEYS, state).join(days, "window_start", "left_semi")
+        def hook(before: DataFrame, after: DataFrame, batch_id: int) -> None:
             for name, final in finals.items():
-                hooks[name](final(current, businesses), batch_id)
+                rows = final(after, businesses)
+                gone = final(before, businesses).select(*keys[name]).join(rows.select(*keys[name]), keys[name], "left_anti")
+                hooks[name](rows, batch_id, gone)
         return hook
 
+    in_time = work_path(spark, "streams", dataset_tag(folder), f"fanout_events-v{__version__}")
+    queries = [start_punctual_events(events(), in_time, trigger)]
+    if trigger is None:
+        queries[0].awaitTermination()  # the others process what it has written
     plans = {
         "monthly_activity": (A.monthly_state(events()), "update", ["year", "month"]),
-        "city_sentiment": (A.city_sentiment_state(events(), businesses, reviewers), "update", ["window_start", "city"]),
+        "city_sentiment": (A.city_sentiment_state(punctual_events(spark, in_time), businesses, reviewers, delay=WATERMARK), "update", ["window_start", "city"]),
         "diverse_stores": (A.diverse_stores_rows(decode_records(feed(), "business")), "append", ["business_id"]),
         "review_user_join": (A.review_user_pairs(decode_records(feed(), "review"), decode_records(feed(), "user")),
                              "append", ["review_id", "user_arrival"]),
     }
-    state = A.business_window_state(events())
-    log, checkpoint = _paths(spark, folder, "fanout_business_windows", state)
-    queries = [start_changelog(state, log, checkpoint, "fanout_business_windows", hooks=[daily_results(log, state.schema)], trigger=trigger)]
+    daily = {
+        "all_records": (A.business_window_state(events(), delay=None), {"top_selling": A.top_selling_final}),
+        "punctual": (A.business_window_state(punctual_events(spark, in_time), delay=WATERMARK), {
+            "best_rated": A.best_rated_final, "most_positive": A.most_positive_final,
+            "category_counts": A.category_counts_final, "store_stats": A.store_stats_final}),
+    }
+    for name, (state, finals) in daily.items():
+        log = _paths(spark, folder, f"fanout_{name}", state)
+        queries.append(start_business_windows(spark, state, log, daily_results(finals), trigger=trigger)[1])
     for name, (stream, mode, keys) in plans.items():
         log, checkpoint = _paths(spark, folder, f"fanout_{name}", stream)
         queries.append(start_changelog(stream, log, checkpoint, f"fanout_{name}", mode, hooks=[publish(name, keys)], trigger=trigger))
@@ -216,7 +250,11 @@ def stream_analytics_fanout(spark: SparkSession, folder: str, servers: str | Non
         results[f"raw_{topic}"] = f"{base}/data"
         queries.append(archive_topic(feed(), topic, f"{base}/data", f"{base}/checkpoint", trigger))
     run_until_any_stops(queries, continuous=trigger is not None)
-    rows = [(name, path, spark.read.parquet(path).count() if path_exists(spark, path) else 0) for name, path in results.items()]
+    def written(path: str) -> int:
+        files = spark.read.schema("created_date timestamp").option("recursiveFileLookup", "true")  # with a schema there may be none
+        return files.parquet(path).count() if path_exists(spark, path) else 0
+
+    rows = [(name, path, written(path)) for name, path in results.items()]
     return spark.createDataFrame(rows, "query string, sink string, rows long")
 
 
