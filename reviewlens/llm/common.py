@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from reviewlens.session import shared_root, work_path
 
@@ -49,7 +50,7 @@ def stored(df: DataFrame) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``df.mapInArrow`` whose workers can import this library.
 
     They get the folder that the library was loaded from as a Python path, which does for local mode

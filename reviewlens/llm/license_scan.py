@@ -145,9 +145,11 @@ def scan(text: bytes) -> tuple:
     words = text.translate(WORD_BYTES).split()
     line = f" {b' '.join(words).decode('latin-1')} "  # a byte a character: all phrases are ASCII
     starts, base, labels, freedom, tagged = [], set(), set(), [], False
+    passed, counted = 0, 0  # words up to the last phrase, and the place they were counted to
     for end, phrase in phrase_automaton().iter(line):
         if phrase in BASE_PHRASES:
-            starts.append(line.count(" ", 0, end - len(phrase)) - 1)
+            passed, counted = passed + line.count(" ", counted, end), end
+            starts.append(passed - phrase.count(" ") - 1)
             base.add(BASE_PHRASES[phrase])
         elif phrase == TAG:
             tagged = True

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewlens.llm.common import map_batches, small_batches, stored
 from reviewlens.llm.recompression import compress, window_anchors, window_starts
@@ -200,7 +201,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 
     rows = keyed(documents, F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"))
-    schema = f"row {rows.schema['row'].dataType.simpleString()}, text string"
+    schema = T.StructType([rows.schema["row"], T.StructField("text", T.StringType())])
     out = map_batches(with_repeats(rows, window).select("row", "text", "windows", "whole_copy"), cut, schema)
     text: Column = F.when(F.col("row.text").isNotNull(), F.col("text"))
     return out.select(*[text.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in documents.columns])

@@ -26,12 +26,18 @@ from reviewlens.llm.common import map_batches, small_batches
 VERSION = b"WARC/1.1"
 #: Namespace of the identifiers that derived records get from the identifier of their source.
 NAMESPACE = uuid.uuid5(uuid.NAMESPACE_URL, "urn:warc:derivative")
-UNSEEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript)\b.*?</\1\s*>", re.S | re.I)
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
-HEAD = re.compile(r"<head\b.*?</head\s*>", re.S | re.I)
-BREAKS = re.compile(r"</?(?:p|div|h[1-6]|li|ul|ol|tr|table|article|section|nav|header|footer|blockquote|pre|br|hr|title)\b[^>]*>", re.I)
-TAG = re.compile(r"</?[a-zA-Z!][^>]*>")
+#: Beginnings of parts that readers don't see, and what ends each.
+UNSEEN = re.compile(r"<!--|<(script|style|template|noscript)\b", re.I)
+HEAD = re.compile(r"<(head)\b", re.I)
+ENDS = {None: re.compile("-->"), **{name: re.compile(rf"</{name}\s*>", re.I) for name in ("script", "style", "template", "noscript", "head", "title")}}
+TITLE = re.compile(r"<title\b", re.I)
+LINK = re.compile(r"<a\b", re.I)
+HREF = re.compile(r"\bhref\s*=\s*", re.I)
+ADDRESS = re.compile(r"""\"([^\"]*)\"|'([^']*)'|([^\s>]+)""")
+TAG = re.compile(r"</?([a-zA-Z!][^\s/>]*)")
+#: Tags that begin a new line.
+BREAKS = {"p", "div", *(f"h{i}" for i in range(1, 7)), "li", "ul", "ol", "tr", "table", "article", "section", "nav", "header", "footer",
+          "blockquote", "pre", "br", "hr", "title"}
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 
 CHUNK = re.compile(rb"(?:\r\n)?([0-9a-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r\n", re.I)
@@ -104,10 +110,56 @@ def parse_response(record: bytes | None) -> tuple[dict[str, str], dict[str, str]
     return fields, http, plain_body(http, body)
 
 
+def without(page: str, beginning: re.Pattern) -> str:
+    """``page`` with a space for each part from a ``beginning`` to its end. One that never ends stays.
+
+    Like all functions here that look for an end, it does so once: where there is none, no later part has one.
+    """
+    kept, done, at, endless = [], 0, 0, set()
+    while start := beginning.search(page, at):
+        name = start[1] and start[1].lower()
+        end = None if name in endless else ENDS[name].search(page, start.end())
+        if end:
+            kept.append(page[done:start.start()])
+            done = at = end.end()
+        else:
+            endless.add(name)
+            at = start.end()
+    return " ".join([*kept, page[done:]])
+
+
+def title_of(page: str) -> str | None:
+    start = TITLE.search(page)
+    inside = page.find(">", start.end()) + 1 if start else 0
+    end = ENDS["title"].search(page, inside) if inside else None
+    return page[inside:end.start()] if end else None
+
+
+def links_of(page: str) -> Iterator[str]:
+    """The addresses of links, as written."""
+    at, close = 0, 0
+    while start := LINK.search(page, at):
+        if close < start.end():
+            close = page.find(">", start.end())
+            close = len(page) if close < 0 else close
+        href = HREF.search(page, start.end(), close)
+        address = ADDRESS.match(page, href.end()) if href else None
+        if address:
+            yield next(filter(None, address.groups()), "")
+        at = address.end() if address else close
+
+
 def page_text(page: str) -> str:
     """The text that a reader of the page sees, a line for each block of it."""
-    page = BREAKS.sub("\n", HEAD.sub(" ", UNSEEN.sub(" ", page)))
-    lines = (" ".join(line.split()) for line in html.unescape(TAG.sub("", page)).split("\n"))
+    page = without(without(page, UNSEEN), HEAD)
+    parts, done = [], 0
+    while tag := TAG.search(page, done):
+        close = page.find(">", tag.end())
+        if close < 0:
+            break
+        parts += [page[done:tag.start()], "\n" if tag[1].lower() in BREAKS else ""]
+        done = close + 1
+    lines = (" ".join(line.split()) for line in html.unescape("".join([*parts, page[done:]])).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
@@ -135,11 +187,10 @@ def derivatives(record: bytes | None) -> list[tuple]:
         page = body.decode(named[1] if named else "utf-8", "replace")
     except LookupError:  # a character set that does not exist
         page = body.decode("utf-8", "replace")
-    seen = UNSEEN.sub(" ", page)
-    title = TITLE.search(seen)
-    links = [html.unescape(next(filter(None, m.groups()), "")) for m in LINK.finditer(seen)]
-    metadata = {"title": " ".join(html.unescape(title[1]).split()) if title else None, "http": http,
-                "links": [absolute(source.get("warc-target-uri", ""), link) for link in links]}
+    seen = without(page, UNSEEN)
+    title = title_of(seen)
+    metadata = {"title": None if title is None else " ".join(html.unescape(title).split()), "http": http,
+                "links": [absolute(source.get("warc-target-uri", ""), html.unescape(link)) for link in links_of(seen)]}
     return [derived_record("metadata", source, "application/json", json.dumps(metadata, ensure_ascii=False).encode()),
             derived_record("conversion", source, "text/plain; charset=utf-8", page_text(page).encode("utf-8", "replace"))]
 

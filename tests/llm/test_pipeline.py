@@ -2,6 +2,7 @@
 
 from conftest import data_folder
 from odd_texts import odd_documents, prose
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from reviewlens.llm.common import read_documents
@@ -21,10 +22,12 @@ def test_stages_keep_what_they_should(spark, tmp_path):
     near = prose(300, 400)
     extra += [(2000, near, "en", "s", 1, None, None, None), (2001, near[:-8] + " changed", "en", "s", 1, None, None, None)]
     docs = odd_documents(spark).union(spark.createDataFrame(extra, odd_documents(spark).schema))
+    docs = docs.withColumns({"copy": F.lit("own"), "my col": F.col("doc_id"), "n-chars": F.array("doc_id")})
     seen = {}
     for name, before, after in staged(spark, docs, tmp_path):
         if name != "packing":
             assert after.columns == docs.columns
+            assert after.where("copy != 'own' or not `my col` <=> doc_id or not `n-chars`[0] <=> doc_id").isEmpty()
             seen[name] = sorted((r.doc_id or -1, r.text) for r in after.collect())
     ids = {name: [i for i, _ in rows] for name, rows in seen.items()}
     assert {1000, 1001, 1002, 1003, 2000, 2001} <= set(ids["quality rules"]) and not {0, 3, 12, 45} & set(ids["quality rules"])

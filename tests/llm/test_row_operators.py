@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -167,3 +168,9 @@ def test_license_tag_adds_its_labels():
     ("tag is meant here", "", 0.5), ("(MIT OR", "", 0.5), ("", "", 0.5)])
 def test_license_expression_ends_before_other_words(behind, labels, freedom):
     assert license_scan.scan(f"<!-- SPDX-License-Identifier: {behind}\nmore words".encode())[5:] == (labels, freedom)
+
+
+def test_many_license_notices_take_linear_time():
+    start = time.process_time()
+    found = license_scan.scan(b"cc by " * 170_000 + b"all rights reserved")
+    assert found[:4] == (340_003, 170_001, 0, 340_000) and time.process_time() - start < 3

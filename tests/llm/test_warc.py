@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import time
 import zlib
 
 import pytest
@@ -51,6 +52,19 @@ def test_odd_pages():
     assert parts(warc.derivatives(response(b"x <" + b"a" * 200_000))[1][-1])[1].startswith("x <aaa")
 
 
+@pytest.mark.parametrize("part", ["<a ", "<a href=x ", "<a href=\"", "<script", "<script>", "<!--", "<title>", "<title", "<p ", "</head", "<head>", "&lt;", "<"])
+def test_unclosed_parts_take_linear_time(part):
+    start = time.process_time()
+    warc.derivatives(response((part * (1_000_000 // len(part))).encode()))
+    assert time.process_time() - start < 3
+
+
+def test_unclosed_parts_are_text():
+    page = "<p>a <!-- b <script>c<p>d</p><title>e"
+    (_, meta), (_, text) = (parts(r[-1]) for r in warc.derivatives(response(page.encode())))
+    assert text.split() == ["a", "c", "d", "e"] and json.loads(meta)["title"] is None
+
+
 def chunked(body):
     pieces = [body[at:at + 50] for at in range(0, len(body), 50)]
     return b"".join(b"%X;x=y\r\n%b\r\n" % (len(piece), piece) for piece in pieces) + b"0\r\n\r\n"
