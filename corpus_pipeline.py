@@ -44,8 +44,8 @@ def keep_one_of_equal_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     """One document of each group that differs in white space only. Of rows that are equal throughout, one stays."""
     keyed = with_key(docs)
     rows = kept_rows(keyed, exact_dedup.find_exact_duplicates(keyed, carry=KEY))
-    return rows.withColumn("copy", F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))).where("copy = 1").select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    number = F.row_number().over(Window.partitionBy(*KEY).orderBy(*KEY))
+    return rows.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), number.alias("copy")).where("copy = 1").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
