@@ -17,6 +17,7 @@ from reviewlens.sources import api, export_csv, json_lines, messages
 from reviewlens.session import dataset_tag, path_exists, work_path
 from reviewlens.sinks import search
 from reviewlens.sources import tables as T
+from reviewlens.streaming import current_tables, source
 
 AS_OF = "2024-12-31"
 
@@ -358,12 +359,11 @@ def bulk_index_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tables_from_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Keeps the current business, user and review tables of the message log; returns the businesses."""
-    log = messages.read_messages(spark, T.table_path(folder, "review_messages"))
-    paths = {topic: work_path(spark, "current_tables", dataset_tag(folder), topic) for topic in messages.TOPIC_KEYS}
-    for topic, path in paths.items():
-        messages.table_state(log, topic).write.mode("overwrite").parquet(path)
-    return messages.current_table(spark.read.parquet(paths["business"]))
+    """Brings the current business, user and review tables up to date with the messages that have landed
+    since the last run; returns the businesses."""
+    path = work_path(spark, "current_tables", dataset_tag(folder))
+    current_tables.update_tables(source.file_messages(spark, f"{folder.rstrip('/')}/review_messages*.parquet"), path)
+    return current_tables.read_current(spark, path, "business")
 
 
 def late_review_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,3 +421,8 @@ def reviewer_network(spark: SparkSession, folder: str) -> DataFrame:
 
 def recommend_businesses(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
     return recommend.recommend_businesses(T.reviews(spark, folder), T.businesses(spark, folder), top_n)
+
+
+def corpus_label_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Label counts and shares of the finished training corpus."""
+    return corpus.label_distribution(corpus.build_training_corpus(T.reviews(spark, folder)), digits=1).withColumnRenamed("count", "review_count")

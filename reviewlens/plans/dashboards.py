@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import category_items, review_time, rounded
 from reviewlens.operators.prepare import distinct_reviews, timed_reviews
 from reviewlens.operators.relational import BIZ, business_categories, mean_stars, review_stats, top_k
+from reviewlens.session import checkpointed
 
 
 def top_users(reviews: DataFrame, reviewers: DataFrame, min_reviews: int = 50, top_n: int = 10) -> DataFrame:
@@ -142,11 +143,12 @@ def dashboard_panels(reviews: DataFrame, businesses: DataFrame, panels: list[Pan
     """The most reviewed groups of each panel, with the most reviewed splits of each group.
 
     ``metrics`` are SQL expressions over n, n_rated, stars_sum and useful_sum. Reviews are summed up by business
-    and month before anything else, and groups are ranked in the whole before splits are made.
+    and month before anything else and these sums stored, so further panels read no reviews. Groups are ranked
+    in the whole before splits are made.
     """
     month = F.date_format(review_time("date"), "yyyy-MM")
     monthly = review_stats(distinct_reviews(reviews, "business_id", "stars", "useful", "date").withColumn("month", month), ["business_id", "month"])
-    facts = monthly.join(businesses.select("business_id", "name", "city", "state", "categories"), "business_id")
+    facts = checkpointed(monthly.join(businesses.select("business_id", "name", "city", "state", "categories"), "business_id"))
     sums = [F.sum(c).alias(c) for c in ("n", "n_rated", "stars_sum", "useful_sum")]
 
     def valued(df: DataFrame, field: str, to: str) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.operators.prepare import distinct_reviews
-from reviewlens.operators.relational import top_k
+from reviewlens.operators.relational import join_group_figures, top_k
 from reviewlens.operators.text import dictionary_tokens, model_tokens, term_frequencies, with_dictionary
+from reviewlens.session import checkpointed
 
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
@@ -16,13 +17,18 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
 
 
 def review_term_tfidf(reviews: DataFrame) -> DataFrame:
-    """tf, idf = ln((N + 1) / (df + 1)) and tf * idf for every (review, term)."""
-    tokens = review_tokens(reviews)
-    tf = term_frequencies(tokens)
-    n_docs = tokens.agg(F.count(F.lit(1))).scalar()
-    df = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    """tf, idf = ln((N + 1) / (df + 1)) and tf * idf for every (review, term).
+
+    Texts are read once. An empty term beside those of every review counts the reviews. Terms that many reviews
+    have meet their counts by broadcast, so none of them has to pass through a single task.
+    """
+    terms = review_tokens(reviews).select("review_id", F.explode(F.concat(F.filter("tokens", lambda t: t != ""), F.array(F.lit("")))).alias("term"))
+    tf = checkpointed(terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    df = checkpointed(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
+    n_docs = F.lit(df.where("term = ''").agg(F.max("df")).first()[0] or 0)
     idf = F.log((n_docs + 1).cast("double") / (F.col("df") + 1))
-    return tf.join(df, "term").select("review_id", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"))
+    found = join_group_figures(tf.where("term != ''"), df.where("term != ''"), "df")
+    return found.select("review_id", "term", "tf", idf.alias("idf"), (F.col("tf") * idf).alias("tfidf"))
 
 
 def fit_vocabulary(reviews: DataFrame, size: int = 10_000, min_df: int = 5) -> DataFrame:
@@ -50,14 +56,17 @@ def token_table(reviews: DataFrame, dictionary: DataFrame, stars: float = 1) ->
 
 
 def token_count_histogram(reviews: DataFrame, bins: int = 50, stars: float = 1) -> DataFrame:
-    """Equal-width histogram of tokens per review (the maximum falls in the last bin)."""
+    """Equal-width histogram of tokens per review (the maximum falls in the last bin).
+
+    Reviews are counted by their number of tokens first; the bins come from that small table.
+    """
     chosen = distinct_reviews(reviews, "text", where=(F.col("stars") == stars) & F.col("text").isNotNull())
-    counts = chosen.select(F.size(dictionary_tokens("text")).alias("t"))
+    counts = checkpointed(chosen.groupBy(F.size(dictionary_tokens("text")).alias("t")).agg(F.count(F.lit(1)).alias("n")))
     lo = counts.agg(F.min("t")).scalar()
     hi = counts.agg(F.max("t")).scalar()
     span = hi - lo
     b = F.when(span == 0, F.lit(0)).otherwise(F.least(F.floor((F.col("t") - lo) * bins / span), F.lit(bins - 1)))
-    per_bin = counts.groupBy(b.cast("int").alias("bin")).agg(F.count(F.lit(1)).alias("review_count"))
+    per_bin = counts.groupBy(b.cast("int").alias("bin")).agg(F.sum("n").alias("review_count"))
     spark = reviews.sparkSession
     width = span.cast("double") / bins
     lower = lo.cast("double") + F.col("bin") * width

@@ -9,6 +9,7 @@ from conftest import data_folder
 
 from reviewlens import jobs
 from reviewlens.sources import json_lines, messages
+from reviewlens.streaming import current_tables, source
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request):
@@ -148,6 +149,17 @@ def test_current_tables_from_the_message_log(spark, folder):
         k: (v.get("name"), v.get("stars"), counts[k]) for k, v in latest.items()}
 
 
+def test_tables_are_updated_from_new_messages_only(spark, folder, tmp_path):
+    log = messages.read_messages(spark, f"{folder}/review_messages.parquet")
+    for part in range(3):  # landed one after another, in an order of their own
+        log.where(f"offset % 3 = {part}").write.parquet(str(tmp_path / f"landed{part}"))
+        current_tables.update_tables(source.file_messages(spark, str(tmp_path / "landed*")), str(tmp_path / "tables"))
+    current_tables.update_tables(source.file_messages(spark, str(tmp_path / "landed*")), str(tmp_path / "tables"))  # nothing new
+    for topic in messages.TOPIC_KEYS:
+        whole = messages.current_table(messages.table_state(log, topic)).collect()
+        assert sorted(current_tables.read_current(spark, str(tmp_path / "tables"), topic).collect(), key=repr) == sorted(whole, key=repr)
+
+
 def test_tables_brought_up_to_date_equal_those_built_anew(spark, folder):
     log = messages.read_messages(spark, f"{folder}/review_messages.parquet")
     early, late = log.where("offset % 3 = 0"), log.where("offset % 3 != 0")
