@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.columns import review_time
 from reviewlens.operators.prepare import materialize_distinct_reviews
 from reviewlens.plans import advanced, core, quality
+from reviewlens.session import checkpointed
 from reviewlens.sinks import files, search
 from reviewlens.sources import export_csv, json_lines
 
@@ -83,7 +84,8 @@ def json_lines_report(lines: DataFrame, businesses: DataFrame, reviewers: DataFr
     files.write_result(json_lines.malformed_lines(lines), f"{out_dir}/malformed_lines")
     good = json_lines.tolerant_json_scan(lines).where("review_id is not null and business_id is not null")
     fields = [F.col(c) for c in good.columns if c not in ("file_name", "line_number", "review_id", "text")]
-    reviews = good.groupBy("review_id").agg(F.min_by(F.struct(*fields), F.struct("file_name", "line_number")).alias("r")).select("review_id", "r.*")
+    first = good.groupBy("review_id").agg(F.min_by(F.struct(*fields), F.struct("file_name", "line_number")).alias("r"))
+    reviews = checkpointed(first.select("review_id", "r.*"))  # the lines are parsed once for all analyses
     counts = batch_report(spark, {"businesses": businesses, "reviews": reviews, "reviewers": reviewers}, out_dir, formats,
                           LINE_FIGURES, parameters)
     files.write_result(counts, f"{out_dir}/row_counts")

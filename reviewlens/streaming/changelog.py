@@ -62,9 +62,14 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], schema=None) ->
     return newest.select("_row.*")
 
 
-def docstore_hook(fmt: str, options: dict[str, str]) -> BatchHook:
-    """A batch hook appending each micro-batch to a document store through its data source
-    (``fmt`` and ``options`` name the connector, e.g. a MongoDB collection)."""
+def docstore_hook(fmt: str, options: dict[str, str], keys: Sequence[str]) -> BatchHook:
+    """A batch hook writing each micro-batch to a document store through its data source
+    (``fmt`` and ``options`` name the connector, e.g. a MongoDB collection).
+
+    Documents get an ``_id`` made of ``keys``, so those of a repeated batch replace themselves.
+    """
+    doc_id = F.concat_ws("|", *[F.col(k).cast("string") for k in keys])
+
     def hook(batch: DataFrame, batch_id: int) -> None:
-        batch.write.format(fmt).mode("append").options(**options).save()
+        batch.withColumn("_id", doc_id).write.format(fmt).mode("append").options(**options).save()
     return hook
