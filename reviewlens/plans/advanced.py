@@ -16,6 +16,7 @@ from reviewlens.functions.columns import on_or_after, rounded, since, week_start
 from reviewlens.operators.prepare import distinct_reviews, timed_reviews
 from reviewlens.operators.relational import BIZ, business_categories, mean_stars, review_stats, top_k
 from reviewlens.operators.windows import dense_rank_top, growth, series_window
+from reviewlens.session import checkpointed
 
 UNBOUNDED = Window.unboundedPreceding
 
@@ -223,7 +224,7 @@ def review_cadence(reviews: DataFrame, last_n: int = 5) -> DataFrame:
     reviews.
     """
     carry_n = last_n - 1
-    timed = timed_reviews(reviews, "user_id", "stars")
+    timed = checkpointed(timed_reviews(reviews, "user_id", "stars"))  # read once for both uses
     in_day = Window.partitionBy("user_id", "review_date").orderBy("review_ts", "review_id")
     whole_day = Window.partitionBy("user_id", "review_date")
     rows = (timed.withColumn("pos", F.row_number().over(in_day))
@@ -267,7 +268,7 @@ def frequency_tier(total: F.Column) -> F.Column:
 
 def user_patterns(reviews: DataFrame, min_reviews: int = 10, top_n: int = 10) -> DataFrame:
     """The most active reviewers with at least ``min_reviews`` reviews."""
-    timed = timed_reviews(reviews, "user_id", "stars")
+    timed = checkpointed(timed_reviews(reviews, "user_id", "stars"))  # read once for both uses
     per_user = (timed.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_reviews"), F.avg("stars").alias("mean"),
         F.min("review_ts").alias("first_review"), F.max("review_ts").alias("last_review"))
