@@ -50,7 +50,7 @@ def recommend_businesses(reviews: DataFrame, businesses: DataFrame, top_n: int =
     those that others have reviewed and they haven't. The score is the expected distance from mean stars.
 
     To have enough left without the ones already reviewed, reviewers with many reviews get more candidates:
-    they are dealt into classes, each for up to twice as many reviews as the one before.
+    they are dealt into classes, each for up to four times as many reviews as the one before.
     """
     ratings = mean_ratings(reviews, businesses)
     users, items = (checkpointed(numbered(ratings.select(c)).withColumnRenamed("number", name))
@@ -59,10 +59,10 @@ def recommend_businesses(reviews: DataFrame, businesses: DataFrame, top_n: int =
     if ratings.isEmpty():
         return users.join(items, F.lit(False)).selectExpr("user_id", "0 as rank", "business_id", "0D as score")
     model = fit_tastes(ratings)
-    classes = checkpointed(ratings.groupBy("user").agg(F.ceil(F.log2(F.count("*"))).cast("int").alias("size")))
-    sizes = sorted(r["size"] for r in classes.select("size").distinct().collect())  # a few dozen at most
-    candidates = reduce(DataFrame.union, [
-        model.recommendForUserSubset(classes.where(F.col("size") == size), top_n + 2 ** size).select("user", F.inline("recommendations"))
+    classes = checkpointed(ratings.groupBy("user").agg(F.ceil(F.log2(F.count("*")) / 2).cast("int").alias("size")))
+    sizes = sorted(r["size"] for r in classes.select("size").distinct().collect())  # a dozen or so at most
+    candidates = reduce(DataFrame.union, [  # stored one by one, so that no single plan holds them all
+        checkpointed(model.recommendForUserSubset(classes.where(F.col("size") == size), top_n + 4 ** size).select("user", F.inline("recommendations")))
         for size in sizes])
     unseen = candidates.join(ratings.select("user", "business"), ["user", "business"], "left_anti")
     best = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("rating"), "business"))
