@@ -11,7 +11,7 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, models, network, recommend, report, text_mining
+from reviewlens.plans import advanced, core, corpus, dashboards, enrichment, explore, listings, models, network, recommend, related, report, text_mining
 from reviewlens.plans import quality
 from reviewlens.sources import api, export_csv, json_lines, messages
 from reviewlens.session import dataset_tag, path_exists, work_path
@@ -426,3 +426,30 @@ def recommend_businesses(spark: SparkSession, folder: str, top_n: int = 10) -> D
 def corpus_label_report(spark: SparkSession, folder: str) -> DataFrame:
     """Label counts and shares of the finished training corpus."""
     return corpus.label_distribution(corpus.build_training_corpus(T.reviews(spark, folder)), digits=1).withColumnRenamed("count", "review_count")
+
+
+def nearby_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    return related.nearby_rivals(T.businesses(spark, folder))
+
+
+def also_reviewed(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    return related.also_reviewed(T.reviews(spark, folder), T.businesses(spark, folder), top_n)
+
+
+def listing_search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Upserts one document per business into the offline index of listings and returns them."""
+    sink = search.FolderIndex(spark, work_path(spark, "listing_index", dataset_tag(folder)))
+    return listings.publish_listings(T.businesses(spark, folder), T.reviews(spark, folder), sink)
+
+
+def review_listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    return listings.review_listing_history(messages.read_messages(spark, T.table_path(folder, "review_messages")), T.businesses(spark, folder))
+
+
+def live_store_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Store figures of the loaded tables and all messages so far, of which only those landed since the last run are read."""
+    path = work_path(spark, "live_tables", dataset_tag(folder))
+    current_tables.update_tables(source.file_messages(spark, f"{folder.rstrip('/')}/review_messages*.parquet"), path,
+                                 fields={"review": listings.REVIEW_FIELDS, "business": listings.LISTING_FIELDS})
+    return listings.live_store_stats(T.reviews(spark, folder), T.businesses(spark, folder),
+                                     *[current_tables.read_current(spark, path, topic) for topic in ("review", "business")])

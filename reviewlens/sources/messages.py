@@ -41,16 +41,18 @@ def decode_records(messages: DataFrame, topic: str = "review", schema: T.StructT
 TOPIC_KEYS = {"business": "business_id", "user": "user_id", "review": "review_id"}
 
 
-def table_state(messages: DataFrame, topic: str) -> DataFrame:
+def table_state(messages: DataFrame, topic: str, schema: T.StructType | None = None) -> DataFrame:
     """The latest record of each id with its place in the log, and how many records it has had.
+    Records have the fields of ``schema``, by default all of the topic.
 
     The state can be stored and merged with that of messages landed later (``merge_states``); the order
     in which messages are read doesn't matter.
     """
     key = TOPIC_KEYS[topic]
-    records = decode_records(messages, topic).where(F.col(key).isNotNull())
+    schema = schema or schemas.TOPIC_SCHEMAS[topic]
+    records = decode_records(messages, topic, schema).where(F.col(key).isNotNull())
     place = F.struct("arrival", "partition", "offset", "position")
-    fields = F.struct(*[f.name for f in schemas.TOPIC_SCHEMAS[topic].fields if f.name != key])
+    fields = F.struct(*[f.name for f in schema.fields if f.name != key])
     return records.groupBy(key).agg(F.max_by(fields, place).alias("latest"), F.max(place).alias("place"), F.count("*").alias("record_count"),
                                     F.min("arrival").alias("first_arrival"), F.max("arrival").alias("last_arrival"))
 

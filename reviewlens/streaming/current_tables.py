@@ -9,25 +9,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from reviewlens.schemas import TOPIC_SCHEMAS
 from reviewlens.session import path_exists
-from reviewlens.sources.messages import TOPIC_KEYS, current_table, merge_states, table_state
+from reviewlens.sources.messages import current_table, merge_states, table_state
 
 
 def _place(path: str, batch_id: int) -> str:
     return f"{path}/{'odd' if batch_id % 2 else 'even'}"
 
 
-def update_tables(messages: DataFrame, path: str, trigger: dict | None = None) -> None:
-    """Merges the messages of a stream that are new since the last call into the tables below ``path``."""
+def update_tables(messages: DataFrame, path: str, trigger: dict | None = None, fields: dict[str, StructType] | None = None) -> None:
+    """Merges the messages of a stream that are new since the last call into the tables below ``path``.
+
+    ``fields`` gives the topics to keep a table of and the fields to keep, by default all.
+    """
     spark = messages.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
         before, now = _place(path, batch_id - 1), _place(path, batch_id)
         batch.persist()
         try:
-            for topic in TOPIC_KEYS:
-                state = table_state(batch, topic)
+            for topic, schema in (fields or TOPIC_SCHEMAS).items():
+                state = table_state(batch, topic, schema)
                 if batch_id:
                     state = merge_states(state, spark.read.schema(state.schema).parquet(f"{before}/{topic}"))
                 state.write.mode("overwrite").parquet(f"{now}/{topic}")
