@@ -1,9 +1,10 @@
 """Quality rules with thresholds that the corpus sets itself.
 
 Each text is measured once. Quantile sketches of the measures are kept for each language and source;
-they merge, so a source with few documents borrows the sketch of its language or of the whole corpus.
-The quartiles of a sketch give the range in which a measure is usual there, and the documents are
-joined with the ranges of their language and source: one that falls outside is rejected.
+they merge into those of the language and of the whole corpus. The quartiles of a sketch give the range in
+which a measure is usual there; the fewer documents a source has, the more its quartiles are drawn towards
+those of its language, and these towards the corpus's. The documents are joined with the ranges of their
+language and source: one that falls outside is rejected.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from reviewlens.llm.common import SPACE, checkpointed
 SPREADS = {"symbol_rate": 0.01, "dup_line_rate": 0.1, "repeat_rate": 0.1, "word_length": 0.5}
 #: Distances between quartiles that a measure may lie beyond them.
 REACH = 4.0
-#: Documents that a language and source need for ranges of their own.
-LEAST_DOCUMENTS = 200
+#: Documents at which a group's own quartiles weigh as much as those of the larger group around it.
+EVEN_DOCUMENTS = 200
 
 
 def repeated_words(words: Column) -> Column:
@@ -87,9 +88,12 @@ def usual_ranges(rated: DataFrame) -> DataFrame:
                   .join(F.broadcast(overall)))  # one row
 
     def limits(m: str) -> list[Column]:
-        sketch = (F.when(F.col("n") >= LEAST_DOCUMENTS, F.col(m))
-                  .when(F.col("lang_n") >= LEAST_DOCUMENTS, F.col(f"lang_{m}")).otherwise(F.col(f"all_{m}")))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        def quartile(q: float) -> Column:
+            own, of_lang, of_all = (F.kll_sketch_get_quantile_double(c, F.lit(q)) for c in (m, f"lang_{m}", f"all_{m}"))
+            around = of_all + F.col("lang_n") / (F.col("lang_n") + EVEN_DOCUMENTS) * (of_lang - of_all)
+            return around + F.col("n") / (F.col("n") + EVEN_DOCUMENTS) * (own - around)
+
+        low, high = quartile(0.25), quartile(0.75)
         reach = REACH * F.greatest(high - low, F.lit(SPREADS[m]))
         return [(low - reach).alias(f"{m}_from"), (high + reach).alias(f"{m}_to")]
 

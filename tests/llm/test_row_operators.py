@@ -174,3 +174,13 @@ def test_many_license_notices_take_linear_time():
     start = time.process_time()
     found = license_scan.scan(b"cc by " * 170_000 + b"all rights reserved")
     assert found[:4] == (340_003, 170_001, 0, 340_000) and time.process_time() - start < 3
+
+
+def test_quality_ranges_change_little_with_one_more_document(spark):
+    def range_of_small_source(n):
+        rows = [("en", "large", 0.0, 0.0, 0.0, 5.0)] * 600 + [("en", "small", 0.5, 0.0, 0.0, 5.0)] * n
+        rated = spark.createDataFrame(rows, ["lang", "source", *quality_rules.SPREADS])
+        return quality_rules.usual_ranges(rated).where("range_source = 'small'").first().symbol_rate_to
+
+    few, less, more, many = (range_of_small_source(n) for n in (1, 199, 200, 5000))
+    assert few < 0.05 < less < more < many < 0.55 and more - less < 0.002
