@@ -22,9 +22,22 @@ def model_tokens(df: DataFrame, text: str = "text", out: str = "tokens") -> Data
 
 
 def term_frequencies(tokens: DataFrame, key: str = "review_id", col: str = "tokens") -> DataFrame:
-    """(key, term, tf) for the non-empty tokens of each row; partial counts combine map-side."""
-    terms = tokens.select(key, F.explode(col).alias("term")).where(F.col("term") != "")
-    return terms.groupBy(key, "term").agg(F.count(F.lit(1)).alias("tf"))
+    """(key, term, tf) for the distinct tokens of each row, whose keys are taken to be distinct.
+
+    Tokens are counted within their row, as runs of equal ones in sorted order, so a task holds the terms of
+    one row at a time and not those of all its rows.
+    """
+    def counted(words: Column, starts: Column) -> Column:
+        return F.transform(starts, lambda at, k: F.struct(
+            F.get(words, at).alias("term"), (F.coalesce(F.get(starts, k + 1), F.size(words)) - at).cast("long").alias("tf")))
+
+    def runs(words: Column) -> Column:
+        starts = F.filter(F.transform(words, lambda _, at: at), lambda at: (at == 0) | (F.get(words, at) != F.get(words, at - 1)))
+        return F.get(F.transform(F.array(starts), lambda found: counted(words, found)), F.lit(0))
+
+    # An array of one element gives its value a name, so that it isn't worked out again for each token.
+    terms = F.get(F.transform(F.array(F.sort_array(col)), runs), F.lit(0))
+    return tokens.select(key, F.inline(terms))
 
 
 def dictionary_tokens(text: str | Column) -> Column:

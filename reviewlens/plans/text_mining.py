@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reviewlens.operators.prepare import distinct_reviews
 from reviewlens.operators.relational import join_group_figures, top_k
 from reviewlens.operators.text import dictionary_tokens, model_tokens, term_frequencies, with_dictionary
-from reviewlens.session import checkpointed
+from reviewlens.session import checkpointed, stored
 
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
@@ -22,8 +22,8 @@ def review_term_tfidf(reviews: DataFrame) -> DataFrame:
     Texts are read once. An empty term beside those of every review counts the reviews. Terms that many reviews
     have meet their counts by broadcast, so none of them has to pass through a single task.
     """
-    terms = review_tokens(reviews).select("review_id", F.explode(F.concat(F.filter("tokens", lambda t: t != ""), F.array(F.lit("")))).alias("term"))
-    tf = checkpointed(terms.groupBy("review_id", "term").agg(F.count(F.lit(1)).alias("tf")))
+    tokens = review_tokens(reviews).select("review_id", F.concat(F.filter("tokens", lambda t: t != ""), F.array(F.lit(""))).alias("tokens"))
+    tf = stored(term_frequencies(tokens))
     df = checkpointed(tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     n_docs = F.lit(df.where("term = ''").agg(F.max("df")).first()[0] or 0)
     idf = F.log((n_docs + 1).cast("double") / (F.col("df") + 1))
@@ -33,7 +33,7 @@ def review_term_tfidf(reviews: DataFrame) -> DataFrame:
 
 def fit_vocabulary(reviews: DataFrame, size: int = 10_000, min_df: int = 5) -> DataFrame:
     """Terms in at least ``min_df`` reviews, most frequent first; at most ``size`` terms."""
-    tf = term_frequencies(review_tokens(reviews))
+    tf = term_frequencies(review_tokens(reviews)).where("term != ''")
     stats = (tf.groupBy("term").agg(F.count(F.lit(1)).alias("doc_freq"), F.sum("tf").alias("term_count"))
              .where(F.col("doc_freq") >= min_df))
     top = top_k(stats, [F.desc("term_count"), F.asc("term")], size)

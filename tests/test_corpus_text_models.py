@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from reviewlens import jobs
 from reviewlens.operators.sampling import stratified_split
+from reviewlens.operators.text import term_frequencies
+from reviewlens.plans import models, text_mining
 
 
 def _reviews(folder):
@@ -152,3 +154,16 @@ def test_classification_report_consistent_with_confusion(spark, folder):
         pred = sum(cm[(a, c)] for a in range(3))
         assert report[str(c)].precision == (cm[(c, c)] / pred if pred else 0.0)
         assert report[str(c)].support == sum(cm[(c, p)] for p in range(3))
+
+
+def plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_terms_are_counted_within_their_row(spark):
+    rows = {"a": ["b", "a", "b", "", "é", "b"], "b": [], "c": None, "d": ["x"]}
+    found = term_frequencies(spark.createDataFrame(list(rows.items()), "review_id string, tokens array<string>"))
+    assert {(r.review_id, r.term): r.tf for r in found.collect()} == {(k, t): n for k, v in rows.items() for t, n in Counter(v or ()).items()}
+    assert "Aggregate" not in plan(found)  # no task gathers the terms of all its rows
+
+
