@@ -167,3 +167,10 @@ def test_terms_are_counted_within_their_row(spark):
     assert "Aggregate" not in plan(found)  # no task gathers the terms of all its rows
 
 
+def test_vocabulary_groups_by_term_alone(spark):
+    reviews = spark.createDataFrame([(str(i), "Pie  pie " + "cake " * (i % 2)) for i in range(10)], "review_id string, text string")
+    found = text_mining.fit_vocabulary(reviews)
+    assert [tuple(r) for r in found.collect()] == [("pie", 10, 20, 0), ("cake", 5, 5, 1)]
+    assert not re.search(r"keys=\[review_id#\d+, term", plan(found))
+
+
