@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from reviewlens.functions.review_text import lexicon_sentiment
 from reviewlens.operators.prepare import binary_label, distinct_reviews, three_class_label
 from reviewlens.operators.sampling import seeded_split
+from reviewlens.session import stored
 
 
 class ModelCheckError(RuntimeError):
@@ -67,7 +68,7 @@ def binary_rows(reviews: DataFrame) -> DataFrame:
 
 def train_three_class_model(reviews: DataFrame, model_path: str) -> DataFrame:
     """Hashed TF-IDF features and multinomial logistic regression; held-out accuracy."""
-    rows = three_class_rows(reviews)
+    rows = stored(three_class_rows(reviews))  # read many times while the model is fitted
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     pipeline = Pipeline(stages=[*_text_stages(), HashingTF(inputCol="tokens", outputCol="tf", numFeatures=20000),
                                 IDF(inputCol="tf", outputCol="features"),
@@ -86,7 +87,7 @@ def _one_row(train: DataFrame, test_stats: DataFrame) -> DataFrame:
 
 def train_binary_model(reviews: DataFrame, model_path: str) -> DataFrame:
     """Counted-term features and binomial logistic regression; held-out AUC."""
-    rows = binary_rows(reviews)
+    rows = stored(binary_rows(reviews))  # read many times while the model is fitted
     train, test = rows.where(F.col("split") == "train"), rows.where(F.col("split") == "test")
     pipeline = Pipeline(stages=[*_text_stages(),
                                 CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=10000, minDF=5),
@@ -99,9 +100,12 @@ def train_binary_model(reviews: DataFrame, model_path: str) -> DataFrame:
 
 
 def score_reviews(model: PipelineModel, reviews: DataFrame) -> DataFrame:
-    """'Positive' where the binary model predicts class 1, else 'Negative'."""
-    texts = distinct_reviews(reviews, "text", where=F.col("text").isNotNull())
-    return model.transform(texts).select(
+    """'Positive' where the binary model predicts class 1, else 'Negative'.
+
+    Copies of a review are dropped after scoring, when a row is an id and a number, so texts stay where they are read.
+    """
+    scored = model.transform(reviews.select("review_id", "text").where("text is not null")).select("review_id", "prediction")
+    return scored.dropDuplicates(["review_id"]).select(
         "review_id", F.when(F.col("prediction") == 1.0, "Positive").otherwise("Negative").alias("prediction"))
 
 

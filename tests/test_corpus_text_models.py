@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import pyarrow.parquet as pq
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from reviewlens import jobs
@@ -174,3 +175,20 @@ def test_vocabulary_groups_by_term_alone(spark):
     assert not re.search(r"keys=\[review_id#\d+, term", plan(found))
 
 
+def test_training_reads_reviews_once_and_scoring_moves_no_texts(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        read.add(1)
+        return text
+
+    rows = [(str(i), 5.0 if i % 2 else 1.0, "good food" if i % 2 else "bad food") for i in range(100)]
+    reviews = spark.createDataFrame(rows + rows[:9], "review_id string, stars double, text string")
+    model = str(tmp_path / "model")
+    report = models.train_binary_model(reviews.withColumn("text", counted.asNondeterministic()("text")), model).first()
+    assert report.train_rows + report.test_rows == 100 and report.auc == 1.0
+    assert read.value == len(rows) + 9
+    scored = models.score_reviews(PipelineModel.load(model), reviews)
+    assert {r.review_id: r.prediction for r in scored.collect()} == {i: "Positive" if s == 5 else "Negative" for i, s, _ in rows}
+    assert scored.count() == 100 and "first(text" not in plan(scored)
