@@ -32,6 +32,11 @@ def distance_km(a: str, b: str) -> Column:
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), half_sine("latitude") + across)))
 
 
+def numbered(rows: DataFrame, name: str) -> DataFrame:
+    """``rows``, stored, with numbers in column ``name`` that are in the order of business_id and take less room."""
+    return checkpointed(rows.orderBy("business_id").withColumn(name, F.monotonically_increasing_id()))
+
+
 def nearby_rivals(businesses: DataFrame, within_km: float = 5.0) -> DataFrame:
     """One row per open business with a category and a position: how many others of a shared category lie
     within ``within_km``, the nearest of them, their mean stars and how many are rated better.
@@ -79,19 +84,19 @@ def likely_partners(audiences: DataFrame, n: int) -> DataFrame:
     """``one`` and ``other``: for each business the ones that could be among its ``n`` most similar through the
     busiest reviewers alone.
 
-    ``audiences`` has business_id, reviewers and busy, a bit for each of the busiest reviewers. Among businesses
+    ``audiences`` has business (a number), reviewers and busy, a bit for each of the busiest reviewers. Among businesses
     that share equally many of these with a business, the least reviewed are the most similar. So a few per set
     of busiest reviewers do for all businesses with that set, however many they are.
     """
     known = audiences.where(F.bit_count("busy") >= 2)
-    order = ["reviewers", "business_id"]
+    order = ["reviewers", "business"]
     least = first_rows(known, ["busy"], order, n + 1).drop("rank")
     common = F.bit_count(F.col("own_busy").bitwiseAND(F.col("busy")))
     sets = known.select(F.col("busy").alias("own_busy")).distinct().withColumn("busy", F.explode(F.sequence(F.lit(0), F.lit(2 ** BUSIEST - 1))))
     chosen = first_rows(sets.where(common >= 2).join(least, "busy").withColumn("common", common), ["own_busy", "common"], order, n + 1)
-    partners = chosen.select(F.col("own_busy").alias("set"), F.struct("business_id", "reviewers", "busy").alias("other"))
-    return (known.select(F.struct("business_id", "reviewers", "busy").alias("one"), F.col("busy").alias("set"))
-            .join(F.broadcast(partners), "set").where("one.business_id != other.business_id").select("one", "other"))  # at most n + 1 per two sets
+    partners = chosen.select(F.col("own_busy").alias("set"), F.struct("business", "reviewers", "busy").alias("other"))
+    return (known.select(F.struct("business", "reviewers", "busy").alias("one"), F.col("busy").alias("set"))
+            .join(F.broadcast(partners), "set").where("one.business != other.business").select("one", "other"))  # at most n + 1 per two sets
 
 
 def also_reviewed(reviews: DataFrame, businesses: DataFrame, top_n: int = 10) -> DataFrame:
@@ -101,6 +106,7 @@ def also_reviewed(reviews: DataFrame, businesses: DataFrame, top_n: int = 10) ->
 
     Businesses are paired through each reviewer they share, but for the few busiest reviewers. Those may have
     reviewed almost everything, and pairing that would take quadratic time; they are counted by comparing bits.
+    Pairs are by far the most rows, so they hold only numbers; business ids are put back in the result.
     """
     visits = checkpointed(reviews.select("user_id", "business_id").where("user_id is not null").distinct()
                           .join(businesses.select("business_id"), "business_id", "left_semi"))
@@ -108,18 +114,25 @@ def also_reviewed(reviews: DataFrame, businesses: DataFrame, top_n: int = 10) ->
     number = F.row_number().over(Window.orderBy(F.desc("n"), "user_id"))  # of a handful of rows
     bits = busiest.select("user_id", F.pow(F.lit(2), number - 1).cast("int").alias("bit"))
     marked = checkpointed(visits.join(F.broadcast(bits), "user_id", "left"))
-    audiences = checkpointed(marked.groupBy("business_id").agg(
-        F.count("*").alias("reviewers"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("busy")))
+    audiences = numbered(marked.groupBy("business_id").agg(
+        F.count("*").alias("reviewers"), F.coalesce(F.bit_or("bit"), F.lit(0)).alias("busy")), "business")
     rest = join_group_figures(marked.where("bit is null").select("business_id", "user_id"), audiences, "reviewers").select(
-        "user_id", F.struct("business_id", "reviewers", "busy").alias("business"))
-    met = (rest.withColumnRenamed("business", "one").join(rest.withColumnRenamed("business", "other"), "user_id")
-           .where("one.business_id < other.business_id").select("one", "other", F.lit(1).alias("met")))
-    likely = likely_partners(audiences, top_n).select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"), F.lit(0).alias("met"))
-    shared = F.col("met") + F.bit_count(F.col("one.busy").bitwiseAND(F.col("other.busy")))
-    pairs = (met.union(likely).groupBy("one", "other").agg(F.sum("met").alias("met")).withColumn("shared_reviewers", shared)
-             .where("shared_reviewers >= 2"))
-    either = F.col("one.reviewers") + F.col("other.reviewers") - F.col("shared_reviewers")
-    directions = F.array(*[F.struct(F.col(f"{a}.business_id").alias("business_id"), F.col(f"{b}.business_id").alias("other_id"))
-                           for a, b in (("one", "other"), ("other", "one"))])
-    rows = pairs.select(F.inline(directions), "shared_reviewers", (F.col("shared_reviewers") / either).alias("similarity"))
-    return first_rows(rows, ["business_id"], [F.desc("similarity"), F.desc("shared_reviewers"), "other_id"], top_n)
+        "user_id", F.struct("business", "reviewers", "busy").alias("own"))
+
+    def figures(pairs: DataFrame, met: int) -> DataFrame:
+        return pairs.select(F.col("one.business").alias("a"), F.col("other.business").alias("b"), F.lit(met).alias("met"),
+                            F.bit_count(F.col("one.busy").bitwiseAND(F.col("other.busy"))).alias("busy"),
+                            (F.col("one.reviewers") + F.col("other.reviewers")).alias("visits"))
+
+    met = (rest.withColumnRenamed("own", "one").join(rest.withColumnRenamed("own", "other"), "user_id")
+           .where("one.business < other.business"))
+    likely = likely_partners(audiences, top_n).select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+    pairs = (figures(met, 1).union(figures(likely, 0)).groupBy("a", "b", "busy", "visits").agg(F.sum("met").alias("met"))
+             .withColumn("shared_reviewers", F.col("met") + F.col("busy")).where("shared_reviewers >= 2"))
+    directions = F.array(*[F.struct(F.col(x).alias("business"), F.col(y).alias("other")) for x, y in ("ab", "ba")])
+    rows = pairs.select(F.inline(directions), "shared_reviewers",
+                        (F.col("shared_reviewers") / (F.col("visits") - F.col("shared_reviewers"))).alias("similarity"))
+    best = first_rows(rows, ["business"], [F.desc("similarity"), F.desc("shared_reviewers"), "other"], top_n)
+    names = audiences.select("business", "business_id")
+    return (best.join(names, "business").join(names.select(F.col("business").alias("other"), F.col("business_id").alias("other_id")), "other")
+            .select("business_id", "other_id", "shared_reviewers", "similarity", "rank"))

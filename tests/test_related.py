@@ -57,3 +57,13 @@ def test_also_reviewed_with_reviewers_of_almost_everything(spark):
 def test_also_reviewed_without_reviews(spark):
     reviews = spark.createDataFrame([], "user_id string, business_id string")
     assert related.also_reviewed(reviews, spark.createDataFrame([("a",)], "business_id string")).count() == 0
+
+
+def test_pairs_of_businesses_hold_only_numbers(spark, monkeypatch):
+    ranked, first_rows = [], related.first_rows
+    monkeypatch.setattr(related, "first_rows", lambda rows, *rest: ranked.append(rows) or first_rows(rows, *rest))
+    visits = [(f"u{u}", f"b{b}") for u in range(12) for b in range(3)]
+    got = related.also_reviewed(spark.createDataFrame(visits, "user_id string, business_id string"),
+                                spark.createDataFrame([("b0",), ("b1",), ("b2",)], "business_id string"))
+    assert_same_rows([tuple(r) for r in got.collect()], also_reviewed(visits, 10))
+    assert "string" not in dict(ranked[-1].dtypes).values()
