@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.columns import category_items
 from reviewlens.operators.relational import join_group_figures
-from reviewlens.session import checkpointed
+from reviewlens.session import checkpointed, stored
 
 EARTH_KM = 6371.0
 #: Businesses of a cube that one task compares with its visitors.
@@ -26,7 +26,8 @@ def valid_position(latitude: Column, longitude: Column) -> Column:
 def distance_km(a: str, b: str) -> Column:
     """Great-circle distance of two structs with latitude and longitude in radians."""
     def half_sine(angle: str) -> Column:
-        return F.pow(F.sin((F.col(f"{a}.{angle}") - F.col(f"{b}.{angle}")) / 2), 2)
+        sine = F.sin((F.col(f"{a}.{angle}") - F.col(f"{b}.{angle}")) / 2)
+        return sine * sine
 
     across = F.cos(f"{a}.latitude") * F.cos(f"{b}.latitude") * half_sine("longitude")
     return 2 * EARTH_KM * F.asin(F.sqrt(F.least(F.lit(1.0), half_sine("latitude") + across)))
@@ -43,12 +44,17 @@ def nearby_rivals(businesses: DataFrame, within_km: float = 5.0) -> DataFrame:
 
     Space is cut into cubes as wide as the distance, which, unlike a grid of degrees, need no exception at the
     poles or the 180th meridian. A business visits its own cube and those around it. Crowded cubes are cut into
-    blocks, so each task compares a bounded number of residents with their visitors, and only rivals leave it.
+    blocks, so each task compares a bounded number of residents with their visitors.
+
+    Rivals are summed up as they are found and never held, however many there are. So the sums hold nothing but
+    numbers, and who is nearest is looked up afterwards by the distance.
     """
     latitude, longitude = F.radians("latitude"), F.radians("longitude")
     items = category_items("categories")
-    places = businesses.where((F.col("is_open") == 1) & (F.size(items) > 0) & valid_position(F.col("latitude"), F.col("longitude"))).select(
-        F.struct("business_id", latitude.alias("latitude"), longitude.alias("longitude"), "stars", items.alias("items")).alias("own"))
+    places = numbered(businesses.where((F.col("is_open") == 1) & (F.size(items) > 0) & valid_position(F.col("latitude"), F.col("longitude"))).select(
+        "business_id", latitude.alias("latitude"), longitude.alias("longitude"), "stars", items.alias("items")), "number")
+    names = places.select("number", "business_id")
+    places = places.select(F.struct("number", "latitude", "longitude", "stars", "items").alias("own"))
     edge = within_km * 1.001 / EARTH_KM  # a little more, for rounding
     axes = (F.cos("own.latitude") * F.cos("own.longitude"), F.cos("own.latitude") * F.sin("own.longitude"), F.sin("own.latitude"))
     places = checkpointed(places.select("own", *[F.floor(axis / edge).alias(name) for axis, name in zip(axes, "xyz")]))
@@ -59,19 +65,28 @@ def nearby_rivals(businesses: DataFrame, within_km: float = 5.0) -> DataFrame:
     blocks = checkpointed(residents.groupBy("cube").agg(F.count("*").alias("residents"))
                           .withColumn("blocks", F.ceil(F.col("residents") / BLOCK)))
     settled = join_group_figures(residents, blocks, "residents").select(
-        "cube", F.pmod(F.xxhash64("other.business_id"), "blocks").alias("block"), "other")
+        "cube", F.pmod(F.xxhash64("other.number"), "blocks").alias("block"), "other")
     visiting = join_group_figures(visits, blocks, "residents").select(
         "cube", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"), "own")
-    met = visiting.join(settled, ["cube", "block"]).where("own.business_id != other.business_id")
-    rivals = (met.withColumn("km", distance_km("own", "other")).where(F.col("km") <= within_km)
-              .where(F.arrays_overlap("own.items", "other.items")))
-    summary = rivals.groupBy("own.business_id").agg(
-        F.count("*").alias("rivals"), F.min(F.struct("km", "other.business_id")).alias("nearest"),
-        F.avg("other.stars").alias("rivals_avg_stars"), F.count_if(F.col("other.stars") > F.col("own.stars")).alias("better_rated"))
+
+    tasks = places.count() // BLOCK + 1  # by the work, since the rows to shuffle are few
+
+    def rivals(visiting: DataFrame, reach: Column) -> DataFrame:
+        met = (visiting.repartition(tasks, "cube", "block").join(settled.repartition(tasks, "cube", "block"), ["cube", "block"])
+               .where("own.number != other.number").withColumn("km", distance_km("own", "other")))
+        return met.where(F.col("km") <= reach).where(F.arrays_overlap("own.items", "other.items"))
+
+    summary = checkpointed(rivals(visiting, F.lit(within_km)).groupBy("own.number").agg(
+        F.count("*").alias("rivals"), F.min("km").alias("nearest_km"), F.avg("other.stars").alias("rivals_avg_stars"),
+        F.count_if(F.col("other.stars") > F.col("own.stars")).alias("better_rated")))
+    reach = summary.select("number", "nearest_km")
+    returning = stored(visiting.join(reach, F.col("own.number") == F.col("number")).drop("number"))
+    nearest = (rivals(returning, F.col("nearest_km")).groupBy("own.number").agg(F.min("other.number").alias("nearest")))
     none = F.lit(0).cast("long")
-    return places.select("own.business_id").join(summary, "business_id", "left").select(
-        "business_id", F.coalesce("rivals", none).alias("rivals"), F.col("nearest.business_id").alias("nearest_id"),
-        F.col("nearest.km").alias("nearest_km"), "rivals_avg_stars", F.coalesce("better_rated", none).alias("better_rated"))
+    return (names.join(summary, "number", "left").join(nearest, "number", "left")
+            .join(names.select(F.col("number").alias("nearest"), F.col("business_id").alias("nearest_id")), "nearest", "left")
+            .select("business_id", F.coalesce("rivals", none).alias("rivals"), "nearest_id", "nearest_km", "rivals_avg_stars",
+                    F.coalesce("better_rated", none).alias("better_rated")))
 
 
 def first_rows(rows: DataFrame, keys: list[str], order: list[Column | str], n: int) -> DataFrame:

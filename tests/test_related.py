@@ -31,6 +31,13 @@ def test_crowded_places_are_compared_in_blocks(spark, monkeypatch):
     assert {r.business_id: r.better_rated for r in got}["b00"] == 40
 
 
+def test_rivals_are_summed_up_without_sorting_them(spark):
+    rows = [(f"b{i}", 40.0, 5.0 + abs(i - 3) / 1e3, 3.0, 1, "Bars") for i in range(7)]
+    found = related.nearby_rivals(spark.createDataFrame(rows, PLACES))
+    assert {r.business_id: r.nearest_id for r in found.collect()} == {"b0": "b6", "b1": "b5", "b2": "b4", "b3": "b2", "b4": "b2", "b5": "b1", "b6": "b0"}
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def also_reviewed(visits, top_n):
     people = defaultdict(set)
     for user, business in visits:
