@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
 
 from conftest import assert_same_rows
@@ -74,3 +75,15 @@ def test_pairs_of_businesses_hold_only_numbers(spark, monkeypatch):
                                 spark.createDataFrame([("b0",), ("b1",), ("b2",)], "business_id string"))
     assert_same_rows([tuple(r) for r in got.collect()], also_reviewed(visits, 10))
     assert "string" not in dict(ranked[-1].dtypes).values()
+
+
+def test_pairs_of_businesses_are_counted_where_they_are_made(spark, monkeypatch):
+    monkeypatch.setattr(related, "VISITS", 100)
+    ranked, first_rows = [], related.first_rows
+    monkeypatch.setattr(related, "first_rows", lambda rows, *rest: ranked.append(rows) or first_rows(rows, *rest))
+    visits = [(f"u{u}", f"b{b}") for u in range(12) for b in range(40)]
+    got = related.also_reviewed(spark.createDataFrame(visits, "user_id string, business_id string"),
+                                spark.createDataFrame([(f"b{b}",) for b in range(40)], "business_id string"), 2)
+    assert_same_rows([tuple(r) for r in got.collect()], also_reviewed(visits, 2))
+    last_shuffle = re.search(r"hashpartitioning\((.*?), \d+\)", ranked[-1]._jdf.queryExecution().executedPlan().toString())[1]
+    assert re.fullmatch(r"parts#\d+L?", last_shuffle)
