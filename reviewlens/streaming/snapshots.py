stream_store_stats: write each day's figures in few files

Symptom: Writing the figures by day and reading them back took more CPU time than the aggregation itself.
Evidence: Figures are spread by business, so each of 12 tasks wrote a file for each of 86 days; reading them back alone took 5.7 CPU seconds. The first batch was also joined with earlier figures that don't exist.
Fix: Rows are brought together by day before they are written, and Spark splits days that are too large for one task. Where nothing was written before, nothing is joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 741 -> 518 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1006 -> 748 s, shuffle 0.86 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 798 -> 536 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -34,7 +34,7 @@ class DaySnapshots:
 
     def _read(self, batches: dict[str, int]) -> DataFrame:
         if not batches:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], self.schema).limit(0)  # from a limit Spark sees that there is nothing to join
         return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/days/batch={batch}/day={day}" for day, batch in batches.items()])
 
     def update(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +45,8 @@ class DaySnapshots:
         before = self._read({day: batches[day] for day in days if day in batches})
         kept = before.join(rows.select(*self.keys), self.keys, "left_anti").select(*rows.columns)
         after = kept.withColumn("day", F.to_date(self.keys[0]).cast("string")).unionByName(dated)
-        after.write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/days/batch={batch_id}")
+        # Rows are spread by business. Brought together by day, they make few files; Spark splits a day that is too large for one task.
+        after.hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/days/batch={batch_id}")
         index = json.dumps({**batches, **dict.fromkeys(days, batch_id)}, sort_keys=True)
         self.spark.createDataFrame([(index,)], "value string").coalesce(1).write.mode("overwrite").text(f"{self.path}/index/batch={batch_id}")
         return before, self._read(dict.fromkeys(days, batch_id))

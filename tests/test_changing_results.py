@@ -11,6 +11,7 @@ from reviewlens.sinks import search
 from reviewlens.streaming import jobs as SJ
 from reviewlens.streaming.events import review_events
 from reviewlens.streaming.punctual import punctual_events, start_punctual_events
+from reviewlens.streaming.snapshots import DaySnapshots
 from reviewlens.streaming.source import file_messages
 
 NOON = dt.datetime(2024, 6, 10, 12)
@@ -60,3 +61,16 @@ def test_rankings_in_the_index_follow_the_stream(spark, tmp_path):
                            for rank, business in enumerate(sorted(found, key=lambda b: (-len(found[b]), b))[:10], 1)}
     assert sink.read("stream_top_selling").count() == 11
     assert {json.loads(r.doc)["business_id"] for r in sink.read("stream_store_stats").collect()} == {f"b{i:02}" for i in range(12)}
+
+
+def test_a_day_is_written_in_one_file_while_it_is_small(spark, tmp_path):
+    rows = spark.range(400).selectExpr("timestamp'2024-06-10' + make_interval(0, 0, 0, cast(id % 20 as int)) as window_start",
+                                       "if(id < 20, null, concat('b', id)) as business_id", "id as n")
+    snapshots = DaySnapshots(spark, str(tmp_path), ["window_start", "business_id"], rows.schema)
+    snapshots.update(rows.repartition(8, "business_id"), 0)
+    changed = rows.where("id % 20 = 3 and id >= 200").selectExpr("window_start", "business_id", "-n as n")
+    snapshots.update(changed.repartition(8, "business_id"), 1)
+    snapshots.update(changed.limit(0), 2)
+    assert len(list(tmp_path.glob("days/batch=0/day=*/*.parquet"))) == 20
+    assert len(list(tmp_path.glob("days/batch=1/day=*/*.parquet"))) == 1
+    assert sorted(r.n for r in snapshots.current().collect()) == sorted(-i if i % 20 == 3 and i >= 200 else i for i in range(400))
