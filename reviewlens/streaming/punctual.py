stream_store_stats: decode each batch of messages once

Symptom: Messages were decoded up to three times on a cluster, though the batch is kept for further reads.
Evidence: Looking for late events reads the batch in three places at the same time. With 40,400 messages, these reads decoded 70,700, since several executors started on the same messages before any had stored them.
Fix: The latest event time, which takes a single read, is worked out first and leaves the whole batch stored for the reads that follow.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 741 -> 518 s, shuffle 0.13 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.32 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 1006 -> 748 s, shuffle 0.86 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 1.93 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 102 -> 102 MB; with hot keys, at 1 GB of input CPU 798 -> 536 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -41,9 +41,11 @@ def start_punctual_events(events: DataFrame, path: str, trigger: dict | None = N
         latest = spark.read.parquet(before).first()[0] if path_exists(spark, before) else None
         batch.persist()
         try:
-            punctual(batch, latest).write.mode("overwrite").parquet(f"{path}/events/batch={batch_id}")
+            # One read stores the whole batch. The reads of ``punctual`` run side by side, and if they came first,
+            # several executors would decode the same messages.
             (batch.agg(F.greatest(F.max("event_time"), F.lit(latest).cast("timestamp")).alias("latest"))
              .write.mode("overwrite").parquet(f"{path}/latest/batch={batch_id}"))
+            punctual(batch, latest).write.mode("overwrite").parquet(f"{path}/events/batch={batch_id}")
         finally:
             batch.unpersist()
 

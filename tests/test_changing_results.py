@@ -9,6 +9,7 @@ from reviewlens import schemas
 from reviewlens.session import dataset_tag, work_path
 from reviewlens.sinks import search
 from reviewlens.streaming import jobs as SJ
+from reviewlens.streaming import punctual as P
 from reviewlens.streaming.events import review_events
 from reviewlens.streaming.punctual import punctual_events, start_punctual_events
 from reviewlens.streaming.snapshots import DaySnapshots
@@ -39,6 +40,17 @@ def test_late_records_are_left_out_however_messages_are_split(spark, tmp_path, f
     assert {r.review_id for r in kept.collect()} == {name for name, _ in feed if "late" not in name}
 
 
+def test_a_batch_is_stored_before_it_is_read_several_times(spark, tmp_path, monkeypatch):
+    def stored_parts():
+        return {(i.id(), i.numCachedPartitions(), i.numPartitions()) for i in spark.sparkContext._jsc.sc().getRDDStorageInfo()}
+
+    before, seen, punctual = stored_parts(), [], P.punctual
+    monkeypatch.setattr(P, "punctual", lambda *args: seen.append(stored_parts() - before) or punctual(*args))
+    land(spark, tmp_path / "feed" / "0", [(f"r{i}", "b", NOON, NOON) for i in range(5)])
+    start_punctual_events(review_events(file_messages(spark, str(tmp_path / "feed" / "*"))), str(tmp_path / "out")).awaitTermination()
+    assert [[cached == parts for _, cached, parts in found] for found in seen] == [[True]]
+
+
 def test_rankings_in_the_index_follow_the_stream(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([(f"b{i:02}", f"name {i}") for i in range(13)], "business_id string, name string").write.parquet(f"{folder}/businesses.parquet")
