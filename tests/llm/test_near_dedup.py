@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from conftest import data_folder
 from odd_texts import odd_documents, prose
@@ -11,6 +13,7 @@ from odd_texts import odd_documents, prose
 from reviewlens.llm import near_dedup
 from reviewlens.llm.common import read_documents
 from reviewlens.llm.components import connected_components
+from reviewlens.llm.word_hashes import CHUNK, split_words
 
 
 def plain_components(edges, nodes):
@@ -83,3 +86,21 @@ def test_components_of_paths_stars_and_loops(spark):
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "x long, y long")).collect()}
     expected = plain_components(edges, {n for e in edges for n in e})
     assert got == expected
+
+
+def test_sets_have_the_same_bands_together_and_alone():
+    texts = [None, "", "one", "a b c d e", "a b c d a b c d a", " ".join(map(str, range(5000))), "A B C D E"]
+    sets = list(near_dedup.shingle_sets(pa.array(texts), 4))
+    assert [len(s) for s in sets] == [0, 0, 1, 2, 4, 4997, 2]
+    assert all((np.diff(s.astype(object)) > 0).all() for s in sets)
+    together = near_dedup.band_keys(sets)
+    assert together.tolist() == [near_dedup.band_keys([s])[0].tolist() for s in sets]
+    assert len(set(map(tuple, together[1:].tolist()))) == 5
+    assert near_dedup.band_keys([]).tolist() == []
+
+
+def test_words_hash_alike_wherever_they_stand():
+    long = "x" * (CHUNK + 5)
+    words = (["same", "other"] * CHUNK + [long, "same", long])
+    hashes = split_words(pa.array([" ".join(words), "same"])).hashes.tolist()
+    assert len(set(zip([*words, "same"], hashes))) == len(set(hashes)) == 3
