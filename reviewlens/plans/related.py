@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ EARTH_KM = 6371.0
 BLOCK = 2000
 #: Most active reviewers, whose businesses are compared by sets of these reviewers and not one by one.
 BUSIEST = 8
-#: Parts that businesses are dealt into. The pairs of two parts are counted together, in one task.
+#: Most parts that businesses are dealt into. The pairs of two parts are counted together, in one task.
 PARTS = 64
 #: Visits for which one more task makes and counts pairs.
 VISITS = 10_000
@@ -127,7 +128,8 @@ def also_reviewed(reviews: DataFrame, businesses: DataFrame, top_n: int = 10) ->
     reviewed almost everything, and pairing that would take quadratic time; they are counted by comparing bits.
     Pairs are by far the most rows, and their number grows faster than that of the reviews. So they are made where
     they are counted and never shuffled: what travels are the businesses of each reviewer by part, at most once for
-    each of the ``PARTS``. Pairs hold only numbers; business ids are put back in the result.
+    each part. There are only as many parts as keep all tasks busy, and never more than ``PARTS``. Pairs hold only
+    numbers; business ids are put back in the result.
     """
     visits = checkpointed(reviews.select("user_id", "business_id").where("user_id is not null").distinct()
                           .join(businesses.select("business_id"), "business_id", "left_semi"))
@@ -140,20 +142,22 @@ def also_reviewed(reviews: DataFrame, businesses: DataFrame, top_n: int = 10) ->
     rest = join_group_figures(marked.where("bit is null").select("business_id", "user_id"), audiences, "reviewers").select(
         "user_id", F.struct("business", "reviewers", "busy").alias("own"))
 
+    tasks = visits.count() // VISITS + 1  # by the work, since the rows to shuffle are few
+    parts = min(PARTS, math.ceil(math.sqrt(8 * tasks)))  # two pairs of parts or more for each task that counts
+
     def part(business: str) -> Column:
-        return F.pmod(F.xxhash64(business), F.lit(PARTS)).alias("part")
+        return F.pmod(F.xxhash64(business), F.lit(parts)).alias("part")
 
-    tasks = visits.count() // VISITS + 1  # by the work, since the rows to shuffle are few
     lists = rest.repartition(tasks, "user_id").groupBy("user_id", part("own.business")).agg(F.collect_list("own").alias("own")).select("user_id", F.struct("part", "own").alias("one"))
     met = (lists.join(lists.withColumnRenamed("one", "other"), "user_id")
            .where((F.col("one.part") < F.col("other.part")) | (F.col("one.part") == F.col("other.part")) & (F.size("one.own") > 1)))
     sides = [F.struct(part(f"{side}.business"), F.array(side).alias("own")) for side in ("one", "other")]
     likely = likely_partners(audiences, top_n).select(F.least(*sides).alias("one"), F.greatest(*sides).alias("other"))
     dealt = (met.select("one", "other", F.lit(1).alias("met")).union(likely.select("one", "other", F.lit(0)))
-             .select((F.col("one.part") * PARTS + F.col("other.part")).alias("parts"), F.col("one.own").alias("ones"), F.col("other.own").alias("others"), "met")
-             .repartition(tasks, "parts"))
+             .select((F.col("one.part") * parts + F.col("other.part")).alias("parts"), F.col("one.own").alias("ones"), F.col("other.own").alias("others"), "met")
+             .repartition(2 * tasks, "parts"))
     pairs = (dealt.select("parts", "met", "others", F.explode("ones").alias("one")).select("parts", "met", "one", F.explode("others").alias("other"))
-             .where((F.col("parts") % (PARTS + 1) != 0) | (F.col("one.business") < F.col("other.business")))  # within a part, both orders meet
+             .where((F.col("parts") % (parts + 1) != 0) | (F.col("one.business") < F.col("other.business")))  # within a part, both orders meet
              .groupBy("parts", F.col("one.business").alias("a"), F.col("other.business").alias("b"),
                       F.bit_count(F.col("one.busy").bitwiseAND(F.col("other.busy"))).alias("busy"),
                       (F.col("one.reviewers") + F.col("other.reviewers")).alias("visits"))

@@ -87,3 +87,17 @@ def test_pairs_of_businesses_are_counted_where_they_are_made(spark, monkeypatch)
     assert_same_rows([tuple(r) for r in got.collect()], also_reviewed(visits, 2))
     last_shuffle = re.search(r"hashpartitioning\((.*?), \d+\)", ranked[-1]._jdf.queryExecution().executedPlan().toString())[1]
     assert re.fullmatch(r"parts#\d+L?", last_shuffle)
+
+
+def test_few_reviews_are_dealt_into_few_parts(spark, monkeypatch):
+    ranked, first_rows = [], related.first_rows
+    monkeypatch.setattr(related, "first_rows", lambda rows, *rest: ranked.append(rows) or first_rows(rows, *rest))
+    visits = [(f"u{u}", f"b{b}") for u in range(12) for b in range(40) if (u * b) % 7 != 3]
+    reviews = spark.createDataFrame(visits, "user_id string, business_id string")
+    businesses = spark.createDataFrame([(f"b{b}",) for b in range(40)], "business_id string")
+    for per_task, parts in ((10_000, 3), (20, 14)):
+        monkeypatch.setattr(related, "VISITS", per_task)
+        got = related.also_reviewed(reviews, businesses, 2)
+        plan = ranked[-1]._jdf.queryExecution().optimizedPlan().toString()
+        assert {int(n) for n in re.findall(r"pmod\(xxhash64\(.*?\), (\d+)", plan)} == {parts}
+        assert_same_rows([tuple(r) for r in got.collect()], also_reviewed(visits, 2))
